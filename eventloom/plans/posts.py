@@ -17,6 +17,16 @@ from eventloom.operators import sentiment as S
 from eventloom.operators import words as W
 from eventloom.sources.tables import read_source
 
+JOBS = (
+    "tokenize", "tokenize_exploded", "extract_hashtags", "word_count", "tumbling_tag_counts",
+    "sliding_tag_counts", "rank_tags", "distinct_tags_per_window", "trending_hashtags_tumbling",
+    "trending_hashtags_sliding", "trend_report", "keyword_trending_hashtags", "filter_keywords",
+    "keyword_post_counts", "hashtag_cooccurrence", "late_posts", "normalize_words", "remove_stop_words",
+    "score_sentiment", "opinionated_posts", "sentiment_report", "sentiment_by_window", "sentiment_by_hashtag",
+    "load_lexicon", "lexicon_audit", "lexicon_from_labels", "approx_distinct_users_per_hour",
+    "approx_top_hashtags",
+)
+
 TRACKED_KEYWORDS = ("metro", "greve")
 WINDOW_KEYWORDS = ("metro", "greve", "rer")
 
