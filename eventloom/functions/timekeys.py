@@ -73,7 +73,8 @@ def month_key(ts: str | Column) -> Column:
 
 def time_key(ts: str | Column) -> Column:
     """HHmmss on a 24-hour clock with leading zeros."""
-    return F.format_string("%02d%02d%02d", utc_hour(ts), utc_minute(ts), utc_second(ts))
+    text = F.format_string("%02d%02d%02d", utc_hour(ts), utc_minute(ts), utc_second(ts))
+    return F.when(_col(ts).isNotNull(), text)
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
