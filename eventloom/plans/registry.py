@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.plans import posts, transit, webhits
+from eventloom.plans import generate, posts, transit, webhits
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def query_functions() -> dict[str, Job]:
     jobs: dict[str, Job] = {}
-    for module in (posts, transit, webhits):
+    for module in (posts, transit, webhits, generate):
         for name in getattr(module, "JOBS", ()):
             jobs[name] = getattr(module, name)
     return jobs
