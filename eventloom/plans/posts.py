@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.timekeys import floor_to, seconds_between
+from eventloom.operators import classify as C
+from eventloom.operators import graph as G
 from eventloom.operators import hashtags as H
 from eventloom.operators import sentiment as S
 from eventloom.operators import words as W
@@ -24,7 +26,7 @@ JOBS = (
     "keyword_post_counts", "hashtag_cooccurrence", "late_posts", "normalize_words", "remove_stop_words",
     "score_sentiment", "opinionated_posts", "sentiment_report", "sentiment_by_window", "sentiment_by_hashtag",
     "load_lexicon", "lexicon_audit", "lexicon_from_labels", "approx_distinct_users_per_hour",
-    "approx_top_hashtags",
+    "approx_top_hashtags", "hashtag_communities", "post_sentiment_classifier",
 )
 
 TRACKED_KEYWORDS = ("metro", "greve")
@@ -175,3 +177,28 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str,
     counts = _tags(spark, data_dir).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     return counts.where(F.col("n") >= total * share).select("tag", F.col("n").cast("double").alias("n_est"))
+
+
+def hashtag_communities(spark: SparkSession, data_dir: str, min_posts: int = 3) -> DataFrame:
+    """Tags linked by at least ``min_posts`` shared posts, grouped into components."""
+    pairs = H.hashtag_cooccurrence(_posts(spark, data_dir)).where(F.col("posts") >= min_posts)
+    components = G.connected_components(pairs, "tag_a", "tag_b")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return (components.join(sizes, "component")
+            .select(F.col("vertex").alias("tag"), F.col("component").alias("community"), "size"))
+
+
+def post_sentiment_classifier(spark: SparkSession, data_dir: str, report=print) -> DataFrame:
+    """Predicted sentiment of every post with text, from a model of rated posts.
+
+    Posts whose post_id is a multiple of 5 are held out from training; the
+    accuracy on the rated ones among them is reported.
+    """
+    posts = (_posts(spark, data_dir).where(F.col("text").isNotNull() & (F.col("text") != ""))
+             .dropDuplicates(["post_id"]))
+    lexicon = _lexicon(spark, data_dir)
+    held_out = F.pmod(F.col("post_id"), F.lit(5)) == 0
+    model = C.train_sentiment(posts, lexicon, held_out)
+    if report:
+        report(f"held-out accuracy: {model.held_out_accuracy}")
+    return C.predict_sentiment(model, posts, lexicon)
