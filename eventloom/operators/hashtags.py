@@ -11,7 +11,8 @@ task. Ranking then needs only the aggregated counts, and a partial
 ``WindowGroupLimit`` keeps at most k rows per window from every map task
 before the second shuffle. The number of distinct tags per window is a
 separate, tiny aggregate joined to the top-k rows, so no task ever holds all
-tags of a window.
+tags of a window. The counts are checkpointed so both branches read them
+without recomputing them from the posts.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import hashtags, matched_keywords, matches_any, tokens
+from eventloom.session import ensure_checkpoint_dir
 
 
 def extract_hashtags(posts: DataFrame, text: str = "text", keep: Iterable[str] = ("post_id", "created_at")) -> DataFrame:
@@ -68,7 +70,10 @@ def rank_tags(counts: DataFrame) -> DataFrame:
 
 
 def distinct_tags_per_window(counts: DataFrame) -> DataFrame:
-    """Number of distinct tags in each window (the report's 'total')."""
+    """Number of distinct tags in each window (the report's 'total').
+
+    Each row of the counts is one tag of one window.
+    """
     return (counts.groupBy("window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("distinct_tags")))
 
@@ -83,9 +88,17 @@ def top_tags(counts: DataFrame, k: int = 10) -> DataFrame:
 
 def trending_hashtags(posts: DataFrame, size_s: int, slide_s: int | None = None, k: int = 10,
                       ts: str = "created_at", text: str = "text") -> DataFrame:
-    """Top-k hashtags per window with the distinct-tag total of the window."""
+    """Top-k hashtags per window with the distinct-tag total of the window.
+
+    The per-(window, tag) counts feed both the ranking and the totals. They
+    are checkpointed once to the shared checkpoint folder, which is far
+    cheaper than scanning and tokenising the posts a second time, and keeps
+    the lineage of the two branches short.
+    """
+    ensure_checkpoint_dir(posts.sparkSession)
     tags = extract_hashtags(posts, text=text, keep=[ts])
-    return top_tags(windowed_counts(tags, "tag", ts, size_s, slide_s), k)
+    counts = windowed_counts(tags, "tag", ts, size_s, slide_s).checkpoint()
+    return top_tags(counts, k)
 
 
 def trend_report(top: DataFrame, window_seconds: int) -> DataFrame:

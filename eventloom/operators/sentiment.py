@@ -69,9 +69,16 @@ def meaningful_words(text: str, lexicon: Lexicon):
 
 
 def with_words_and_score(posts: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
-    """Adds ``words`` and ``score``; rows with null text are skipped."""
-    scored = posts.where(F.col(text).isNotNull()).withColumn("words", meaningful_words(text, lexicon))
-    return scored.withColumn("score", score_words(F.col("words"), lexicon.positive, lexicon.negative).cast("int"))
+    """Adds ``words`` and ``score``; rows with null text are skipped.
+
+    Both columns come out of a one-row ``inline`` generator. A later filter
+    on them then stays above the generator instead of being inlined into the
+    scan's filter, which would tokenise and score every post twice.
+    """
+    words = meaningful_words(text, lexicon)
+    score = score_words(words, lexicon.positive, lexicon.negative).cast("int")
+    computed = F.inline(F.array(F.struct(words.alias("words"), score.alias("score"))))
+    return posts.where(F.col(text).isNotNull()).select("*", computed)
 
 
 def normalize_words(posts: DataFrame, text: str = "text") -> DataFrame:

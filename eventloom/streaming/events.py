@@ -64,10 +64,12 @@ def trending_hashtags_stream(posts: DataFrame, output: str, checkpoint: str, siz
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n"))
 
     def rank_closed(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
         top = H.top_tags(batch, k)
         print_preview(H.trend_report(top, size_s).orderBy("window_start", "line_no").select("line"),
                       f"Batch {epoch_id}: trending hashtags", 11)
         write_epoch(top, epoch_id, output)
+        batch.unpersist()
 
     writer = counts.writeStream.outputMode("append").foreachBatch(rank_closed)
     return _start(writer, checkpoint, available_now, f"{slide_s} seconds")
