@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.randomness import draw
 from eventloom.functions.timekeys import slot_of
+from eventloom.session import ensure_checkpoint_dir
 
 SIX_DIGITS = r"\A[0-9]{6}\z"
 
@@ -63,13 +64,27 @@ def status_counts(audited: DataFrame) -> DataFrame:
 def numbered_values(dim: DataFrame, column: str) -> DataFrame:
     """The column's values numbered 0..m-1 in value order, duplicates kept.
 
-    The sort is a distributed range sort and the numbering is a per-partition
-    offset (``zipWithIndex``), so no single task or the driver holds the table.
-    Equal values are interchangeable, so the numbering is deterministic.
+    The values are range-sorted across the cluster; each row's number is its
+    partition's offset plus its position inside the partition. Only one count
+    per partition reaches the driver, so no task or the driver holds the
+    table. Equal values are interchangeable, so the numbering is
+    deterministic.
     """
-    ordered = dim.select(column).where(F.col(column).isNotNull()).orderBy(column)
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (pair[1], pair[0][0]))
-    return indexed.toDF(f"idx long, {column} string")
+    ordered = (dim.select(column).where(F.col(column).isNotNull()).orderBy(column)
+               .withColumn("__pid", F.spark_partition_id())
+               .withColumn("__mid", F.monotonically_increasing_id()))
+    ordered = ordered.checkpoint()
+    sizes = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).orderBy("__pid").collect()
+    offsets, running = [], 0
+    for row in sizes:
+        offsets.append((row["__pid"], running))
+        running += row["n"]
+    spark = dim.sparkSession
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "__pid int, __offset long")
+    # monotonically_increasing_id puts the partition id in the upper 31 bits.
+    position = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    return (ordered.join(F.broadcast(offset_df), "__pid")
+            .select((F.col("__offset") + position).alias("idx"), column))
 
 
 # Dimension tables at most this many rows are broadcast to the draw join.
@@ -86,6 +101,7 @@ def sample_foreign_key(rows: DataFrame, dim: DataFrame, column: str, dim_column:
     dimension only below a checked row count and shuffles otherwise; drawn
     indexes are uniform, so neither side is skewed.
     """
+    ensure_checkpoint_dir(dim.sparkSession)
     numbered = numbered_values(dim, dim_column)
     m = numbered.count()
     if m == 0:

@@ -155,21 +155,29 @@ def tap_problem(df: DataFrame) -> Column:
             .when(F.coalesce(~function.isin(*FUNCTION_CODES), F.lit(True)), "bad function_code"))
 
 
+def checked_taps(taps: DataFrame) -> DataFrame:
+    """Distinct taps with ``reason``: why the tap cannot be loaded, or null."""
+    return distinct_taps(taps).withColumn("reason", tap_problem(taps))
+
+
+def clean_taps(checked: DataFrame) -> DataFrame:
+    """Good taps with the reader id trimmed and the function code normalised."""
+    return (checked.where(F.col("reason").isNull())
+            .select("tap_id", "tapped_at", "received_at",
+                    clean_reader("reader_id").alias("reader_id"),
+                    "ticket_type",
+                    F.upper(F.btrim(F.col("function_code"), F.lit(WHITESPACE))).alias("function_code"),
+                    "validations"))
+
+
 def validate_taps(taps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw taps into clean distinct taps and a quarantine with reasons.
 
     Clean taps have the reader id trimmed (case kept) and the function code
     trimmed and upper-cased. Each tap_id appears once on either side.
     """
-    checked = distinct_taps(taps).withColumn("reason", tap_problem(taps))
-    clean = (checked.where(F.col("reason").isNull())
-             .select("tap_id", "tapped_at", "received_at",
-                     clean_reader("reader_id").alias("reader_id"),
-                     "ticket_type",
-                     F.upper(F.btrim(F.col("function_code"), F.lit(WHITESPACE))).alias("function_code"),
-                     "validations"))
-    quarantine = checked.where(F.col("reason").isNotNull())
-    return clean, quarantine
+    checked = checked_taps(taps)
+    return clean_taps(checked), checked.where(F.col("reason").isNotNull())
 
 
 def hourly_taps(taps: DataFrame) -> DataFrame:

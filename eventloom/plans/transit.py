@@ -119,13 +119,13 @@ def validation_history_from_taps(spark: SparkSession, data_dir: str, location: s
 def taps_ingest(spark: SparkSession, data_dir: str, location: str | None = None,
                 table: str | None = None) -> DataFrame:
     """Clean distinct taps appended to a table (reruns add no tap twice)."""
-    clean, quarantine = T.validate_taps(_taps(spark, data_dir))
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    # One de-duplication feeds both writes; lost blocks are recomputed.
+    checked = T.checked_taps(_taps(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     location = location or fresh_location(spark, "taps_ingest")
     table = table or _table_name("taps_clean")
-    append_table(quarantine, table + "_quarantine", path=f"{location}/quarantine")
-    append_new_keys(clean, table, ["tap_id"], path=f"{location}/clean")
-    clean.unpersist()
+    append_table(checked.where(F.col("reason").isNotNull()), table + "_quarantine", path=f"{location}/quarantine")
+    append_new_keys(T.clean_taps(checked), table, ["tap_id"], path=f"{location}/clean")
+    checked.unpersist()
     return spark.table(table)
 
 
