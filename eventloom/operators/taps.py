@@ -217,3 +217,27 @@ def forecast_hourly_taps(taps: DataFrame, spark, start_us: int, hours: int = 168
             .select("hour_start",
                     F.greatest(F.coalesce(F.col("mean_taps"), F.lit(0.0)) * factor, F.lit(0.0))
                     .cast("double").alias("forecast")))
+
+
+def mode_hourly(taps: DataFrame, readers: DataFrame) -> DataFrame:
+    """Distinct taps and validations per transport mode and UTC hour.
+
+    Taps are first reduced to one row per (reader, hour), so the reader join
+    sees a bounded number of rows per reader; unknown readers give mode null.
+    """
+    per_reader = (reader_taps(taps.where(F.col("tapped_at").isNotNull()), "tapped_at", "validations")
+                  .groupBy("reader_id", K.floor_to("tapped_at", 3600).alias("hour_start"))
+                  .agg(F.count(F.lit(1)).alias("taps"), F.sum("validations").alias("validations")))
+    dim = distinct_readers(readers).select(F.col("id_lecteur").alias("reader_id"), "mode")
+    return (per_reader.join(dim, "reader_id", "left")
+            .groupBy("mode", "hour_start")
+            .agg(F.sum("taps").cast("long").alias("taps"), F.sum("validations").cast("long").alias("validations")))
+
+
+def late_share_by_reader(taps: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
+    """Per reader: distinct timed taps, those arriving late, and the late share."""
+    rows = timed_taps(taps, "reader_id").withColumn("reader_id", clean_reader("reader_id"))
+    per_reader = (rows.where(F.col("reader_id").isNotNull()).groupBy("reader_id")
+                  .agg(F.count(F.lit(1)).alias("taps"),
+                       F.count(F.when(F.col("delay") > late_after_s, 1)).alias("late_taps")))
+    return per_reader.withColumn("late_share", (F.col("late_taps") / F.col("taps")).cast("double"))

@@ -22,7 +22,7 @@ JOBS = (
     "approx_distinct_readers_per_day", "approx_tap_delay_quantiles", "with_time_slot", "with_calendar_keys",
     "ridership_by_day_slot", "ridership_by_month_function", "paced_ridership_by_mode_day", "ridership_forecast",
     "validation_history_audit", "validation_history_from_taps", "taps_ingest", "with_random_columns",
-    "with_random_time", "sample_foreign_key",
+    "with_random_time", "sample_foreign_key", "reader_mode_hourly", "late_tap_share_by_reader",
 )
 
 RANDOM_SEED = 42
@@ -160,3 +160,13 @@ def sample_foreign_key(spark: SparkSession, data_dir: str, seed: int = RANDOM_SE
     identity = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     readers = read_source(spark, data_dir, "readers")
     return Hs.sample_foreign_key(history, readers, "id_lecteur", "id_lecteur", seed, identity)
+
+
+def reader_mode_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taps per transport mode and hour, for peak-hour planning per mode."""
+    return T.mode_hourly(_taps(spark, data_dir), read_source(spark, data_dir, "readers"))
+
+
+def late_tap_share_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each reader's taps arriving over an hour late (connectivity problems)."""
+    return T.late_share_by_reader(_taps(spark, data_dir))
