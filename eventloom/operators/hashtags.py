@@ -137,7 +137,8 @@ def keyword_post_counts(posts: DataFrame, keywords: Iterable[str], size_s: int =
 def distinct_post_tags(posts: DataFrame, text: str = "text") -> DataFrame:
     """One row per distinct post_id with the sorted set of its distinct tags."""
     tagged = posts.select("post_id", F.array_sort(F.array_distinct(hashtags(tokens(text)))).alias("tags"))
-    return tagged.where(F.size("tags") >= 1).dropDuplicates(["post_id"])
+    # Copies of a post are identical, so (post_id, tags) rows repeat exactly.
+    return tagged.where(F.size("tags") >= 1).distinct()
 
 
 def hashtag_cooccurrence(posts: DataFrame, text: str = "text") -> DataFrame:

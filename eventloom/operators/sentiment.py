@@ -156,7 +156,7 @@ def lexicon_from_labels(posts: DataFrame, min_posts: int = 20, min_lean: float =
     """
     rated = (posts.where(F.col(label).isNotNull() & F.col(text).isNotNull())
              .select("post_id", label, F.array_distinct(plain_words(tokens(text))).alias("words"))
-             .dropDuplicates(["post_id"]))
+             .distinct())
     per_word = (rated.select(label, F.explode("words").alias("word"))
                 .groupBy("word")
                 .agg(F.count(F.lit(1)).alias("posts"), F.avg(label).cast("double").alias("mean_label")))

@@ -28,8 +28,13 @@ def clean_reader(col: str | Column) -> Column:
 
 
 def distinct_taps(taps: DataFrame) -> DataFrame:
-    """One row per tap_id; copies of a tap are identical, so any one is kept."""
-    return taps.dropDuplicates(["tap_id"])
+    """One row per tap_id.
+
+    Copies of a tap are identical in every column, so a distinct over the
+    columns a job projected drops them; it runs as a hash aggregate, where
+    de-duplicating on the id alone would sort every partition.
+    """
+    return taps.distinct()
 
 
 def reader_taps(taps: DataFrame, *cols: str) -> DataFrame:
@@ -49,7 +54,7 @@ def busiest_readers(taps: DataFrame, k: int = 10) -> DataFrame:
 
 def distinct_readers(readers: DataFrame) -> DataFrame:
     """One row per reader id; repeated rows of the reader table are copies."""
-    return readers.dropDuplicates(["id_lecteur"])
+    return readers.distinct()
 
 
 def reader_daily_activity(taps: DataFrame, readers: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_posts(spark: SparkSession, data_dir: str, threshold_s: float = 30.0) -> DataFrame:
     posts = _posts(spark, data_dir).select("post_id", "created_at", "received_at")
     delayed = posts.withColumn("delay_seconds", seconds_between("created_at", "received_at"))
-    return delayed.where(F.col("delay_seconds") > threshold_s).dropDuplicates(["post_id"])
+    return delayed.where(F.col("delay_seconds") > threshold_s).distinct()
 
 
 def normalize_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def post_sentiment_classifier(spark: SparkSession, data_dir: str, report=print)
     accuracy on the rated ones among them is reported.
     """
     posts = (_posts(spark, data_dir).where(F.col("text").isNotNull() & (F.col("text") != ""))
-             .dropDuplicates(["post_id"]))
+             .select("post_id", "text", "sentiment_label").distinct())
     lexicon = _lexicon(spark, data_dir)
     held_out = F.pmod(F.col("post_id"), F.lit(5)) == 0
     model = C.train_sentiment(posts, lexicon, held_out)
