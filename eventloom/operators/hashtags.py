@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import hashtags, matched_keywords, matches_any, tokens
+from eventloom.operators.ranking import rank_within_groups
 from eventloom.session import ensure_checkpoint_dir
 
 
@@ -65,7 +66,15 @@ def _rank_window() -> Window:
 
 
 def rank_tags(counts: DataFrame) -> DataFrame:
-    """Every tag of every window with its rank 1..m, no gaps or ties."""
+    """Every tag of every window with its rank 1..m, no gaps or ties.
+
+    A window may hold most of the tags of a burst, so the full ranking does
+    not send a window to one task: it uses a range-partitioned ranking.
+    """
+    return rank_within_groups(counts, "window_start", [F.col("n").desc(), F.col("tag").asc()])
+
+
+def _top_rank(counts: DataFrame) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(_rank_window()).cast("int"))
 
 
@@ -80,7 +89,9 @@ def distinct_tags_per_window(counts: DataFrame) -> DataFrame:
 
 def top_tags(counts: DataFrame, k: int = 10) -> DataFrame:
     """The k best-ranked tags of each window, with the window's distinct-tag total."""
-    top = rank_tags(counts).where(F.col("rank") <= k)
+    # Filtering the row number lets Spark keep k rows per window in every
+    # task before the shuffle, so only the top-k path uses a window function.
+    top = _top_rank(counts).where(F.col("rank") <= k)
     totals = distinct_tags_per_window(counts).drop("window_end")
     return (top.join(totals, "window_start")
             .select("window_start", "window_end", "tag", "n", "rank", "distinct_tags"))

@@ -116,3 +116,19 @@ def test_forecast_shape_and_error(spark, data_dir):
     err = sum(abs(r.forecast - actual.get(r.hour_start, 0)) for r in rows)
     total = sum(actual.get(r.hour_start, 0) for r in rows)
     assert err / total <= 0.35
+
+
+def test_range_ranking_equals_row_number_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from eventloom.operators.ranking import rank_within_groups
+
+    # One group holds most rows; ranks must still run 1..m without gaps.
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 7).cast("string")))
+        .alias("g"), (F.col("id") * 7919 % 1000).alias("n"), F.col("id").cast("string").alias("tag"))
+    got = rank_within_groups(df, "g", [F.col("n").desc(), F.col("tag").asc()], num_partitions=16)
+    want = df.withColumn("rank", F.row_number().over(
+        Window.partitionBy("g").orderBy(F.col("n").desc(), F.col("tag").asc())).cast("int"))
+    assert sorted(map(tuple, got.select("g", "tag", "rank").collect())) == \
+        sorted(map(tuple, want.select("g", "tag", "rank").collect()))
