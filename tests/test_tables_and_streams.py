@@ -157,3 +157,27 @@ def test_trending_stream_equals_batch_for_closed_windows(spark):
     got = {tuple(r) for r in spark.read.parquet(out).drop("epoch").collect()}
     want = {tuple(r) for r in H.trending_hashtags(posts, 50, 25, k=10).collect()}
     assert got == want and len(want) > 0
+
+
+def test_web_hit_messages_are_keyed_by_ip(spark):
+    from eventloom.operators.webhits import to_keyed_messages, valid_hits
+    from eventloom.sources.generators import generate_web_hits
+
+    keyed = to_keyed_messages(generate_web_hits(spark, 500, seed=3, start_ms=1_709_625_600_000))
+    for r in keyed.collect():
+        event_ms, seq, site, ip = r.value.split(",")
+        assert r.key == ip and site == "www.example.com"
+        assert int(event_ms) == 1_709_625_600_000 + int(seq)
+    # Parsing the values back gives the same messages.
+    messages = keyed.select("key", "value", F.lit("t").alias("topic"), F.lit(0).alias("topic_partition"),
+                            F.monotonically_increasing_id().alias("msg_offset"))
+    assert valid_hits(messages).count() == 500
+
+
+def test_publish_needs_the_kafka_connector(spark):
+    from eventloom.sinks.messages import publish_messages
+
+    rows = spark.createDataFrame([("k", "v")], "key string, value string")
+    with pytest.raises(Exception) as err:
+        publish_messages(rows, "topic", "localhost:1")
+    assert "kafka" in str(err.value).lower()
