@@ -15,6 +15,7 @@ from eventloom.operators import taps as T
 from eventloom.operators import validations as V
 from eventloom.session import fresh_location
 from eventloom.sinks.tables import append_new_keys, append_table
+from eventloom.sources import generators as G
 from eventloom.sources.tables import read_source
 
 JOBS = (
@@ -130,24 +131,16 @@ def taps_ingest(spark: SparkSession, data_dir: str, location: str | None = None,
 
 
 def with_random_columns(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED) -> DataFrame:
-    taps = _taps(spark, data_dir)
-    return taps.select("tap_id", *[R.random_column(seed, name, ["tap_id"], spec).alias(name)
-                                   for name, spec in TAP_RANDOM_SPECS.items()])
+    taps = _taps(spark, data_dir).select("tap_id")
+    return G.with_random_columns(taps, ["tap_id"], TAP_RANDOM_SPECS, seed)
 
 
 def with_random_time(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED,
                      start: dt.datetime = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc),
                      end: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
                      steps: int | None = None) -> DataFrame:
-    taps = _taps(spark, data_dir)
-    start_us, end_us = _epoch_us(start), _epoch_us(end)
-    days = (end_us - start_us) // (86_400 * 1_000_000)
-    ts = F.timestamp_micros(R.random_instant_micros(seed, "rand_ts", ["tap_id"], start_us, end_us, steps))
-    first_day = F.date_from_unix_date(F.lit(start_us // (86_400 * 1_000_000)).cast("int"))
-    date = F.date_add(first_day, R.uniform_int(seed, "rand_date", ["tap_id"], 0, days - 1).cast("int"))
-    minute = R.uniform_int(seed, "rand_time", ["tap_id"], 0, 1439)
-    time = F.format_string("%02d:%02d", (minute / 60).cast("int"), F.pmod(minute, F.lit(60)).cast("int"))
-    return taps.select("tap_id", ts.alias("rand_ts"), date.alias("rand_date"), time.alias("rand_time"))
+    taps = _taps(spark, data_dir).select("tap_id")
+    return G.with_random_time(taps, ["tap_id"], seed, start, end, steps)
 
 
 def sample_foreign_key(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED) -> DataFrame:

@@ -136,3 +136,27 @@ def test_sample_foreign_key_draws_only_dimension_values(spark):
 def test_canonical_mode(spark):
     df = spark.createDataFrame([("metro",), ("RER ",), (None,), ("Bus_Nuit",), ("ferry",)], "m string")
     assert [r.x for r in df.select(canonical_mode("m").alias("x")).collect()] == ["Metro", "RER", None, "Bus_Nuit", None]
+
+
+def test_random_time_bounds_and_steps(spark):
+    start = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    df = G.with_random_time(spark.range(5000), ["id"], 4, start, end)
+    s = df.agg(F.min("rand_ts"), F.max("rand_ts"), F.min("rand_date"), F.max("rand_date"),
+               F.countDistinct("rand_time")).first()
+    assert start <= s[0].replace(tzinfo=dt.timezone.utc) and s[1].replace(tzinfo=dt.timezone.utc) < end
+    assert s[2] >= start.date() and s[3] < end.date() and s[4] > 1000
+    grid = G.with_random_time(spark.range(2000), ["id"], 4, start, end, steps=4)
+    assert grid.select("rand_ts").distinct().count() == 4
+
+
+def test_random_columns_follow_their_specs(spark):
+    specs = {"ticket": R.IntSpec(1, 29), "func": R.CodeSpec("F", 1, 6),
+             "mode": R.ChoiceSpec(("Bus", "Metro", "RER", "Tram", "Bateau", "Bus_Nuit")), "card": R.AlnumSpec(10)}
+    df = G.with_random_columns(spark.range(6000), ["id"], specs, 1)
+    assert {r.func for r in df.select("func").distinct().collect()} == {f"F{i}" for i in range(1, 7)}
+    assert df.select("mode").distinct().count() == 6
+    assert df.agg(F.min("ticket"), F.max("ticket")).first() == (1, 29)
+    assert df.where(~F.col("card").rlike(r"\A[0-9A-Za-z]{10}\z")).count() == 0
+    again = G.with_random_columns(spark.range(6000).repartition(5), ["id"], specs, 1)
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, again.collect()))
