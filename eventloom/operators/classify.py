@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import plain_words, tokens, without
-from eventloom.operators.sentiment import Lexicon
+from eventloom.operators.sentiment import Lexicon, LexiconTable
 
 
 @dataclass
@@ -30,8 +30,10 @@ class SentimentModel:
     held_out_accuracy: float | None
 
 
-def with_features(posts: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+def with_features(posts: DataFrame, lexicon: Lexicon | LexiconTable, text: str = "text") -> DataFrame:
     """Adds ``positive_words`` and ``negative_words`` (a word in both is positive)."""
+    if isinstance(lexicon, LexiconTable):
+        return _joined_features(posts, lexicon, text)
     positive = sorted(lexicon.positive)
     negative = sorted(set(lexicon.negative) - set(lexicon.positive))
     words = without(plain_words(tokens(text)), lexicon.stop)
@@ -39,11 +41,22 @@ def with_features(posts: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
     def count_in(values: list[str]) -> Column:
         if not values:
             return F.lit(0.0)
-        return F.size(F.filter(words, lambda w: w.isin(values))).cast("double")
+        return F.coalesce(F.size(F.filter(words, lambda w: w.isin(values))).cast("double"), F.lit(0.0))
 
     return posts.withColumn("positive_words", count_in(positive)).withColumn("negative_words", count_in(negative))
 
 
+def _joined_features(posts: DataFrame, lexicon: LexiconTable, text: str) -> DataFrame:
+    words = (posts.select("post_id", text).distinct()
+             .select("post_id", text, F.explode(plain_words(tokens(text))).alias("word")))
+    flagged = words.join(lexicon.flags, "word").where(~F.col("is_stop"))
+    counts = flagged.groupBy("post_id", text).agg(
+        F.sum(F.col("is_positive").cast("double")).alias("positive_words"),
+        F.sum((F.col("is_negative") & ~F.col("is_positive")).cast("double")).alias("negative_words"))
+    joined = posts.join(counts, ["post_id", text], "left")
+    return joined.fillna(0.0, ["positive_words", "negative_words"])
+
+
 def _pipeline(reg: float, max_iter: int) -> Pipeline:
     assemble = VectorAssembler(inputCols=["positive_words", "negative_words"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
@@ -51,7 +64,7 @@ def _pipeline(reg: float, max_iter: int) -> Pipeline:
     return Pipeline(stages=[assemble, lr])
 
 
-def train_sentiment(posts: DataFrame, lexicon: Lexicon, held_out: Column, label: str = "sentiment_label",
+def train_sentiment(posts: DataFrame, lexicon: Lexicon | LexiconTable, held_out: Column, label: str = "sentiment_label",
                     reg: float = 0.0, max_iter: int = 50) -> SentimentModel:
     """Fit on rated posts outside ``held_out``; measure accuracy on rated held-out posts."""
     featured = with_features(posts, lexicon).withColumn("label_index", (F.col(label) + 1).cast("double"))
@@ -62,7 +75,7 @@ def train_sentiment(posts: DataFrame, lexicon: Lexicon, held_out: Column, label:
     return SentimentModel(model, acc)
 
 
-def predict_sentiment(model: SentimentModel, posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def predict_sentiment(model: SentimentModel, posts: DataFrame, lexicon: Lexicon | LexiconTable) -> DataFrame:
     """post_id and predicted sentiment in {-1, 0, 1} for every post given."""
     scored = model.model.transform(with_features(posts, lexicon))
     return scored.select("post_id", (F.col("prediction") - 1).cast("int").alias("predicted"))

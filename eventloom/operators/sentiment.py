@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from eventloom.functions.text import (PLAIN_WORD, hashtags, plain_words, score_line, score_words,
                                       tokens, without)
 
-# Upper bound on word-list entries shipped with a plan. Sentiment lexicons
-# hold thousands of words; anything beyond this is not a word list.
-MAX_LEXICON_ENTRIES = 200_000
+# Upper bound on word-list entries shipped with a plan as literal sets.
+# Sentiment lexicons hold a few thousand words; larger lists are joined.
+MAX_LEXICON_ENTRIES = 20_000
 
 
 class LexiconTooLarge(ValueError):
@@ -37,6 +37,28 @@ class Lexicon:
     negative: frozenset[str]
 
 
+@dataclass(frozen=True)
+class LexiconTable:
+    """Word lists too large to ship with a plan, kept as a DataFrame.
+
+    ``flags`` has one row per word: is_stop, is_positive, is_negative.
+    """
+    flags: DataFrame
+
+
+def lexicon_for(lexicons: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> Lexicon | LexiconTable:
+    """Literal sets when the lists are within the bound, else a joinable table."""
+    try:
+        return collect_lexicon(lexicons, max_entries)
+    except LexiconTooLarge:
+        entries = load_lexicon(lexicons)
+        flags = entries.groupBy("word").agg(
+            F.max(F.col("list_name") == "stop").alias("is_stop"),
+            F.max(F.col("list_name") == "positive").alias("is_positive"),
+            F.max(F.col("list_name") == "negative").alias("is_negative"))
+        return LexiconTable(flags)
+
+
 def load_lexicon(lexicons: DataFrame) -> DataFrame:
     """Distinct (list_name, word) lines, never trimmed or lower-cased."""
     return lexicons.select("list_name", "word").distinct()
@@ -68,27 +90,52 @@ def meaningful_words(text: str, lexicon: Lexicon):
     return without(plain_words(tokens(text)), lexicon.stop)
 
 
-def with_words_and_score(posts: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+def with_words_and_score(posts: DataFrame, lexicon: Lexicon | LexiconTable, text: str = "text") -> DataFrame:
     """Adds ``words`` and ``score``; rows with null text are skipped.
 
     Both columns come out of a one-row ``inline`` generator. A later filter
     on them then stays above the generator instead of being inlined into the
     scan's filter, which would tokenise and score every post twice.
     """
+    if isinstance(lexicon, LexiconTable):
+        return _joined_words_and_score(posts, lexicon, text)
     words = meaningful_words(text, lexicon)
     score = score_words(words, lexicon.positive, lexicon.negative).cast("int")
     computed = F.inline(F.array(F.struct(words.alias("words"), score.alias("score"))))
     return posts.where(F.col(text).isNotNull()).select("*", computed)
 
 
+def _joined_words_and_score(posts: DataFrame, lexicon: LexiconTable, text: str) -> DataFrame:
+    """Scoring against large word lists with a join on the word.
+
+    Each distinct (post_id, text) is exploded into its normalised words with
+    their positions, joined to the per-word flags (Spark broadcasts the flags
+    when their size allows, and splits skewed frequent words otherwise), and
+    regrouped per post; the result joins back to every row of the post.
+    """
+    rows = posts.where(F.col(text).isNotNull())
+    distinct = rows.select("post_id", text).distinct()
+    words = distinct.select("post_id", text, F.posexplode(plain_words(tokens(text))).alias("pos", "word"))
+    flagged = words.join(lexicon.flags, "word", "left").where(~F.coalesce("is_stop", F.lit(False)))
+    weight = (F.when(F.coalesce("is_positive", F.lit(False)), 1)
+              .when(F.coalesce("is_negative", F.lit(False)), -1).otherwise(0))
+    per_post = (flagged.groupBy("post_id", text)
+                .agg(F.sort_array(F.collect_list(F.struct("pos", "word"))).alias("kept"),
+                     F.sum(weight).cast("int").alias("score")))
+    per_post = per_post.select("post_id", text, F.col("kept.word").alias("words"), "score")
+    joined = rows.join(per_post, ["post_id", text], "left")
+    return joined.withColumn("words", F.coalesce("words", F.array().cast("array<string>"))) \
+        .withColumn("score", F.coalesce("score", F.lit(0)))
+
+
 def normalize_words(posts: DataFrame, text: str = "text") -> DataFrame:
     """post_id and the post's normalised words; null for null text."""
     return posts.select("post_id", plain_words(tokens(text)).alias("words"))
 
 
-def remove_stop_words(posts: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+def remove_stop_words(posts: DataFrame, lexicon: Lexicon | LexiconTable, text: str = "text") -> DataFrame:
     """post_id and words without stop words, for posts with a word left."""
-    words = posts.where(F.col(text).isNotNull()).select("post_id", meaningful_words(text, lexicon).alias("words"))
+    words = with_words_and_score(posts, lexicon, text).select("post_id", "words")
     return words.where(F.size("words") > 0)
 
 
@@ -165,7 +212,7 @@ def lexicon_from_labels(posts: DataFrame, min_posts: int = 20, min_lean: float =
 
 
 __all__ = [
-    "Lexicon", "LexiconTooLarge", "collect_lexicon", "lexicon_audit", "lexicon_from_labels", "load_lexicon",
+    "Lexicon", "LexiconTable", "LexiconTooLarge", "collect_lexicon", "lexicon_for", "lexicon_audit", "lexicon_from_labels", "load_lexicon",
     "normalize_words", "opinionated_posts", "read_word_list", "remove_stop_words", "score_sentiment",
     "sentiment_by_hashtag", "sentiment_by_window", "sentiment_report",
 ]

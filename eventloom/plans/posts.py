@@ -37,8 +37,8 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "posts")
 
 
-def _lexicon(spark: SparkSession, data_dir: str) -> S.Lexicon:
-    return S.collect_lexicon(read_source(spark, data_dir, "lexicons"))
+def _lexicon(spark: SparkSession, data_dir: str) -> S.Lexicon | S.LexiconTable:
+    return S.lexicon_for(read_source(spark, data_dir, "lexicons"))
 
 
 def _tags(spark: SparkSession, data_dir: str) -> DataFrame:

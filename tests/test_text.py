@@ -168,3 +168,24 @@ def test_score_expression_has_no_python(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_large_word_lists_take_the_join_path_with_equal_results(spark, data_dir):
+    from eventloom.operators import classify as C
+    from eventloom.sources.tables import read_source
+
+    posts = read_source(spark, data_dir, "posts")
+    lexicons = read_source(spark, data_dir, "lexicons")
+    literal = S.lexicon_for(lexicons)
+    joined = S.lexicon_for(lexicons, max_entries=1)
+    assert isinstance(literal, S.Lexicon) and isinstance(joined, S.LexiconTable)
+
+    def rows(df):
+        return sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+    assert rows(S.opinionated_posts(posts, literal)) == rows(S.opinionated_posts(posts, joined))
+    assert rows(S.score_sentiment(posts, literal)) == rows(S.score_sentiment(posts, joined))
+    assert rows(S.remove_stop_words(posts, literal)) == rows(S.remove_stop_words(posts, joined))
+    assert rows(S.sentiment_by_hashtag(posts, literal)) == rows(S.sentiment_by_hashtag(posts, joined))
+    features = ["post_id", "positive_words", "negative_words"]
+    assert rows(C.with_features(posts, literal).select(features)) == rows(C.with_features(posts, joined).select(features))
