@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.sinks.tables import append_hive_table, append_table, hive_enabled
@@ -19,6 +20,20 @@ from eventloom.sources.generators import paced_validation_columns
 from eventloom.sources.schemas import VALIDATIONS
 
 
+class BatchLimitReached(RuntimeError):
+    """Raised inside a micro-batch to end a run after its batch limit.
+
+    The raising batch writes nothing and is not committed, so a restart from
+    the checkpoint appends it next: no batch is skipped or repeated.
+    """
+
+
+def stopped_at_limit(query: StreamingQuery) -> bool:
+    """True when a paced ingest run ended because it reached ``max_batches``."""
+    error = query.exception()
+    return error is not None and "BatchLimitReached" in str(error)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -48,8 +63,10 @@ def paced_validation_ingest(spark: SparkSession, table: str, checkpoint: str, se
     """Append one batch of generated records per second to ``table``.
 
     ``hive_format`` writes a Hive-format table (the session needs Hive
-    support); otherwise a Parquet catalog table. ``max_batches`` stops the
-    stream after that many batches have been appended in this run.
+    support); otherwise a Parquet catalog table. ``max_batches`` ends the run
+    after that many appended batches: the next batch raises
+    ``BatchLimitReached`` before writing, so it stays uncommitted and a
+    restart appends it (see ``stopped_at_limit``).
     """
     if hive_format and not hive_enabled(spark):
         append_hive_table(spark.createDataFrame([], VALIDATIONS), table)  # raises a clear error
@@ -59,7 +76,7 @@ def paced_validation_ingest(spark: SparkSession, table: str, checkpoint: str, se
     def append(batch: DataFrame, epoch_id: int) -> None:
         marker = f"{markers}/{epoch_id}"
         if max_batches is not None and appended["count"] >= max_batches:
-            return
+            raise BatchLimitReached(f"appended {max_batches} batches")
         if _marker_exists(spark, marker):
             return
         if hive_format:
@@ -72,3 +89,19 @@ def paced_validation_ingest(spark: SparkSession, table: str, checkpoint: str, se
     return (paced_validation_stream(spark, seed, rows_per_batch).writeStream
             .foreachBatch(append).option("checkpointLocation", checkpoint)
             .trigger(processingTime="1 second").start())
+
+
+def ingest_batches(spark: SparkSession, table: str, checkpoint: str, seed: int, batches: int,
+                   rows_per_batch: int = 1000, hive_format: bool = True, timeout_s: float | None = None) -> None:
+    """Run the paced ingest for ``batches`` more batches, then stop cleanly.
+
+    Restarting with the same checkpoint continues with the next batch.
+    """
+    query = paced_validation_ingest(spark, table, checkpoint, seed, rows_per_batch, hive_format, batches)
+    try:
+        query.awaitTermination(timeout_s)
+    except StreamingQueryException:
+        if not stopped_at_limit(query):
+            raise
+    finally:
+        query.stop()

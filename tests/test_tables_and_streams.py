@@ -181,3 +181,84 @@ def test_publish_needs_the_kafka_connector(spark):
     with pytest.raises(Exception) as err:
         publish_messages(rows, "topic", "localhost:1")
     assert "kafka" in str(err.value).lower()
+
+
+def _posts_rows(base, n, start=0):
+    return [(start + i, base + dt.timedelta(seconds=3 * i), base + dt.timedelta(seconds=3 * i + 1), 1, "en",
+             ("good day #a" if i % 2 else "bad bad #b"), None) for i in range(n)]
+
+
+def test_text_batches_replay_overwrites_instead_of_doubling(spark):
+    from eventloom.operators import sentiment as S
+
+    lexicon = S.Lexicon(stop=frozenset({"day"}), positive=frozenset({"good"}), negative=frozenset({"bad"}))
+    base = dt.datetime(2024, 3, 5, 12, 0, tzinfo=dt.timezone.utc)
+    folder = fresh_location(spark, "posts")
+    prefix = fresh_location(spark, "records")
+    _land_parquet(spark, spark.createDataFrame(_posts_rows(base, 20), schemas.POSTS), folder, 0)
+    for attempt in range(2):  # the second run replays epoch 0 into the same folders
+        stream = E.read_landed(spark, folder, schemas.POSTS)
+        scored = S.opinionated_posts(stream, lexicon, keep=("post_id", "received_at"))
+        E.write_text_batches(scored, prefix, fresh_location(spark, f"cp{attempt}"), available_now=True).awaitTermination()
+    records = E.read_text_batches(spark, prefix)
+    assert records.count() == 20
+    assert {r.record for r in records.collect()} == {"(good day #a,1)", "(bad bad #b,-2)"}
+
+
+def test_preview_keeps_at_most_ten_rows_per_batch(spark):
+    base = dt.datetime(2024, 3, 5, 12, 0, tzinfo=dt.timezone.utc)
+    folder = fresh_location(spark, "posts")
+    out = fresh_location(spark, "preview")
+    _land_parquet(spark, spark.createDataFrame(_posts_rows(base, 60), schemas.POSTS), folder, 0)
+    E.preview_batches(E.read_landed(spark, folder, schemas.POSTS), out, f"{out}-cp", available_now=True).awaitTermination()
+    shown = spark.read.parquet(out).collect()
+    per_batch = {}
+    for r in shown:
+        per_batch.setdefault(r.batch_start, []).append(r.post_id)
+        # every shown row belongs to the 25-second interval of its arrival
+        received = base + dt.timedelta(seconds=3 * r.post_id + 1)
+        assert r.batch_start.replace(tzinfo=dt.timezone.utc) <= received
+    assert per_batch and all(len(ids) == min(10, len(set(ids))) and len(ids) <= 10 for ids in per_batch.values())
+
+
+def test_web_hits_ingest_restart_neither_loses_nor_repeats(spark):
+    from eventloom.operators.webhits import split_hits
+
+    t = dt.datetime(2024, 3, 5, 8, 0, tzinfo=dt.timezone.utc)
+    rows = [(f"192.168.2.{i % 5}", f"{1709625600000 + i},{i},www.example.com,192.168.2.{i % 5}", "web-hits", 0, i,
+             t + dt.timedelta(seconds=i)) for i in range(40)]
+    rows[7] = (rows[7][0], "NaN,7,www.example.com,x", *rows[7][2:])
+    rows.append(rows[3])  # an exact repeat of one message
+    folder = fresh_location(spark, "hits")
+    out = fresh_location(spark, "ingest")
+    df = spark.createDataFrame(rows, schemas.WEB_HITS)
+    _land_parquet(spark, df.where("msg_offset < 20"), folder, 0)
+    for attempt in range(2):
+        qs = E.web_hits_ingest(E.read_landed(spark, folder, schemas.WEB_HITS), f"{out}/hits", f"{out}/bad",
+                               f"{out}/cp", available_now=True)
+        for q in qs:
+            q.awaitTermination()
+        if attempt == 0:
+            _land_parquet(spark, df.where("msg_offset >= 20"), folder, 1)
+    hits = spark.read.parquet(f"{out}/hits")
+    assert hits.count() == 39 and hits.select("msg_offset").distinct().count() == 39
+    assert spark.read.parquet(f"{out}/bad").count() == 1
+    want, _bad = split_hits(df)
+    assert sorted(r.msg_offset for r in want.collect()) == sorted(r.msg_offset for r in hits.collect())
+
+
+def test_paced_ingest_restart_neither_repeats_nor_skips(spark):
+    from eventloom.sources.generators import paced_validation_columns
+    from eventloom.streaming import ingest as I
+
+    name = _name("paced")
+    Tb.ensure_table(spark, name, schemas.VALIDATIONS, path=fresh_location(spark, name))
+    checkpoint = fresh_location(spark, "paced")
+    for _attempt in range(2):
+        I.ingest_batches(spark, name, checkpoint, seed=5, batches=2, rows_per_batch=100, hive_format=False,
+                         timeout_s=120)
+    spark.catalog.refreshTable(name)
+    expected = spark.range(400).select(*paced_validation_columns(F.col("id"), 5))
+    got = spark.table(name)
+    assert got.count() == 400
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
