@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.timekeys import floor_to, seconds_between
 from eventloom.operators import classify as C
+from eventloom.operators.frequent import frequent_items
 from eventloom.operators import graph as G
 from eventloom.operators import hashtags as H
 from eventloom.operators import sentiment as S
@@ -165,18 +166,14 @@ def approx_distinct_users_per_hour(spark: SparkSession, data_dir: str) -> DataFr
             .agg(F.approx_count_distinct("user_id", 0.01).cast("double").alias("users_est")))
 
 
-def approx_top_hashtags(spark: SparkSession, data_dir: str,
-                        share: float = 0.005) -> DataFrame:
+def approx_top_hashtags(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """Hashtags holding at least ``share`` of all tag occurrences, with counts.
 
-    Counting is one aggregation pass: map-side partial aggregation reduces
-    each task to its own distinct tags, so memory per task is bounded by the
-    hash aggregate's spill, and the counts reported are exact (an estimate
-    with zero error). The total comes from the same counts.
+    One pass over the posts with a bounded summary per task; the counts are
+    within 0.002% of all tag occurrences of the truth (see operators.frequent).
     """
-    counts = _tags(spark, data_dir).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).scalar()
-    return counts.where(F.col("n") >= total * share).select("tag", F.col("n").cast("double").alias("n_est"))
+    top = frequent_items(_tags(spark, data_dir), "tag", share)
+    return top.select(F.col("item").alias("tag"), "n_est")
 
 
 def hashtag_communities(spark: SparkSession, data_dir: str, min_posts: int = 3) -> DataFrame:

@@ -132,3 +132,21 @@ def test_range_ranking_equals_row_number_with_a_hot_group(spark):
         Window.partitionBy("g").orderBy(F.col("n").desc(), F.col("tag").asc())).cast("int"))
     assert sorted(map(tuple, got.select("g", "tag", "rank").collect())) == \
         sorted(map(tuple, want.select("g", "tag", "rank").collect()))
+
+
+def test_frequent_items_bounds_with_truncated_summaries(spark):
+    from eventloom.operators.frequent import frequent_items
+
+    # A skewed made-up stream: item i appears about 1000 / (i + 1) times.
+    rows = [(f"x{i}",) for i in range(200) for _ in range(1000 // (i + 1))]
+    df = spark.createDataFrame(rows, "item_col string").repartition(6)
+    exact = {}
+    for (v,) in rows:
+        exact[v] = exact.get(v, 0) + 1
+    total = len(rows)
+    got = {r.item: (r.n_est, r.n_max) for r in frequent_items(df, "item_col", 0.01, capacity=20).collect()}
+    for item, n in exact.items():
+        if n >= 0.02 * total:
+            assert item in got
+    for item, (low, high) in got.items():
+        assert low <= exact[item] <= high
