@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventloom.functions import timekeys as K
+from eventloom.functions.text import score_line
 from eventloom.operators import hashtags as H
 from eventloom.operators.preview import first_rows_per_key
 from eventloom.operators import webhits as W
@@ -89,15 +90,20 @@ def preview_batches(stream: DataFrame, output: str, checkpoint: str, batch_secon
 
 
 def write_text_batches(scored: DataFrame, prefix: str, checkpoint: str, batch_seconds: int = 5,
-                       ts: str = "received_at", available_now: bool = False) -> StreamingQuery:
+                       ts: str = "received_at", available_now: bool = False,
+                       report_rows: int = 10) -> StreamingQuery:
     """Write '(text,score)' records, one folder per batch interval of arrival.
 
+    Each micro-batch also prints up to ``report_rows`` readable score lines.
     Records go to ``<prefix>/batch=<interval start, epoch ms>/epoch=<id>``; a
     replayed micro-batch overwrites only its own files, so records never
     double, and an interval spread over several micro-batches keeps all of
     them.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
+        if report_rows:
+            lines = batch.select(score_line("score", "text").alias("line"))
+            print_preview(lines, f"Batch {epoch_id}: scored posts", report_rows)
         records = batch.select(
             (F.unix_micros(K.floor_to(ts, batch_seconds)) / 1000).cast("long").alias("batch"),
             F.lit(int(epoch_id)).cast("long").alias("epoch"),
