@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.session import ensure_checkpoint_dir
+
 DEFAULT_CAPACITY = 50_000
 
 
@@ -44,11 +46,13 @@ def frequent_items(df: DataFrame, column: str, min_share: float, capacity: int =
     """
     summaries = df.select(column).mapInPandas(
         _summaries(column, capacity), "item string, n long, dropped long, total long")
-    totals = summaries.where(F.col("item").isNull()).agg(
-        F.sum("total").alias("total"), F.sum("dropped").alias("slack"))
-    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("n").alias("n_est"))
-    total = totals.select("total").scalar()
-    slack = totals.select("slack").scalar()
-    return (merged.where(F.col("n_est") >= F.lit(min_share) * total)
+    # One aggregation merges the summaries and the null item carries the
+    # totals. The merged summaries are small (at most ``capacity`` rows per
+    # task) and are checkpointed, so the input is read exactly once.
+    ensure_checkpoint_dir(df.sparkSession)
+    merged = summaries.groupBy("item").agg(F.sum("n").alias("n_est"), F.sum("total").alias("total"),
+                                           F.sum("dropped").alias("slack")).checkpoint()
+    totals = merged.where(F.col("item").isNull()).select(F.struct("total", "slack")).scalar()
+    return (merged.where(F.col("item").isNotNull() & (F.col("n_est") >= F.lit(min_share) * totals["total"]))
             .select("item", F.col("n_est").cast("double").alias("n_est"),
-                    (F.col("n_est") + slack).cast("double").alias("n_max")))
+                    (F.col("n_est") + totals["slack"]).cast("double").alias("n_max")))
