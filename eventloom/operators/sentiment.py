@@ -139,12 +139,12 @@ def remove_stop_words(posts: DataFrame, lexicon: Lexicon | LexiconTable, text: s
     return words.where(F.size("words") > 0)
 
 
-def score_sentiment(posts: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+def score_sentiment(posts: DataFrame, lexicon: Lexicon | LexiconTable, text: str = "text") -> DataFrame:
     """post_id and score for every post with text (neutral ones included)."""
     return with_words_and_score(posts, lexicon, text).select("post_id", "score")
 
 
-def opinionated_posts(posts: DataFrame, lexicon: Lexicon, text: str = "text",
+def opinionated_posts(posts: DataFrame, lexicon: Lexicon | LexiconTable, text: str = "text",
                       keep: Iterable[str] = ("post_id", "created_at")) -> DataFrame:
     """Non-neutral posts with their original text and score."""
     scored = with_words_and_score(posts, lexicon, text)
@@ -157,7 +157,7 @@ def sentiment_report(scored: DataFrame, color: bool = False, text: str = "text")
     return scored.select("post_id", score_line("score", text, color).alias("line"))
 
 
-def sentiment_by_window(posts: DataFrame, lexicon: Lexicon, size_s: int = 25, ts: str = "created_at") -> DataFrame:
+def sentiment_by_window(posts: DataFrame, lexicon: Lexicon | LexiconTable, size_s: int = 25, ts: str = "created_at") -> DataFrame:
     """Per tumbling window: positive and negative posts and the score total."""
     scored = opinionated_posts(posts, lexicon, keep=(ts,))
     return (scored.groupBy(F.window(ts, f"{size_s} seconds").alias("w"))
@@ -168,7 +168,7 @@ def sentiment_by_window(posts: DataFrame, lexicon: Lexicon, size_s: int = 25, ts
                     "positive_posts", "negative_posts", "score_sum"))
 
 
-def sentiment_by_hashtag(posts: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+def sentiment_by_hashtag(posts: DataFrame, lexicon: Lexicon | LexiconTable, text: str = "text") -> DataFrame:
     """Per tag: rows using it (once per row) and their mean sentiment score."""
     scored = with_words_and_score(posts, lexicon, text)
     per_tag = scored.select("score", F.explode(F.array_distinct(hashtags(tokens(text)))).alias("tag"))
