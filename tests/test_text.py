@@ -189,3 +189,14 @@ def test_large_word_lists_take_the_join_path_with_equal_results(spark, data_dir)
     assert rows(S.sentiment_by_hashtag(posts, literal)) == rows(S.sentiment_by_hashtag(posts, joined))
     features = ["post_id", "positive_words", "negative_words"]
     assert rows(C.with_features(posts, literal).select(features)) == rows(C.with_features(posts, joined).select(features))
+
+
+def test_keyed_message_golden(spark):
+    from eventloom.operators.webhits import to_keyed_messages
+
+    hits = spark.createDataFrame([(1700000000000, 0, "www.example.com", "192.168.2.7"),
+                                  (1700000000001, 1, None, "192.168.2.8")],
+                                 "event_ms long, seq long, site string, ip string")
+    got = [(r.key, r.value) for r in to_keyed_messages(hits).orderBy("value").collect()]
+    assert got == [("192.168.2.7", "1700000000000,0,www.example.com,192.168.2.7"),
+                   ("192.168.2.8", "1700000000001,1,,192.168.2.8")]
