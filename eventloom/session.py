@@ -47,7 +47,10 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder on shared storage "
@@ -61,6 +64,14 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write below the shared root."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd")
+    """Make ``DataFrame.checkpoint`` write below the shared root.
+
+    Sessions without a local SparkContext (Spark Connect) checkpoint to the
+    server's own setting and are left as they are.
+    """
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{shared_root(spark)}/rdd")
