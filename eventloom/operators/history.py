@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventloom.functions.randomness import draw
@@ -57,10 +57,27 @@ def audit_keys(history: DataFrame) -> DataFrame:
     return history.withColumn("status", key_status(history))
 
 
+STATUSES = ("missing", "bad_day", "bad_time", "month_mismatch", "slot_mismatch", "ok")
+
+
 def status_counts(audited: DataFrame) -> DataFrame:
     return audited.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def quarantine_and_count(audited: DataFrame, write) -> DataFrame:
+    """Write the failing rows with ``write`` and count every status in the same pass.
+
+    The counts are observed metrics of the write's own scan, so the history
+    is read once; the result has one row per status that occurs.
+    """
+    observation = Observation("key_audit")
+    metrics = [F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUSES]
+    write(audited.observe(observation, *metrics).where(F.col("status") != "ok"))
+    counts = observation.get
+    rows = [(s, int(counts[s])) for s in STATUSES if counts[s] > 0]
+    return audited.sparkSession.createDataFrame(rows, "status string, rows long")
+
+
 def numbered_values(dim: DataFrame, column: str) -> DataFrame:
     """The column's values numbered 0..m-1 in value order, duplicates kept.
 

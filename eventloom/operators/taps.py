@@ -133,10 +133,10 @@ def history_records(taps: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns (records, quarantine); each distinct tap gives one row in one of
     the two.
     """
-    taps = distinct_taps(taps)
-    quarantine = (taps.where(F.col("tapped_at").isNull())
+    # Filtering before de-duplicating lets each side shuffle only its rows.
+    quarantine = (distinct_taps(taps.where(F.col("tapped_at").isNull()))
                   .withColumn("reason", F.lit("missing tapped_at")))
-    timed = taps.where(F.col("tapped_at").isNotNull())
+    timed = distinct_taps(taps.where(F.col("tapped_at").isNotNull()))
     records = timed.select(
         F.col("ticket_type").cast("int").alias("id_titre"),
         F.col("reader_id").alias("id_lecteur"),

@@ -102,9 +102,9 @@ def validation_history_audit(spark: SparkSession, data_dir: str, location: str |
     """Status counts of the history keys; failing rows go to a quarantine table."""
     audited = Hs.audit_keys(read_source(spark, data_dir, "validation_history"))
     location = location or fresh_location(spark, "validation_history_audit")
-    append_table(audited.where(F.col("status") != "ok"), _table_name("history_quarantine"),
-                 path=f"{location}/quarantine")
-    return Hs.status_counts(audited)
+    quarantine = _table_name("history_quarantine")
+    return Hs.quarantine_and_count(
+        audited, lambda failing: append_table(failing, quarantine, path=f"{location}/quarantine"))
 
 
 def validation_history_from_taps(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
