@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions import randomness as R
+from eventloom.functions import timekeys as K
 from eventloom.operators import history as Hs
 from eventloom.operators import taps as T
 from eventloom.operators import validations as V
@@ -125,9 +126,10 @@ def taps_ingest(spark: SparkSession, data_dir: str, location: str | None = None,
     location = location or fresh_location(spark, "taps_ingest")
     table = table or _table_name("taps_clean")
     append_table(checked.where(F.col("reason").isNotNull()), table + "_quarantine", path=f"{location}/quarantine")
-    append_new_keys(T.clean_taps(checked), table, ["tap_id"], path=f"{location}/clean")
+    clean = T.clean_taps(checked).withColumn("tap_day", K.utc_date("tapped_at"))
+    append_new_keys(clean, table, ["tap_id"], path=f"{location}/clean", partition_col="tap_day")
     checked.unpersist()
-    return spark.table(table)
+    return spark.table(table).drop("tap_day")
 
 
 def with_random_columns(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED) -> DataFrame:

@@ -76,17 +76,25 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType,
 
 
 def append_new_keys(df: DataFrame, name: str, keys: Sequence[str], path: str | None = None,
-                    max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> None:
+                    max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE, partition_col: str | None = None) -> None:
     """Append only rows whose key is not yet in the table, so reruns add nothing.
 
     The input is expected to hold each key once; keys already loaded are
-    removed with an anti join against the table's key columns only.
+    removed with an anti join against the table's key columns. With
+    ``partition_col`` the table is partitioned by it and the anti join reads
+    only the partitions the new rows fall in: their distinct values (a few
+    days of a load) are collected and applied as a partition filter.
     """
     spark = df.sparkSession
+    join_keys = list(keys)
     if spark.catalog.tableExists(name):
-        loaded = spark.table(name).select(*keys)
-        df = df.join(loaded, list(keys), "left_anti")
-    append_table(df, name, max_rows_per_file, path)
+        loaded = spark.table(name)
+        if partition_col:
+            values = [r[0] for r in df.select(partition_col).distinct().collect()]
+            loaded = loaded.where(F.col(partition_col).isin(values))
+            join_keys = [partition_col, *join_keys]
+        df = df.join(loaded.select(*join_keys), join_keys, "left_anti")
+    append_table(df, name, max_rows_per_file, path, partition_by=[partition_col] if partition_col else ())
 
 
 def table_files_max_rows(spark: SparkSession, name: str) -> int:

@@ -262,3 +262,17 @@ def test_paced_ingest_restart_neither_repeats_nor_skips(spark):
     got = spark.table(name)
     assert got.count() == 400
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_taps_ingest_rerun_adds_no_tap_twice(spark, small_dir):
+    from eventloom.plans import transit
+
+    location = fresh_location(spark, "ingest")
+    name = _name("taps_clean")
+    first = transit.taps_ingest(spark, small_dir, location=location, table=name).count()
+    spark.catalog.refreshTable(name)
+    again = transit.taps_ingest(spark, small_dir, location=location, table=name)
+    assert again.count() == first
+    assert again.select("tap_id").distinct().count() == first
+    assert again.columns == ["tap_id", "tapped_at", "received_at", "reader_id", "ticket_type", "function_code",
+                             "validations"]
