@@ -112,6 +112,64 @@ def trending_hashtags(posts: DataFrame, size_s: int, slide_s: int | None = None,
     return top_tags(counts, k)
 
 
+def multi_window_counts(tags: DataFrame, ts: str, sizes: list[tuple[int, int | None]]) -> DataFrame:
+    """Tag occurrences per window for several window sizes in one pass.
+
+    ``sizes`` holds (size, slide) pairs, slide None for tumbling windows; a
+    slide must divide its size. Each occurrence expands into the start of
+    every window containing it, tagged with its size, so one aggregation
+    counts all sizes: window_seconds, window_start, window_end, tag, n.
+    """
+    us = F.unix_micros(F.col(ts))
+    windows = []
+    for size, slide in sizes:
+        step = slide or size
+        if size % step:
+            raise ValueError(f"slide {step} does not divide window size {size}")
+        last = us - F.pmod(us, F.lit(step * 1_000_000))
+        for i in range(size // step):
+            windows.append(F.struct(F.lit(size).alias("window_seconds"),
+                                    (last - i * step * 1_000_000).alias("start_us")))
+    expanded = tags.where(F.col(ts).isNotNull()).select("tag", F.explode(F.array(*windows)).alias("w"))
+    counts = (expanded.groupBy(F.col("w.window_seconds").alias("window_seconds"),
+                               F.col("w.start_us").alias("start_us"), "tag")
+              .agg(F.count(F.lit(1)).alias("n")))
+    return counts.select(
+        F.col("window_seconds").cast("int").alias("window_seconds"),
+        F.timestamp_micros("start_us").alias("window_start"),
+        F.timestamp_micros(F.col("start_us") + F.col("window_seconds") * 1_000_000).alias("window_end"),
+        "tag", "n")
+
+
+def top_tags_by_size(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Top-k tags per (window size, window) with each window's distinct-tag total."""
+    order = Window.partitionBy("window_seconds", "window_start").orderBy(F.col("n").desc(), F.col("tag").asc())
+    top = counts.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    totals = (counts.groupBy("window_seconds", "window_start")
+              .agg(F.count(F.lit(1)).alias("distinct_tags")))
+    return top.join(totals, ["window_seconds", "window_start"])
+
+
+def trend_reports(posts: DataFrame, sizes: list[tuple[int, int | None]], k: int = 10,
+                  ts: str = "created_at", text: str = "text") -> DataFrame:
+    """Report lines for several window sizes from one pass over the posts.
+
+    The counts of all sizes are checkpointed once and feed both the top-k
+    ranking and the distinct-tag totals.
+    """
+    ensure_checkpoint_dir(posts.sparkSession)
+    tags = extract_hashtags(posts, text=text, keep=[ts])
+    counts = multi_window_counts(tags, ts, sizes).checkpoint()
+    top = top_tags_by_size(counts, k)
+    header = (top.where(F.col("rank") == 1)
+              .select("window_seconds", "window_start", F.lit(0).cast("int").alias("line_no"),
+                      F.format_string("Popular topics in last %d seconds (%d total):",
+                                      F.col("window_seconds"), F.col("distinct_tags")).alias("line")))
+    lines = top.select("window_seconds", "window_start", F.col("rank").cast("int").alias("line_no"),
+                       F.format_string("%s (%d tweets)", F.col("tag"), F.col("n")).alias("line"))
+    return header.unionByName(lines)
+
+
 def trend_report(top: DataFrame, window_seconds: int) -> DataFrame:
     """Printed report lines for top-k rows of one window size.
 

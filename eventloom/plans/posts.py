@@ -87,10 +87,8 @@ def trending_hashtags_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = _posts(spark, data_dir)
-    short = H.trend_report(H.trending_hashtags(posts, 25, None, k=10), 25)
-    long = H.trend_report(H.trending_hashtags(posts, 50, 25, k=10), 50)
-    return short.unionByName(long)
+    """Report lines for 25-second tumbling and 50-second sliding windows, in one pass."""
+    return H.trend_reports(_posts(spark, data_dir), [(25, None), (50, 25)], k=10)
 
 
 def keyword_trending_hashtags(spark: SparkSession, data_dir: str,
