@@ -246,3 +246,18 @@ def late_share_by_reader(taps: DataFrame, late_after_s: float = 3600.0) -> DataF
                   .agg(F.count(F.lit(1)).alias("taps"),
                        F.count(F.when(F.col("delay") > late_after_s, 1)).alias("late_taps")))
     return per_reader.withColumn("late_share", (F.col("late_taps") / F.col("taps")).cast("double"))
+
+
+def station_daily(taps: DataFrame, readers: DataFrame) -> DataFrame:
+    """Distinct taps and validations per station, line and UTC day.
+
+    Taps are reduced to one row per (reader, day) before the reader join;
+    readers missing from the table or without a station group under null.
+    """
+    per_reader = (reader_taps(taps.where(F.col("tapped_at").isNotNull()), "tapped_at", "validations")
+                  .groupBy("reader_id", K.utc_date("tapped_at").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("taps"), F.sum("validations").alias("validations")))
+    dim = distinct_readers(readers).select(F.col("id_lecteur").alias("reader_id"), "station", "line_code")
+    return (per_reader.join(dim, "reader_id", "left")
+            .groupBy("station", "line_code", "day")
+            .agg(F.sum("taps").cast("long").alias("taps"), F.sum("validations").cast("long").alias("validations")))

@@ -25,6 +25,7 @@ JOBS = (
     "ridership_by_day_slot", "ridership_by_month_function", "paced_ridership_by_mode_day", "ridership_forecast",
     "validation_history_audit", "validation_history_from_taps", "taps_ingest", "with_random_columns",
     "with_random_time", "sample_foreign_key", "reader_mode_hourly", "late_tap_share_by_reader",
+    "station_daily_ridership",
 )
 
 RANDOM_SEED = 42
@@ -165,3 +166,8 @@ def reader_mode_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_tap_share_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each reader's taps arriving over an hour late (connectivity problems)."""
     return T.late_share_by_reader(_taps(spark, data_dir))
+
+
+def station_daily_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taps and validations per station, line and day, for station planning."""
+    return T.station_daily(_taps(spark, data_dir), read_source(spark, data_dir, "readers"))
