@@ -59,10 +59,10 @@ def sliding_tag_counts(tags: DataFrame, size_s: int = 50, slide_s: int = 25, ts:
     return windowed_counts(tags, "tag", ts, size_s, slide_s)
 
 
-def _rank_window() -> Window:
+def _rank_window(by: tuple[str, ...] = ("window_start",)) -> Window:
     # Descending count, then tag ascending; string order is UTF-8 byte order,
     # which is code point order.
-    return Window.partitionBy("window_start").orderBy(F.col("n").desc(), F.col("tag").asc())
+    return Window.partitionBy(*by).orderBy(F.col("n").desc(), F.col("tag").asc())
 
 
 def rank_tags(counts: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ def rank_tags(counts: DataFrame) -> DataFrame:
     return rank_within_groups(counts, "window_start", [F.col("n").desc(), F.col("tag").asc()])
 
 
-def _top_rank(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("rank", F.row_number().over(_rank_window()).cast("int"))
+def _top_rank(counts: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    return counts.withColumn("rank", F.row_number().over(_rank_window(by)).cast("int"))
 
 
 def distinct_tags_per_window(counts: DataFrame) -> DataFrame:
@@ -87,14 +87,16 @@ def distinct_tags_per_window(counts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("distinct_tags")))
 
 
-def top_tags(counts: DataFrame, k: int = 10) -> DataFrame:
-    """The k best-ranked tags of each window, with the window's distinct-tag total."""
-    # Filtering the row number lets Spark keep k rows per window in every
-    # task before the shuffle, so only the top-k path uses a window function.
-    top = _top_rank(counts).where(F.col("rank") <= k)
-    totals = distinct_tags_per_window(counts).drop("window_end")
-    return (top.join(totals, "window_start")
-            .select("window_start", "window_end", "tag", "n", "rank", "distinct_tags"))
+def top_tags(counts: DataFrame, k: int = 10, by: tuple[str, ...] = ("window_start",)) -> DataFrame:
+    """The k best-ranked tags of each window, with the window's distinct-tag total.
+
+    ``by`` names the window's key columns. Filtering the row number lets
+    Spark keep k rows per window in every task before the shuffle.
+    """
+    top = _top_rank(counts, by).where(F.col("rank") <= k)
+    totals = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("distinct_tags"))
+    return (top.join(totals, list(by))
+            .select(*by, *[c for c in ("window_end", "tag", "n", "rank", "distinct_tags") if c not in by]))
 
 
 def trending_hashtags(posts: DataFrame, size_s: int, slide_s: int | None = None, k: int = 10,
@@ -141,15 +143,6 @@ def multi_window_counts(tags: DataFrame, ts: str, sizes: list[tuple[int, int | N
         "tag", "n")
 
 
-def top_tags_by_size(counts: DataFrame, k: int = 10) -> DataFrame:
-    """Top-k tags per (window size, window) with each window's distinct-tag total."""
-    order = Window.partitionBy("window_seconds", "window_start").orderBy(F.col("n").desc(), F.col("tag").asc())
-    top = counts.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-    totals = (counts.groupBy("window_seconds", "window_start")
-              .agg(F.count(F.lit(1)).alias("distinct_tags")))
-    return top.join(totals, ["window_seconds", "window_start"])
-
-
 def trend_reports(posts: DataFrame, sizes: list[tuple[int, int | None]], k: int = 10,
                   ts: str = "created_at", text: str = "text") -> DataFrame:
     """Report lines for several window sizes from one pass over the posts.
@@ -160,7 +153,7 @@ def trend_reports(posts: DataFrame, sizes: list[tuple[int, int | None]], k: int
     ensure_checkpoint_dir(posts.sparkSession)
     tags = extract_hashtags(posts, text=text, keep=[ts])
     counts = multi_window_counts(tags, ts, sizes).checkpoint()
-    top = top_tags_by_size(counts, k)
+    top = top_tags(counts, k, by=("window_seconds", "window_start"))
     header = (top.where(F.col("rank") == 1)
               .select("window_seconds", "window_start", F.lit(0).cast("int").alias("line_no"),
                       F.format_string("Popular topics in last %d seconds (%d total):",
