@@ -64,18 +64,24 @@ def _pipeline(reg: float, max_iter: int) -> Pipeline:
     return Pipeline(stages=[assemble, lr])
 
 
-def train_sentiment(posts: DataFrame, lexicon: Lexicon | LexiconTable, held_out: Column, label: str = "sentiment_label",
+FEATURES = ["positive_words", "negative_words"]
+
+
+def train_sentiment(featured: DataFrame, held_out: Column, label: str = "sentiment_label",
                     reg: float = 0.0, max_iter: int = 50) -> SentimentModel:
-    """Fit on rated posts outside ``held_out``; measure accuracy on rated held-out posts."""
-    featured = with_features(posts, lexicon).withColumn("label_index", (F.col(label) + 1).cast("double"))
-    rated = featured.where(F.col(label).isNotNull())
+    """Fit on rated rows outside ``held_out``; measure accuracy on rated held-out rows.
+
+    ``featured`` holds the feature columns of ``with_features`` and the label.
+    """
+    rated = (featured.where(F.col(label).isNotNull())
+             .withColumn("label_index", (F.col(label) + 1).cast("double")))
     model = _pipeline(reg, max_iter).fit(rated.where(~held_out))
     scored = model.transform(rated.where(held_out))
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label_index")).cast("double"))).first()[0]
     return SentimentModel(model, acc)
 
 
-def predict_sentiment(model: SentimentModel, posts: DataFrame, lexicon: Lexicon | LexiconTable) -> DataFrame:
-    """post_id and predicted sentiment in {-1, 0, 1} for every post given."""
-    scored = model.model.transform(with_features(posts, lexicon))
+def predict_sentiment(model: SentimentModel, featured: DataFrame) -> DataFrame:
+    """post_id and predicted sentiment in {-1, 0, 1} for every featured row."""
+    scored = model.model.transform(featured)
     return scored.select("post_id", (F.col("prediction") - 1).cast("int").alias("predicted"))

@@ -18,6 +18,7 @@ from eventloom.operators import graph as G
 from eventloom.operators import hashtags as H
 from eventloom.operators import sentiment as S
 from eventloom.operators import words as W
+from eventloom.session import ensure_checkpoint_dir
 from eventloom.sources.tables import read_source
 
 JOBS = (
@@ -187,13 +188,17 @@ def post_sentiment_classifier(spark: SparkSession, data_dir: str, report=print)
     """Predicted sentiment of every post with text, from a model of rated posts.
 
     Posts whose post_id is a multiple of 5 are held out from training; the
-    accuracy on the rated ones among them is reported.
+    accuracy on the rated ones among them is reported. Features are computed
+    per row and copies of a post are dropped on the small feature rows, so
+    the post text is never shuffled.
     """
-    posts = (_posts(spark, data_dir).where(F.col("text").isNotNull() & (F.col("text") != ""))
-             .select("post_id", "text", "sentiment_label").distinct())
-    lexicon = _lexicon(spark, data_dir)
+    posts = _posts(spark, data_dir).where(F.col("text").isNotNull() & (F.col("text") != ""))
+    ensure_checkpoint_dir(spark)
+    featured = (C.with_features(posts, _lexicon(spark, data_dir))
+                .select("post_id", "sentiment_label", *C.FEATURES).distinct()
+                .checkpoint())
     held_out = F.pmod(F.col("post_id"), F.lit(5)) == 0
-    model = C.train_sentiment(posts, lexicon, held_out)
+    model = C.train_sentiment(featured, held_out)
     if report:
         report(f"held-out accuracy: {model.held_out_accuracy}")
-    return C.predict_sentiment(model, posts, lexicon)
+    return C.predict_sentiment(model, featured)
