@@ -216,3 +216,19 @@ def hashtag_cooccurrence(posts: DataFrame, text: str = "text") -> DataFrame:
         "tag_a",
         F.explode(F.slice("tags", F.col("i") + 2, F.size("tags") - F.col("i") - 1)).alias("tag_b"))
     return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def hashtag_bursts(tags: DataFrame, ts: str = "created_at", size_s: int = 25, history: int = 20,
+                   factor: float = 5.0, min_n: int = 3) -> DataFrame:
+    """Tags whose count in a window is at least ``factor`` times their recent mean.
+
+    The baseline is the tag's mean count over the ``history`` windows before
+    (missing windows count as zero). Counts are aggregated first, so the
+    per-tag series has one row per window the tag appears in.
+    """
+    counts = windowed_counts(tags, "tag", ts, size_s).withColumn("start_us", F.unix_micros("window_start"))
+    step = size_s * 1_000_000
+    previous = Window.partitionBy("tag").orderBy("start_us").rangeBetween(-history * step, -step)
+    scored = counts.withColumn("baseline", F.coalesce(F.sum("n").over(previous), F.lit(0)) / F.lit(float(history)))
+    return (scored.where((F.col("n") >= min_n) & (F.col("n") >= F.col("baseline") * factor))
+            .select("tag", "window_start", "window_end", "n", F.col("baseline").cast("double").alias("baseline")))

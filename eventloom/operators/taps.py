@@ -261,3 +261,22 @@ def station_daily(taps: DataFrame, readers: DataFrame) -> DataFrame:
     return (per_reader.join(dim, "reader_id", "left")
             .groupBy("station", "line_code", "day")
             .agg(F.sum("taps").cast("long").alias("taps"), F.sum("validations").cast("long").alias("validations")))
+
+
+def outage_hours(taps: DataFrame, first_hour: int = 6, last_hour: int = 22) -> DataFrame:
+    """Service hours with no tap, on days when the reader tapped at least once.
+
+    Taps are reduced to the distinct (reader, day, hour) cells first; each
+    active (reader, day) then expands into its service hours, and an anti
+    join on the cells keeps the silent ones. Work is bounded by readers x
+    days x hours, whatever a hot reader's tap volume.
+    """
+    cells = (reader_taps(taps.where(F.col("tapped_at").isNotNull()), "tapped_at")
+             .select("reader_id", K.utc_date("tapped_at").alias("day"), K.utc_hour("tapped_at").alias("hour"))
+             .distinct())
+    days = cells.select("reader_id", "day").distinct()
+    hours = days.select("reader_id", "day", F.explode(F.sequence(F.lit(first_hour), F.lit(last_hour - 1))).alias("hour"))
+    silent = hours.join(cells, ["reader_id", "day", "hour"], "left_anti")
+    day_start_us = F.unix_date("day").cast("long") * K.MICROS_PER_DAY
+    start = F.timestamp_micros(day_start_us + F.col("hour").cast("long") * 3600 * K.MICROS_PER_SECOND)
+    return silent.select("reader_id", "day", start.alias("hour_start"))

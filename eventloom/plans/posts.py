@@ -28,7 +28,7 @@ JOBS = (
     "keyword_post_counts", "hashtag_cooccurrence", "late_posts", "normalize_words", "remove_stop_words",
     "score_sentiment", "opinionated_posts", "sentiment_report", "sentiment_by_window", "sentiment_by_hashtag",
     "load_lexicon", "lexicon_audit", "lexicon_from_labels", "approx_distinct_users_per_hour",
-    "approx_top_hashtags", "hashtag_communities", "post_sentiment_classifier",
+    "approx_top_hashtags", "hashtag_communities", "post_sentiment_classifier", "hashtag_bursts",
 )
 
 TRACKED_KEYWORDS = ("metro", "greve")
@@ -202,3 +202,8 @@ def post_sentiment_classifier(spark: SparkSession, data_dir: str, report=print)
     if report:
         report(f"held-out accuracy: {model.held_out_accuracy}")
     return C.predict_sentiment(model, featured)
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags at least five times as frequent in a 25-second window as over the 20 before."""
+    return H.hashtag_bursts(_tags(spark, data_dir))

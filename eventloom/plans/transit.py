@@ -25,7 +25,7 @@ JOBS = (
     "ridership_by_day_slot", "ridership_by_month_function", "paced_ridership_by_mode_day", "ridership_forecast",
     "validation_history_audit", "validation_history_from_taps", "taps_ingest", "with_random_columns",
     "with_random_time", "sample_foreign_key", "reader_mode_hourly", "late_tap_share_by_reader",
-    "station_daily_ridership",
+    "station_daily_ridership", "reader_outage_hours",
 )
 
 RANDOM_SEED = 42
@@ -171,3 +171,8 @@ def late_tap_share_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_daily_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taps and validations per station, line and day, for station planning."""
     return T.station_daily(_taps(spark, data_dir), read_source(spark, data_dir, "readers"))
+
+
+def reader_outage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours between 06:00 and 22:00 UTC without a tap, on a reader's active days."""
+    return T.outage_hours(_taps(spark, data_dir))
