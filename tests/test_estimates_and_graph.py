@@ -150,3 +150,49 @@ def test_frequent_items_bounds_with_truncated_summaries(spark):
             assert item in got
     for item, (low, high) in got.items():
         assert low <= exact[item] <= high
+
+
+def test_sessions_split_only_on_gaps_over_thirty_minutes(spark):
+    import datetime as dt
+
+    from eventloom.operators.webhits import sessions
+
+    # Made-up hits of one busy IP and one quiet IP.
+    base = 1_709_625_600_000
+    times = [base, base + 1000, base + 1000 + 1_800_000, base + 1000 + 1_800_000 + 1_800_001]
+    rows = [(f"192.168.2.1", f"{t},{i},www.example.com,192.168.2.1", "t", 0, i, dt.datetime(2024, 3, 5))
+            for i, t in enumerate(times)]
+    rows.append(("192.168.2.2", f"{base},9,www.example.com,192.168.2.2", "t", 1, 0, dt.datetime(2024, 3, 5)))
+    df = spark.createDataFrame(rows, "key string, value string, topic string, topic_partition int, "
+                                     "msg_offset bigint, published_at timestamp")
+    got = sorted((r.ip, r.hits, r.duration_seconds) for r in sessions(df).collect())
+    assert got == [("192.168.2.1", 1, 0.0), ("192.168.2.1", 3, 1801.0), ("192.168.2.2", 1, 0.0)]
+
+
+def test_hashtag_bursts_against_brute_force(spark):
+    import datetime as dt
+
+    from eventloom.operators.hashtags import hashtag_bursts
+
+    base = dt.datetime(2024, 3, 5, 12, 0, tzinfo=dt.timezone.utc)
+    # Made-up tag stream: '#x' once per window, then a jump to 9 in window 30.
+    rows = [(base + dt.timedelta(seconds=25 * w + 1), "#x") for w in range(30)]
+    rows += [(base + dt.timedelta(seconds=25 * 30 + i), "#x") for i in range(9)]
+    rows += [(base + dt.timedelta(seconds=25 * 31), "#new")] * 3
+    tags = spark.createDataFrame(rows, "created_at timestamp, tag string")
+    got = {(r.tag, r.n, r.baseline) for r in hashtag_bursts(tags).collect()}
+    assert got == {("#x", 9, 1.0), ("#new", 3, 0.0)}
+
+
+def test_outage_hours_lists_silent_service_hours(spark):
+    import datetime as dt
+
+    from eventloom.operators.taps import outage_hours
+    from eventloom.sources import schemas
+
+    t = lambda h: dt.datetime(2024, 3, 5, h, 10, tzinfo=dt.timezone.utc)
+    rows = [(i, t(h), t(h), "r1 ", 1, "F1", 1) for i, h in enumerate(range(6, 22)) if h not in (9, 15)]
+    rows += [(100, t(23), t(23), "r2", 1, "F1", 1), (101, None, t(8), "r3", 1, "F1", 1)]
+    got = {(r.reader_id, r.hour_start.replace(tzinfo=dt.timezone.utc).hour)
+           for r in outage_hours(spark.createDataFrame(rows, schemas.TAPS)).collect()}
+    assert got == {("r1", 9), ("r1", 15)} | {("r2", h) for h in range(6, 22)}
