@@ -21,3 +21,33 @@ def ridership_by_mode_day(validations: DataFrame) -> DataFrame:
     """Rows and validations per (day id, mode); unknown modes group as null."""
     return (validations.groupBy("id_date", canonical_mode("id_type_transport").alias("mode"))
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("nbr_validation").cast("long").alias("validations")))
+
+
+# Hive's default text format: fields joined by U+0001, SQL NULL written as \N.
+HIVE_FIELD_SEPARATOR = "\u0001"
+HIVE_NULL = "\\N"
+_INT_FIELDS = {"id_titretransport", "id_date", "id_tranchehoraire", "nbr_validation"}
+_FIELD_ORDER = ("id_titretransport", "id_lecteurcarte", "id_type_transport", "id_date", "id_tranchehoraire",
+                "h_validation", "nbr_validation")
+
+
+def parse_hive_text_records(lines: DataFrame, text: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Paced validation records from warehouse text lines, typed; other lines are left out.
+
+    A line is a record when it holds exactly seven fields and each integer
+    field is empty-free digits (or the null marker); ``\\N`` becomes null.
+    """
+    fields = F.split(F.col(text), HIVE_FIELD_SEPARATOR, -1)
+    parts = []
+    ok = F.size(fields) == len(_FIELD_ORDER)
+    for i, name in enumerate(_FIELD_ORDER):
+        raw = F.get(fields, i)
+        value = F.when(raw != HIVE_NULL, raw)
+        if name in _INT_FIELDS:
+            ok = ok & ((raw == HIVE_NULL) | (raw.rlike(r"\A-?[0-9]+\z") & raw.try_cast("int").isNotNull()))
+            value = value.try_cast("int")
+        parts.append(value.alias(name))
+    # A one-row inline generator keeps the validity filter above the parse,
+    # so each line is split once.
+    parsed = lines.select(*keep, F.inline(F.array(F.struct(F.coalesce(ok, F.lit(False)).alias("__ok"), *parts))))
+    return parsed.where("__ok").drop("__ok")

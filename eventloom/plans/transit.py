@@ -25,7 +25,7 @@ JOBS = (
     "ridership_by_day_slot", "ridership_by_month_function", "paced_ridership_by_mode_day", "ridership_forecast",
     "validation_history_audit", "validation_history_from_taps", "taps_ingest", "with_random_columns",
     "with_random_time", "sample_foreign_key", "reader_mode_hourly", "late_tap_share_by_reader",
-    "station_daily_ridership", "reader_outage_hours",
+    "station_daily_ridership", "reader_outage_hours", "landed_validation_records",
 )
 
 RANDOM_SEED = 42
@@ -176,3 +176,13 @@ def station_daily_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 def reader_outage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours between 06:00 and 22:00 UTC without a tap, on a reader's active days."""
     return T.outage_hours(_taps(spark, data_dir))
+
+
+def landed_validation_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paced validation records parsed back from warehouse text files that landed.
+
+    Each landed line is read once (a file listed twice is one file); lines
+    that are not 7-field records are left out.
+    """
+    lines = read_source(spark, data_dir, "landed_lines").select("file_path", "line_no", "line").distinct()
+    return V.parse_hive_text_records(lines, "line", keep=("file_path", "line_no"))

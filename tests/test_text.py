@@ -200,3 +200,17 @@ def test_keyed_message_golden(spark):
     got = [(r.key, r.value) for r in to_keyed_messages(hits).orderBy("value").collect()]
     assert got == [("192.168.2.7", "1700000000000,0,www.example.com,192.168.2.7"),
                    ("192.168.2.8", "1700000000001,1,,192.168.2.8")]
+
+
+def test_hive_text_records_parse_and_skip(spark):
+    from eventloom.operators.validations import parse_hive_text_records
+
+    sep = "\u0001"
+    # Made-up warehouse text lines: a record, a record with a null, prose, a bad number.
+    lines = spark.createDataFrame([(sep.join(["89", "Oyxc1T0c3K", "Bateau", "0", "8", "12:00", "4"]),),
+                                   (sep.join(["5", "\\N", "Bus", "3", "\\N", "09:15", "1"]),),
+                                   ("some prose line",),
+                                   (sep.join(["x", "a", "Bus", "3", "1", "09:15", "1"]),)], "line string")
+    got = [tuple(r) for r in parse_hive_text_records(lines).collect()]
+    assert sorted(got, key=str) == sorted([(89, "Oyxc1T0c3K", "Bateau", 0, 8, "12:00", 4),
+                                           (5, None, "Bus", 3, None, "09:15", 1)], key=str)
