@@ -1,6 +1,5 @@
 """Approximate jobs against exact answers; components against union-find."""
 
-import duckdb
 from pyspark.sql import functions as F
 
 from eventloom.operators.graph import connected_components
@@ -96,7 +95,6 @@ def test_hashtag_communities_match_union_find(spark, data_dir):
         sizes[root] = sizes.get(root, 0) + 1
     got = {r.tag: (r.community, r.size) for r in posts.hashtag_communities(spark, data_dir).collect()}
     assert got == {t: (want[t], sizes[want[t]]) for t in want}
-    assert duckdb is not None
 
 
 def test_classifier_beats_the_quality_bar(spark, data_dir):

@@ -6,7 +6,6 @@ All texts here are made up for the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventloom.functions.text import matches_any, score_line, tokens
 from eventloom.operators import hashtags as H
@@ -167,7 +166,6 @@ def test_score_expression_has_no_python(spark):
     df = S.opinionated_posts(_texts(spark, "good"), LEXICON, keep=("post_id",))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
 
 
 def test_large_word_lists_take_the_join_path_with_equal_results(spark, data_dir):
