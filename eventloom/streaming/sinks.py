@@ -62,3 +62,15 @@ def print_preview(df: DataFrame, title: str, n: int = 10) -> None:
     """Print up to n rows of a micro-batch, like a console sink would."""
     print(f"-------------------------------------------\n{title}\n-------------------------------------------")
     df.show(n, truncate=80)
+
+
+def write_snapshot(spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str],
+                   target: str) -> DataFrame:
+    """Write the current value of every key of an update log as one compact table.
+
+    Update-mode logs grow by each batch's changed keys; a periodic snapshot
+    lets readers scan one row per key. ``target`` must be a new path: nothing
+    existing is overwritten.
+    """
+    latest_per_key(spark.read.parquet(log_path), keys, values).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

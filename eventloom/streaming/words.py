@@ -108,7 +108,8 @@ def cumulative_word_count(spark: SparkSession, folder: str, output: str, checkpo
 
     The aggregation runs in update mode: after every micro-batch the changed
     totals go to an epoch log, and the state store in the checkpoint keeps
-    the totals across restarts.
+    the totals across restarts. ``sinks.latest_per_key`` reads the current
+    totals; ``sinks.write_snapshot`` compacts them into one row per word.
     """
     words = read_lines(spark, folder, glob=glob).select(F.explode(tokens("value")).alias("word"))
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))

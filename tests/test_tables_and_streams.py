@@ -276,3 +276,13 @@ def test_taps_ingest_rerun_adds_no_tap_twice(spark, small_dir):
     assert again.select("tap_id").distinct().count() == first
     assert again.columns == ["tap_id", "tapped_at", "received_at", "reader_id", "ticket_type", "function_code",
                              "validations"]
+
+
+def test_snapshot_of_an_update_log(spark):
+    from eventloom.streaming.sinks import write_snapshot
+
+    path = fresh_location(spark, "log")
+    write_epoch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), 0, path)
+    write_epoch(spark.createDataFrame([("a", 5)], "k string, n long"), 1, path)
+    snap = write_snapshot(spark, path, ["k"], ["n"], fresh_location(spark, "snap"))
+    assert sorted(map(tuple, snap.collect())) == [("a", 5), ("b", 2)]
