@@ -26,9 +26,11 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], rank_
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group), *order]
-    ordered = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count adaptive execution may coalesce small ranges;
+    # positions are taken after the shuffle and fixed by the checkpoint.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ordered = (ranged.sortWithinPartitions(*keys)
                .withColumn("__pid", F.spark_partition_id())
                .withColumn("__mid", F.monotonically_increasing_id())
                .checkpoint())
