@@ -192,3 +192,27 @@ def web_hits_stream_counts(messages: DataFrame, output: str, checkpoint: str, de
               .select("site", F.col("w.start").alias("minute_start"), F.col("w.end").alias("minute_end"), "hits"))
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
     return _start(writer, checkpoint, available_now, "1 minute")
+
+
+def sentiment_window_stream(posts: DataFrame, lexicon, output: str, checkpoint: str, size_s: int = 25,
+                            delay: str = "30 seconds", ts: str = "created_at",
+                            available_now: bool = False) -> StreamingQuery:
+    """Positive and negative posts and the score total per window, as posts arrive.
+
+    Scoring is a per-row expression with the word lists as literal sets; the
+    window totals live in the state store and each window is written once,
+    after the watermark (newest post time minus ``delay``) passes its end.
+    """
+    from eventloom.operators.sentiment import Lexicon, opinionated_posts
+
+    if not isinstance(lexicon, Lexicon):
+        raise TypeError("streams score against word lists small enough to travel as literal sets")
+    scored = opinionated_posts(posts.withWatermark(ts, delay), lexicon, keep=(ts,))
+    totals = (scored.groupBy(F.window(ts, f"{size_s} seconds").alias("w"))
+              .agg(F.count(F.when(F.col("score") > 0, 1)).alias("positive_posts"),
+                   F.count(F.when(F.col("score") < 0, 1)).alias("negative_posts"),
+                   F.sum("score").cast("long").alias("score_sum"))
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "positive_posts", "negative_posts", "score_sum"))
+    writer = totals.writeStream.outputMode("append").format("parquet").option("path", output)
+    return _start(writer, checkpoint, available_now, f"{size_s} seconds")

@@ -286,3 +286,22 @@ def test_snapshot_of_an_update_log(spark):
     write_epoch(spark.createDataFrame([("a", 5)], "k string, n long"), 1, path)
     snap = write_snapshot(spark, path, ["k"], ["n"], fresh_location(spark, "snap"))
     assert sorted(map(tuple, snap.collect())) == [("a", 5), ("b", 2)]
+
+
+def test_sentiment_window_stream_equals_batch(spark):
+    from eventloom.operators import sentiment as S
+
+    lexicon = S.Lexicon(stop=frozenset(), positive=frozenset({"good"}), negative=frozenset({"bad"}))
+    base = dt.datetime(2024, 3, 5, 12, 0, tzinfo=dt.timezone.utc)
+    posts = spark.createDataFrame(_posts_rows(base, 40), schemas.POSTS)
+    folder = fresh_location(spark, "posts")
+    out = fresh_location(spark, "sentiment")
+    _land_parquet(spark, posts, folder, 0)
+    # A made-up post a day later closes every window of the stream.
+    late = [(999, base + dt.timedelta(days=1), base + dt.timedelta(days=1), 1, "en", "neutral", None)]
+    _land_parquet(spark, spark.createDataFrame(late, schemas.POSTS), folder, 1)
+    stream = E.read_landed(spark, folder, schemas.POSTS)
+    E.sentiment_window_stream(stream, lexicon, out, f"{out}-cp", available_now=True).awaitTermination()
+    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    want = {tuple(r) for r in S.sentiment_by_window(posts, lexicon, 25).collect()}
+    assert got == want and len(want) > 1
