@@ -108,7 +108,9 @@ def write_text_batches(scored: DataFrame, prefix: str, checkpoint: str, batch_se
             (F.unix_micros(K.floor_to(ts, batch_seconds)) / 1000).cast("long").alias("batch"),
             F.lit(int(epoch_id)).cast("long").alias("epoch"),
             F.concat(F.lit("("), F.col("text"), F.lit(","), F.col("score").cast("string"), F.lit(")")).alias("value"))
-        (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One writer per interval folder keeps files few; a micro-batch holds
+        # a few seconds of posts, so no interval is large.
+        (records.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", "epoch").text(prefix))
 
     return _start(scored.writeStream.foreachBatch(write), checkpoint, available_now, f"{batch_seconds} seconds")
