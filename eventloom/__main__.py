@@ -3,6 +3,7 @@
     python -m eventloom list
     python -m eventloom run trending_hashtags_sliding /data/tables --show 20
     python -m eventloom run busiest_readers /data/tables --out /data/reports/busiest
+    python -m eventloom run filter_keywords /data/tables --param keywords=metro,greve
     python -m eventloom stream directory-word-count --folder /landing --output /out --checkpoint /cp
 """
 
@@ -14,6 +15,28 @@ import sys
 STREAMS = ("directory-word-count", "cumulative-word-count")
 
 
+def _value(text: str):
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
+def _parameter(text: str, job) -> tuple[str, object]:
+    """NAME=VALUE; parameters whose default is a list or tuple always take a list."""
+    import inspect
+
+    name, sep, raw = text.partition("=")
+    if not name or not sep:
+        raise SystemExit(f"--param needs NAME=VALUE, got {text!r}")
+    default = inspect.signature(job).parameters.get(name)
+    as_list = "," in raw or (default is not None and isinstance(default.default, (list, tuple)))
+    value = [_value(v) for v in raw.split(",") if v] if as_list else _value(raw)
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="eventloom")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -24,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="job parameter; numbers are parsed, commas make a list (repeatable)")
     stream = sub.add_parser("stream", help="start a streaming job and wait for it")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--folder", required=True, help="watched folder of text files")
@@ -47,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
         if args.job not in jobs:
             print(f"unknown job {args.job!r}; see 'python -m eventloom list'", file=sys.stderr)
             return 2
-        result = jobs[args.job](spark, args.data_dir)
+        job = jobs[args.job]
+        result = job(spark, args.data_dir, **dict(_parameter(p, job) for p in args.param))
         if args.out:
             result.write.mode("errorifexists").parquet(args.out)
         if args.show or not args.out:
