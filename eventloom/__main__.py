@@ -38,6 +38,7 @@ def _parameter(text: str, job) -> tuple[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="eventloom")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the batch jobs")

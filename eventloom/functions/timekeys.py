@@ -18,6 +18,7 @@ def _col(c: str | Column) -> Column:
 
 
 def micros_of_day(ts: str | Column) -> Column:
+    """Microseconds since midnight UTC."""
     return F.pmod(F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY))
 
 
@@ -27,14 +28,17 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def utc_hour(ts: str | Column) -> Column:
+    """Hour 0..23 of the instant in UTC."""
     return (micros_of_day(ts) / (3600 * MICROS_PER_SECOND)).cast("int")
 
 
 def utc_minute(ts: str | Column) -> Column:
+    """Minute 0..59 of the instant in UTC."""
     return (F.pmod(micros_of_day(ts), F.lit(3600 * MICROS_PER_SECOND)) / (60 * MICROS_PER_SECOND)).cast("int")
 
 
 def utc_second(ts: str | Column) -> Column:
+    """Second 0..59 of the instant in UTC."""
     return (F.pmod(micros_of_day(ts), F.lit(60 * MICROS_PER_SECOND)) / MICROS_PER_SECOND).cast("int")
 
 
@@ -56,6 +60,7 @@ def slot_of(hour: Column, minute: Column) -> Column:
 
 
 def time_slot(ts: str | Column) -> Column:
+    """Half-hour service slot 1..48 of the instant (see ``slot_of``)."""
     return slot_of(utc_hour(ts), utc_minute(ts))
 
 

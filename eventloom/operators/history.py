@@ -61,6 +61,7 @@ STATUSES = ("missing", "bad_day", "bad_time", "month_mismatch", "slot_mismatch",
 
 
 def status_counts(audited: DataFrame) -> DataFrame:
+    """Rows per key-audit status."""
     return audited.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -48,42 +48,52 @@ def _tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's space-separated tokens, in order (null for null text)."""
     return W.tokenize(_posts(spark, data_dir))
 
 
 def tokenize_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per token of each post with its 0-based position."""
     return W.tokenize_exploded(_posts(spark, data_dir))
 
 
 def extract_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per hashtag occurrence with the post's id and time."""
     return _tags(spark, data_dir)
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each raw token per post language (null language is a group)."""
     return W.word_count(_posts(spark, data_dir), "text", by=["lang"]).select("lang", "word", "n")
 
 
 def tumbling_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtag occurrences per 25-second window."""
     return H.tumbling_tag_counts(_tags(spark, data_dir), 25)
 
 
 def sliding_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtag occurrences over the last 50 seconds, every 25 seconds."""
     return H.sliding_tag_counts(_tags(spark, data_dir), 50, 25)
 
 
 def rank_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hashtag of every 25-second window, ranked by count then tag."""
     return H.rank_tags(H.tumbling_tag_counts(_tags(spark, data_dir), 25))
 
 
 def distinct_tags_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct hashtags per 50-second window sliding by 25 seconds."""
     return H.distinct_tags_per_window(H.sliding_tag_counts(_tags(spark, data_dir), 50, 25))
 
 
 def trending_hashtags_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 hashtags per 25-second window with the window's distinct-tag total."""
     return H.trending_hashtags(_posts(spark, data_dir), 25, None, k=10)
 
 
 def trending_hashtags_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 hashtags per 50-second window sliding by 25 seconds, with totals."""
     return H.trending_hashtags(_posts(spark, data_dir), 50, 25, k=10)
 
 
@@ -94,67 +104,82 @@ def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_trending_hashtags(spark: SparkSession, data_dir: str,
                               keywords: Sequence[str] = TRACKED_KEYWORDS) -> DataFrame:
+    """Trending hashtags (50 s every 25 s) among posts matching the keywords."""
     posts = H.filter_keywords(_posts(spark, data_dir), keywords)
     return H.trending_hashtags(posts, 50, 25, k=10)
 
 
 def filter_keywords(spark: SparkSession, data_dir: str,
                     keywords: Sequence[str] = TRACKED_KEYWORDS) -> DataFrame:
+    """Posts whose text holds any keyword as a whole word, ignoring case."""
     return H.filter_keywords(_posts(spark, data_dir), keywords).select("post_id", "text")
 
 
 def keyword_post_counts(spark: SparkSession, data_dir: str,
                         keywords: Sequence[str] = WINDOW_KEYWORDS) -> DataFrame:
+    """Posts matching each keyword per 25-second window."""
     return H.keyword_post_counts(_posts(spark, data_dir), keywords, 25)
 
 
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct posts holding each pair of different hashtags."""
     return H.hashtag_cooccurrence(_posts(spark, data_dir))
 
 
 def late_posts(spark: SparkSession, data_dir: str, threshold_s: float = 30.0) -> DataFrame:
+    """Posts that reached the stream more than 30 seconds after they were written."""
     posts = _posts(spark, data_dir).select("post_id", "created_at", "received_at")
     delayed = posts.withColumn("delay_seconds", seconds_between("created_at", "received_at"))
     return delayed.where(F.col("delay_seconds") > threshold_s).distinct()
 
 
 def normalize_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's lower-cased tokens made wholly of ASCII a-z."""
     return S.normalize_words(_posts(spark, data_dir))
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's normalised words without stop words, for posts with a word left."""
     return S.remove_stop_words(_posts(spark, data_dir), _lexicon(spark, data_dir))
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment score of every post with text: positive words minus negative words."""
     return S.score_sentiment(_posts(spark, data_dir), _lexicon(spark, data_dir))
 
 
 def opinionated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-neutral posts with their original text and score."""
     return S.opinionated_posts(_posts(spark, data_dir), _lexicon(spark, data_dir))
 
 
 def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One readable line per non-neutral post: '[ score ] start of first line...'."""
     return S.sentiment_report(opinionated_posts(spark, data_dir))
 
 
 def sentiment_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative posts and the score total per 25-second window."""
     return S.sentiment_by_window(_posts(spark, data_dir), _lexicon(spark, data_dir), 25)
 
 
 def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts using each hashtag and their mean sentiment score."""
     return S.sentiment_by_hashtag(_posts(spark, data_dir), _lexicon(spark, data_dir))
 
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct lines of each word list, untrimmed and case kept."""
     return S.load_lexicon(read_source(spark, data_dir, "lexicons"))
 
 
 def lexicon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-list entries that can never match, repeat, or sit in conflicting lists."""
     return S.lexicon_audit(read_source(spark, data_dir, "lexicons"))
 
 
 def lexicon_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words whose mean rating over rated posts leans clearly positive or negative."""
     return S.lexicon_from_labels(_posts(spark, data_dir))
 
 

@@ -12,6 +12,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def query_functions() -> dict[str, Job]:
+    """Every batch job by name, each a function of (spark, data_dir)."""
     jobs: dict[str, Job] = {}
     for module in (posts, transit, webhits, generate):
         for name in getattr(module, "JOBS", ()):

@@ -10,6 +10,7 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
+    """The DuckDB statement of each query that has one, by query name."""
     folder = resources.files(__package__)
     return {p.name[:-4]: p.read_text(encoding="utf-8")
             for p in folder.iterdir() if p.name.endswith(".sql")}

@@ -52,46 +52,57 @@ def _table_name(job: str) -> str:
 
 
 def busiest_readers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The readers with the most distinct taps, ranked (ties by reader id)."""
     return T.busiest_readers(_taps(spark, data_dir), k).select("reader_id", "taps", "validations", "rank")
 
 
 def reader_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taps and validations per reader and day, with station and mode."""
     return T.reader_daily_activity(_taps(spark, data_dir), read_source(spark, data_dir, "readers"))
 
 
 def orphan_reader_taps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers seen in taps but missing from the reader table, with their taps."""
     return T.orphan_reader_taps(_taps(spark, data_dir), read_source(spark, data_dir, "readers"))
 
 
 def tap_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: distinct taps, taps over an hour late and the longest delay."""
     return T.tap_delay_by_day(_taps(spark, data_dir))
 
 
 def approx_distinct_readers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated active readers per day, with exact distinct taps."""
     return T.approx_distinct_readers_per_day(_taps(spark, data_dir))
 
 
 def approx_tap_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of tap delays per day."""
     return T.approx_tap_delay_quantiles(_taps(spark, data_dir))
 
 
 def with_time_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tap with its half-hour slot of a service day starting at 03:00."""
     return T.with_time_slot(_taps(spark, data_dir)).select("tap_id", "tapped_at", "slot")
 
 
 def with_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tap with its day key, HHmmss time and month key."""
     return T.with_calendar_keys(_taps(spark, data_dir)).select("tap_id", "id_jour", "h_validation", "mois")
 
 
 def ridership_by_day_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and validations per stored day key and slot of the bulk history."""
     return Hs.ridership_by_day_slot(read_source(spark, data_dir, "validation_history"))
 
 
 def ridership_by_month_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and validations per stored month key and function code."""
     return Hs.ridership_by_month_function(read_source(spark, data_dir, "validation_history"))
 
 
 def paced_ridership_by_mode_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and validations per day id and transport mode of paced records."""
     return V.ridership_by_mode_day(read_source(spark, data_dir, "validations"))
 
 
@@ -134,6 +145,7 @@ def taps_ingest(spark: SparkSession, data_dir: str, location: str | None = None,
 
 
 def with_random_columns(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED) -> DataFrame:
+    """Each tap with reproducible random ticket, function, mode and card columns."""
     taps = _taps(spark, data_dir).select("tap_id")
     return G.with_random_columns(taps, ["tap_id"], TAP_RANDOM_SPECS, seed)
 
@@ -142,6 +154,7 @@ def with_random_time(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED
                      start: dt.datetime = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc),
                      end: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
                      steps: int | None = None) -> DataFrame:
+    """Each tap with a reproducible random instant, date and time of day."""
     taps = _taps(spark, data_dir).select("tap_id")
     return G.with_random_time(taps, ["tap_id"], seed, start, end, steps)
 

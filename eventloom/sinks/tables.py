@@ -40,6 +40,7 @@ def append_table(df: DataFrame, name: str, max_rows_per_file: int = DEFAULT_MAX_
 
 
 def hive_enabled(spark: SparkSession) -> bool:
+    """Whether the session's catalog is Hive's (needed for Hive-format tables)."""
     return spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive"
 
 

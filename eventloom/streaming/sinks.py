@@ -31,6 +31,7 @@ def epoch_log(path: str, transform: Callable[[DataFrame], DataFrame] | None = No
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

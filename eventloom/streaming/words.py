@@ -98,6 +98,7 @@ def directory_word_count(spark: SparkSession, folder: str, output: str, checkpoi
 
 
 def word_counts_per_batch(spark: SparkSession, output: str) -> DataFrame:
+    """Per-batch word counts: the partial counts of all micro-batches, summed."""
     log = read_epoch_log(spark, output, "batch_start timestamp, word string, n long, epoch long")
     return log.groupBy("batch_start", "word").agg(F.sum("n").cast("long").alias("n"))
 
