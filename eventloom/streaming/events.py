@@ -57,7 +57,9 @@ def trending_hashtags_stream(posts: DataFrame, output: str, checkpoint: str, siz
     Counts per (window, tag) live in the state store and are emitted in
     append mode once the watermark passes a window's end, so each window is
     ranked once, complete, inside foreachBatch. Posts later than ``delay``
-    behind the newest post may be dropped.
+    behind the newest post may be dropped. To follow only posts matching
+    launch keywords, pass ``hashtags.filter_keywords(posts, keywords)``: the
+    filter is per row, so it streams as it is.
     """
     tags = H.extract_hashtags(posts.withWatermark(ts, delay), keep=[ts])
     counts = (tags.groupBy(F.window(ts, f"{size_s} seconds", f"{slide_s} seconds").alias("w"), "tag")
