@@ -305,3 +305,19 @@ def test_sentiment_window_stream_equals_batch(spark):
     got = {tuple(r) for r in spark.read.parquet(out).collect()}
     want = {tuple(r) for r in S.sentiment_by_window(posts, lexicon, 25).collect()}
     assert got == want and len(want) > 1
+
+
+def test_taps_ingest_accounts_for_every_tap_once(spark, data_dir):
+    from eventloom.plans import transit
+    from eventloom.sources.tables import read_source
+
+    name = _name("taps_all")
+    clean = transit.taps_ingest(spark, data_dir, location=fresh_location(spark, "ingest"), table=name)
+    quarantine = spark.table(name + "_quarantine")
+    ids = clean.select("tap_id").unionByName(quarantine.select("tap_id"))
+    distinct_taps = read_source(spark, data_dir, "taps").select("tap_id").distinct().count()
+    assert ids.count() == distinct_taps and ids.distinct().count() == distinct_taps
+    assert quarantine.where(F.col("reason").isNull()).count() == 0
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
+    assert "missing tapped_at" in reasons and "bad function_code" in reasons
+    assert clean.where(F.col("function_code").isin("F1", "F2", "F3", "F4", "F5", "F6")).count() == clean.count()
