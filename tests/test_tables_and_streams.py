@@ -321,3 +321,15 @@ def test_taps_ingest_accounts_for_every_tap_once(spark, data_dir):
     reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert "missing tapped_at" in reasons and "bad function_code" in reasons
     assert clean.where(F.col("function_code").isin("F1", "F2", "F3", "F4", "F5", "F6")).count() == clean.count()
+
+
+def test_web_hit_split_accounts_for_every_message_once(spark, data_dir):
+    from eventloom.operators.webhits import MESSAGE_ID, split_hits
+    from eventloom.sources.tables import read_source
+
+    messages = read_source(spark, data_dir, "web_hits")
+    hits, bad = split_hits(messages)
+    ids = hits.select(*MESSAGE_ID).unionByName(bad.select(*MESSAGE_ID))
+    distinct = messages.select(*MESSAGE_ID).distinct().count()
+    assert ids.count() == distinct and ids.distinct().count() == distinct
+    assert bad.count() > 0 and hits.where(F.col("event_ms").isNull() | F.col("ip").isNull()).count() == 0
