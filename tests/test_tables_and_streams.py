@@ -333,3 +333,15 @@ def test_web_hit_split_accounts_for_every_message_once(spark, data_dir):
     distinct = messages.select(*MESSAGE_ID).distinct().count()
     assert ids.count() == distinct and ids.distinct().count() == distinct
     assert bad.count() > 0 and hits.where(F.col("event_ms").isNull() | F.col("ip").isNull()).count() == 0
+
+
+def test_history_audit_counts_every_row_and_quarantines_failures(spark, data_dir):
+    from eventloom.plans import transit
+    from eventloom.sources.tables import read_source
+
+    location = fresh_location(spark, "audit")
+    counts = {r.status: r.rows for r in transit.validation_history_audit(spark, data_dir, location=location).collect()}
+    assert sum(counts.values()) == read_source(spark, data_dir, "validation_history").count()
+    quarantined = spark.read.parquet(f"{location}/quarantine")
+    assert quarantined.count() == sum(n for s, n in counts.items() if s != "ok")
+    assert {r.status for r in quarantined.select("status").distinct().collect()} == set(counts) - {"ok"}
