@@ -12,13 +12,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "eventloom",
                   shuffle_partitions: int | None = None,
-                  hive: bool = False) -> SparkSession:
+                  hive: bool = False, rocksdb_state: bool = False) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs assume.
 
     Adaptive execution stays on so that shuffle partition counts, join
     strategies and skewed partitions are re-planned from runtime statistics.
+    ``rocksdb_state`` keeps streaming state in RocksDB instead of the JVM
+    heap, for streams with large state such as cumulative word counts.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +41,8 @@ def build_session(master: str | None = None, app_name: str = "eventloom",
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if hive:
         builder = builder.enableHiveSupport()
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     return builder.getOrCreate()
 
 
