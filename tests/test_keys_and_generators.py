@@ -160,3 +160,12 @@ def test_random_columns_follow_their_specs(spark):
     assert df.where(~F.col("card").rlike(r"\A[0-9A-Za-z]{10}\z")).count() == 0
     again = G.with_random_columns(spark.range(6000).repartition(5), ["id"], specs, 1)
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_keys_before_1970_floor_correctly(spark):
+    ts = dt.datetime(1969, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
+    r = spark.createDataFrame([(ts,)], "ts timestamp").select(
+        K.day_key("ts").alias("d"), K.time_key("ts").alias("t"), K.time_slot("ts").alias("s"),
+        K.floor_to("ts", 25).alias("w")).first()
+    assert (r.d, r.t, r.s) == (19691231, "235959", 42)
+    assert r.w.replace(tzinfo=dt.timezone.utc) == dt.datetime(1969, 12, 31, 23, 59, 35, tzinfo=dt.timezone.utc)
