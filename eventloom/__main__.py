@@ -58,11 +58,11 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--master")
     args = parser.parse_args(argv)
 
-    from eventloom.plans.registry import query_functions
+    from eventloom.plans.registry import describe, query_functions
 
     if args.command == "list":
-        for name in sorted(query_functions()):
-            print(name)
+        for name, text in describe().items():
+            print(f"{name:34s} {text}")
         return 0
 
     from eventloom.session import build_session

@@ -18,3 +18,9 @@ def query_functions() -> dict[str, Job]:
         for name in getattr(module, "JOBS", ()):
             jobs[name] = getattr(module, name)
     return jobs
+
+
+def describe() -> dict[str, str]:
+    """Each batch job's one-line description, from its docstring."""
+    return {name: (job.__doc__ or "").strip().splitlines()[0] if job.__doc__ else ""
+            for name, job in sorted(query_functions().items())}
