@@ -51,3 +51,15 @@ def parse_hive_text_records(lines: DataFrame, text: str = "line", keep: tuple[st
     # so each line is split once.
     parsed = lines.select(*keep, F.inline(F.array(F.struct(F.coalesce(ok, F.lit(False)).alias("__ok"), *parts))))
     return parsed.where("__ok").drop("__ok")
+
+
+def repeated_rows(validations: DataFrame) -> DataFrame:
+    """Each distinct paced record stored more than once, with its number of copies.
+
+    Generated records are random, so exact repeats come from batches appended
+    twice. Copies collapse in the map-side partial aggregation, so even a very
+    large group of copies costs one row per task in the shuffle.
+    """
+    cols = validations.columns
+    counted = validations.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where(F.col("copies") > 1)

@@ -25,7 +25,7 @@ JOBS = (
     "ridership_by_day_slot", "ridership_by_month_function", "paced_ridership_by_mode_day", "ridership_forecast",
     "validation_history_audit", "validation_history_from_taps", "taps_ingest", "with_random_columns",
     "with_random_time", "sample_foreign_key", "reader_mode_hourly", "late_tap_share_by_reader",
-    "station_daily_ridership", "reader_outage_hours", "landed_validation_records",
+    "station_daily_ridership", "reader_outage_hours", "landed_validation_records", "paced_repeated_rows",
 )
 
 RANDOM_SEED = 42
@@ -199,3 +199,8 @@ def landed_validation_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_source(spark, data_dir, "landed_lines").select("file_path", "line_no", "line").distinct()
     return V.parse_hive_text_records(lines, "line", keep=("file_path", "line_no"))
+
+
+def paced_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paced records stored more than once (batches appended twice), with their copies."""
+    return V.repeated_rows(read_source(spark, data_dir, "validations"))
