@@ -5,9 +5,11 @@ wholly of ASCII a-z (``good!``, ``#good`` and ``café`` vanish rather than
 being cleaned), remove stop words, then score +1 per positive word and -1 per
 negative word. Repeats count and a word in both lists is positive.
 
-The word lists are small dimension data. They are loaded once, their size is
-checked against a bound, and they travel with the plan as literal sets, so
-scoring is a per-row expression with no shuffle and no join.
+The word lists are small dimension data. They are loaded once and their size
+is checked against a bound: within it they travel with the plan as literal
+sets, so scoring is a per-row expression with no shuffle and no join; beyond
+it (``LexiconTable``) posts are exploded into words, joined to the lists and
+regrouped, with the same results.
 """
 
 from __future__ import annotations
