@@ -1,11 +1,12 @@
 """Card-reader taps: de-duplication, reader activity, delays and keys.
 
-Raw taps arrive with repeated deliveries (copies share a ``tap_id``), padded
-or null reader ids, missing instants and late arrivals. Every job here counts
-a tap once: copies are dropped with one shuffle on ``tap_id`` after the
-columns a job needs are projected and rows it would ignore are filtered, and
-all per-reader or per-day counts then use partial aggregation, so a reader
-holding a large share of taps costs one row per map task.
+Raw taps arrive with repeated deliveries (copies share a ``tap_id`` and are
+identical), padded or null reader ids, missing instants and late arrivals.
+Every job here counts a tap once: copies are dropped with one hash-aggregated
+``distinct`` after the columns a job needs are projected and rows it would
+ignore are filtered, and all per-reader or per-day counts then use partial
+aggregation, so a reader holding a large share of taps costs one row per map
+task.
 """
 
 from __future__ import annotations
