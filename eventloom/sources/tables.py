@@ -26,3 +26,20 @@ def read_table(spark: SparkSession, name: str, streaming: bool = False) -> DataF
     if streaming:
         return spark.readStream.table(name)
     return spark.table(name)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register each known table of ``data_dir`` as a temporary view for Spark SQL.
+
+    Views read with the declared schemas; tables absent from the folder are
+    skipped. Returns the registered view names.
+    """
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    names = []
+    for name in schemas.BY_NAME:
+        path = jvm_path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        if path.getFileSystem(conf).exists(path):
+            read_source(spark, data_dir, name).createOrReplaceTempView(name)
+            names.append(name)
+    return names

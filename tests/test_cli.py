@@ -22,3 +22,12 @@ def test_run_writes_the_result(spark, small_dir):
     assert main(["run", "busiest_readers", small_dir, "--param", "k=3", "--out", out]) == 0
     rows = spark.read.parquet(out).collect()
     assert sorted(r["rank"] for r in rows) == [1, 2, 3]
+
+
+def test_tables_as_sql_views(spark, data_dir):
+    from eventloom.sources.tables import register_views
+
+    names = register_views(spark, data_dir)
+    assert {"taps", "posts", "web_hits", "lexicons"} <= set(names)
+    n = spark.sql("SELECT count(DISTINCT tap_id) AS n FROM taps WHERE tapped_at IS NOT NULL").first().n
+    assert n > 0
