@@ -5,7 +5,9 @@ numbers per micro-batch, and a processing-time trigger paces batches to one
 per second. Rows are computed from their row number and the seed, so a
 replayed batch reproduces the same rows. Each batch's append is recorded in
 a marker folder below the checkpoint after it commits, and a replayed batch
-with a marker is skipped, so a restart neither repeats nor skips a batch.
+with a marker is skipped, so a restart neither repeats nor skips a batch. The
+one remaining window is a crash after a batch's append commits and before its
+(empty) marker file is written: that batch is then appended again once.
 """
 
 from __future__ import annotations
@@ -50,10 +52,15 @@ def _write_marker(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def paced_validation_stream(spark: SparkSession, seed: int, rows_per_batch: int = 1000) -> DataFrame:
-    """Endless paced validation records, ``rows_per_batch`` per micro-batch."""
+def paced_validation_stream(spark: SparkSession, seed: int, rows_per_batch: int = 1000,
+                            rows_per_partition: int = 100_000) -> DataFrame:
+    """Endless paced validation records, ``rows_per_batch`` per micro-batch.
+
+    Each batch is spread over one partition per ``rows_per_partition`` rows.
+    """
+    partitions = max(1, -(-rows_per_batch // rows_per_partition))
     rate = (spark.readStream.format("rate-micro-batch")
-            .option("rowsPerBatch", rows_per_batch).option("numPartitions", 1).load())
+            .option("rowsPerBatch", rows_per_batch).option("numPartitions", partitions).load())
     return rate.select(*paced_validation_columns(F.col("value"), seed))
 
 
