@@ -33,7 +33,7 @@ class Rule:
     rejects: Callable[[Column], Column]
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once."""
     return F.transform(F.array(value), body)[0]
 
@@ -57,21 +57,21 @@ def repeated_words(words: Column, window: int = REPEATED_WINDOW) -> Column:
 
     def counted(h: Column) -> Column:
         placed = F.transform(h, lambda x, k: F.struct(x.alias("hash"), k.alias("at")))
-        return F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(_let(F.sort_array(placed), covered))
+        return F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(let(F.sort_array(placed), covered))
 
-    return _let(words, lambda w: F.when(F.size(w) >= window, _let(hashes(w), counted)).otherwise(0))
+    return let(words, lambda w: F.when(F.size(w) >= window, let(hashes(w), counted)).otherwise(0))
 
 
 def repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != "")
-    return _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
+    return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
 def counts(text: Column) -> Column:
     """A struct of what the base rules and their reports count in one text."""
     text = F.coalesce(text, F.lit(""))
-    return _let(spaced_words(text), lambda w: F.struct(
+    return let(spaced_words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -84,15 +84,15 @@ def _per_word(pattern: str, most: float) -> Callable[[Column], Column]:
 
 
 def _stutters(text: Column) -> Column:
-    pairs = _let(spaced_words(text), lambda w: F.struct(
+    pairs = let(spaced_words(text), lambda w: F.struct(
         F.size(w).alias("words"), F.size(F.filter(w, lambda x, k: F.coalesce(x == F.get(w, k - 1), F.lit(False)))).alias("same")))
-    return _let(pairs, lambda p: p["same"] > 0.3 * p["words"])
+    return let(pairs, lambda p: p["same"] > 0.3 * p["words"])
 
 
 #: The two rules whose verdicts are always reported on their own.
 BASE_RULES = (
     Rule("few words", lambda text: F.size(spaced_words(text)) < 50),
-    Rule("repeated words", lambda text: _let(spaced_words(text), lambda w: 100 * repeated_words(w) > 50 * F.size(w))),
+    Rule("repeated words", lambda text: let(spaced_words(text), lambda w: 100 * repeated_words(w) > 50 * F.size(w))),
 )
 #: Prose hardly uses symbols or exclamation marks, capitals or doubled words; junk is full of them.
 STYLE_RULES = (
@@ -100,7 +100,7 @@ STYLE_RULES = (
     Rule("exclamation marks", _per_word("!", 0.2)),
     Rule("capitals", _per_word(r"\p{Lu}{3,}", 0.3)),
     Rule("doubled words", _stutters),
-    Rule("repeated lines", lambda text: _let(
+    Rule("repeated lines", lambda text: let(
         F.size(F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != "")),
         lambda n: repeated_lines(text) > 0.5 * n)),
 )

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import cascade, decontaminate, packing, simhash
+from eventloom.llm import cascade, decontaminate, licenses, packing, pitman_yor, repeats, rule_ensemble, secret_spans, simhash, wrappers
 from eventloom.sources.tables import read_source
 
 
@@ -40,3 +40,54 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.packed(read_source(spark, data_dir, "documents"), tokenizer_file)
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of the fixed patterns, and the places of all that were found."""
+    documents = read_source(spark, data_dir, "documents")
+    tagger = secret_spans.trained_tagger(documents)
+    found = documents.select("doc_id", secret_spans.secret_spans(F.col("text"), tagger).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("found", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names and notices in every document."""
+    return licenses.report(read_source(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality classifier's score of every document; a fifth of the ids is held out from learning."""
+    documents = read_source(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    model = rule_ensemble.trained_model(documents, read_source(spark, data_dir, "labels").where(~held_out))
+    scores = rule_ensemble.scored(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrappers.main_text(read_source(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language model's log probability of every document; a fifth of the ids is held out from learning."""
+    documents = read_source(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
+    scores = pitman_yor.scored(documents, documents.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once strings of 50 bytes that an earlier one has are gone."""
+    kept = repeats.without_repeats(read_source(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
