@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventloom.llm import cascade, decontaminate, packing, simhash
+from eventloom.llm import cascade, decontaminate, packing, secret_spans, simhash
 from eventloom.llm.texts import stored
 from eventloom.sources.tables import read_source
 
@@ -31,6 +32,14 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return decontaminate.without_benchmark(docs, read_source(spark, data_dir, "benchmark"))
 
 
+def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with every secret in their texts replaced by a mark; n_chars follows the text."""
+    clean = docs.withColumn("text", secret_spans.redacted(F.col("text"), secret_spans.trained_tagger(docs)))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean
+
+
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of the documents and their places in training sequences."""
     return packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -40,6 +49,7 @@ STAGES = [
     ("quality rules", quality_rules),
     ("near duplicates", near_duplicates),
     ("benchmark passages", benchmark_passages),
+    ("secrets", secrets),
     ("packing", packed_sequences),
 ]
 
