@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.llm.texts import stored
@@ -149,9 +149,9 @@ def repeated_parts(found: DataFrame, length: int) -> DataFrame:
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """(rank, text_key, spans): (from, to) of what to remove, sorted; spans may overlap."""
     first = texts.groupBy("text_id", "text_key").agg(F.min("rank").alias("rank"))
-    filed = anchors(texts, length).repartition("anchor")
-    shared = filed.groupBy("anchor").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b").select("anchor")
-    by_text = filed.join(shared, "anchor").groupBy("text_key").agg(F.collect_set("anchor").alias("shared"))
+    same = Window.partitionBy("anchor")
+    shared = anchors(texts, length).withColumn("differ", F.min("text_key").over(same) < F.max("text_key").over(same)).where("differ")
+    by_text = shared.groupBy("text_key").agg(F.collect_set("anchor").alias("shared"))
     wanted = stored(by_text.join(first, "text_key").select("text_key", "rank", "shared"), "shared-anchors")
     parts = repeated_parts(shared_stretches(texts.join(wanted, ["text_key", "rank"]), length), length)
     return stored(parts.groupBy("rank", "text_key").agg(F.sort_array(F.collect_set(F.struct("from", "to"))).alias("spans")), "repeated-spans")
@@ -167,13 +167,15 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("rank"),
                              content.alias("bytes"), F.xxhash64(content).alias("text_key"), F.md5(content).alias("text_id"))
     spans = repeated_spans(texts, length)
-    earliest = texts.groupBy("text_id").agg(F.min("rank").alias("earliest"))
     size = F.octet_length("bytes").cast("long")
-    copy = (F.col("rank") > F.col("earliest")) & (size >= length)
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), size.alias("to")))
+    rows = texts.select("rank", "text_key", "text_id", size.alias("size"))
+    earliest = rows.groupBy("text_id").agg(F.min("rank").alias("earliest"))
+    copies = (rows.join(earliest, "text_id").where((F.col("rank") > F.col("earliest")) & (F.col("size") >= length))
+              .select("rank", "text_key", F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("size").alias("to"))).alias("spans")).distinct())
+    # Only small rows are joined until here, so the texts themselves are moved once.
     nothing = F.array().cast("array<struct<from:long,to:long>>")
-    cut = (texts.join(earliest, "text_id").join(spans, ["rank", "text_key"], "left")
-           .withColumn("gone", merged(F.when(copy, whole).otherwise(F.coalesce("spans", nothing)))))
+    cut = (texts.select("doc_id", "rank", "text_key", "bytes").join(spans.unionByName(copies), ["rank", "text_key"], "left")
+           .withColumn("gone", merged(F.coalesce("spans", nothing))))
     left = F.aggregate("gone", F.struct(F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("at")), lambda done, s: F.struct(
         F.concat(done["kept"], F.substring("bytes", done["at"].cast("int") + 1, (s["from"] - done["at"]).cast("int"))).alias("kept"), s["to"].alias("at")))
     rest = F.when(F.size("gone") == 0, F.col("bytes")).otherwise(
