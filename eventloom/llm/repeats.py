@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from eventloom.llm.texts import stored
 
 LENGTH = 50
-#: Bytes of the short strings that are hashed.
-SEED_BYTES = 12
+#: Bytes of the short strings that are hashed: shorter ones meet by chance, longer ones make more stretches.
+SEED_BYTES = 16
 #: Bytes of a text that are looked at together, and windows that a stretch has at most.
 BLOCK, LONGEST_STRETCH = 1 << 20, 4096
 #: Windows that a task sorts at a time.
@@ -42,7 +42,7 @@ def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray
         four = two[:-2] | two[2:] << np.uint64(16)
         eight = four[:-4] | four[4:] << np.uint64(32)
         with np.errstate(over="ignore"):
-            lowest = eight[:-4] * np.uint64(0x9E3779B97F4A7C15) ^ four[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+            lowest = eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
             lowest = (lowest ^ lowest >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
             lowest ^= lowest >> np.uint64(32)
         wide, seen = length - SEED_BYTES + 1, 1
