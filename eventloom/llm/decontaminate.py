@@ -35,8 +35,8 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 def under_rarest_word(windows: DataFrame, documents: DataFrame) -> DataFrame:
     """Add each window's rarest word over all documents, and the words that stand before it."""
     vocabulary = windows.select(F.explode("words").alias("word")).distinct()
-    found = (documents.select(F.explode(plain_words(F.col("text"))).alias("word"))
-             .join(vocabulary, "word").groupBy("word").count())
+    # Counted before the join: a frequent word is then one row of each task, not one for every place.
+    found = documents.select(F.explode(plain_words(F.col("text"))).alias("word")).groupBy("word").count().join(vocabulary, "word")
     placed = windows.select("item_id", "words", F.posexplode("words").alias("before", "word"))
     rank = F.struct(F.coalesce("count", F.lit(0)), "word", "before")
     rarest = placed.join(found, "word", "left").groupBy("item_id", "words").agg(F.min(rank).alias("rarest"))

@@ -38,7 +38,7 @@ NO_TOKEN = SHAPES - 1
 #: Tokens on either side of a labelled token in a training passage.
 MARGIN = 6
 #: Passages of a text that are taken whatever they hold.
-PLAIN_PASSAGES = 6
+PLAIN_PASSAGES = 4
 #: Texts with a fixed pattern, and texts of any kind, that the tagger learns from.
 TRAINING_TEXTS = 2000
 REMEMBERED_SHAPES = 400_000
@@ -57,7 +57,7 @@ def pattern_spans(text: str) -> list[Span]:
 def shape(token: str) -> int:
     """The number of a token's shape, below ``SHAPES``."""
     if len(token) == 1 and not token.isalnum():
-        return 8 * len(LENGTHS) + len(TELLING_WORDS) + ("=:".find(token) + 1 if token in "=:" else 0)
+        return 8 * len(LENGTHS) + len(TELLING_WORDS) + (token in "=:")
     if token.lower() in TELLING_WORDS:
         return 8 * len(LENGTHS) + TELLING_WORDS.index(token.lower())
     digits = any(map(str.isdigit, token))
@@ -145,7 +145,7 @@ def training_passages(text: str, shapes: Shapes) -> Iterator[tuple[np.ndarray, n
             yield numbers[first:first + width], tags[first:first + width], looks_like_settings(text)
 
 
-def fit(texts: Iterable[str], rounds: int = 150, rate: float = 0.3, shrink: float = 1e-3) -> Tagger:
+def fit(texts: Iterable[str], rounds: int = 60, rate: float = 0.3, shrink: float = 1e-3) -> Tagger:
     """Fit the tagger by maximum likelihood: gradients from forward and backward sums, scaled per weight."""
     shapes = Shapes()
     passages = [p for t in texts for p in training_passages(t, shapes)]
