@@ -27,14 +27,14 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) for every vertex on an edge; component = smallest vertex id."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = undirected(edges, src, dst).checkpoint()
     labels = (e.groupBy(F.col("a").alias("vertex"))
               .agg(F.least(F.col("a"), F.min("b")).alias("label"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = (e.join(labels.withColumnRenamed("vertex", "a"), "a")
                          .groupBy(F.col("b").alias("vertex")).agg(F.min("label").alias("cand")))
         step = (labels.join(neighbour_min, "vertex", "left")
@@ -47,4 +47,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -137,19 +137,16 @@ def read_text_batches(spark: SparkSession, prefix: str) -> DataFrame:
 
 # ---------------------------------------------------------------- taps
 
-def taps_slot_counts_stream(taps: DataFrame, output: str, checkpoint: str, dedup_delay: str = "1 hour",
+def taps_slot_counts_stream(taps: DataFrame, output: str, checkpoint: str,
                             available_now: bool = False) -> StreamingQuery:
     """Distinct taps and validations per (day key, slot) as taps arrive.
 
-    Copies of a tap share tap_id and arrival time; de-duplication keeps each
-    tap_id once with state bounded by a watermark on arrival time. The
-    per-slot totals are kept in state without a watermark (one row per day
-    and slot), so taps arriving days late still update their slot. Changed
-    totals go to an epoch log after every micro-batch.
+    There is no watermark: one would drop taps that a backlog delivers late.
+    The ids of all taps stay in state, on disk with the RocksDB state store,
+    and so do the totals (one row per day and slot). Changed totals go to an
+    epoch log after every micro-batch.
     """
-    distinct = (taps.withWatermark("received_at", dedup_delay)
-                .dropDuplicates(["tap_id", "received_at"])
-                .where(F.col("tapped_at").isNotNull()))
+    distinct = taps.dropDuplicates(["tap_id"]).where(F.col("tapped_at").isNotNull())
     totals = (distinct.groupBy(K.day_key("tapped_at").alias("id_jour"), K.time_slot("tapped_at").alias("id_tranche"))
               .agg(F.count(F.lit(1)).alias("taps"), F.sum("validations").cast("long").alias("validations")))
     writer = totals.writeStream.outputMode("update").foreachBatch(epoch_log(output))
@@ -158,19 +155,19 @@ def taps_slot_counts_stream(taps: DataFrame, output: str, checkpoint: str, dedup
 
 # ---------------------------------------------------------------- web hits
 
-def _distinct_stream_messages(messages: DataFrame, delay: str) -> DataFrame:
-    return (messages.withWatermark("published_at", delay)
-            .dropDuplicates([*W.MESSAGE_ID, "published_at"]))
+def _distinct_stream_messages(messages: DataFrame) -> DataFrame:
+    """Each message once, however late; the ids of all messages stay in state."""
+    return messages.dropDuplicates(list(W.MESSAGE_ID))
 
 
 def web_hits_ingest(messages: DataFrame, hits_path: str, quarantine_path: str, checkpoint: str,
-                    delay: str = "1 hour", available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+                    available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
     """Parse messages into typed hits and quarantine malformed values.
 
     Two file-sink queries share the source; each keeps its own checkpoint and
     sink log, so a restart neither loses nor repeats an offset.
     """
-    parsed = W.with_parsed_value(_distinct_stream_messages(messages, delay))
+    parsed = W.with_parsed_value(_distinct_stream_messages(messages))
     hits = parsed.where("valid").select(*W.MESSAGE_ID, "key", "event_ms", "seq", "site", "ip", "published_at")
     bad = (parsed.where(~F.col("valid"))
            .select(*W.MESSAGE_ID, "key", "value", "published_at",
@@ -182,19 +179,18 @@ def web_hits_ingest(messages: DataFrame, hits_path: str, quarantine_path: str, c
     return q1, q2
 
 
-def web_hits_stream_counts(messages: DataFrame, output: str, checkpoint: str, delay: str = "1 hour",
+def web_hits_stream_counts(messages: DataFrame, output: str, checkpoint: str,
                            available_now: bool = False) -> StreamingQuery:
-    """Valid hits per site and minute of broker time, each minute emitted once.
+    """Valid hits per site and minute of broker time, however late they arrive.
 
-    Append mode emits a minute only after the watermark (newest broker time
-    minus ``delay``) passes its end; messages later than ``delay`` may be
-    dropped, so ``delay`` must cover the topic's worst lateness.
+    After every micro-batch the totals that changed go to an epoch log: a
+    minute is written when its hits arrive, and again if late ones correct it.
     """
-    parsed = W.with_parsed_value(_distinct_stream_messages(messages, delay)).where("valid")
-    counts = (parsed.groupBy(F.window("published_at", "1 minute").alias("w"), "site")
-              .agg(F.count(F.lit(1)).alias("hits"))
-              .select("site", F.col("w.start").alias("minute_start"), F.col("w.end").alias("minute_end"), "hits"))
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
+    parsed = W.with_parsed_value(_distinct_stream_messages(messages)).where("valid")
+    minute = F.date_trunc("minute", "published_at")
+    counts = (parsed.groupBy("site", minute.alias("minute_start"), (minute + F.expr("INTERVAL 1 MINUTE")).alias("minute_end"))
+              .agg(F.count(F.lit(1)).alias("hits")))
+    writer = counts.writeStream.outputMode("update").foreachBatch(epoch_log(output))
     return _start(writer, checkpoint, available_now, "1 minute")
 
 

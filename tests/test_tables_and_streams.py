@@ -247,6 +247,26 @@ def test_web_hits_ingest_restart_neither_loses_nor_repeats(spark):
     assert sorted(r.msg_offset for r in want.collect()) == sorted(r.msg_offset for r in hits.collect())
 
 
+def test_hits_far_behind_the_newest_are_stored_and_counted_once(spark):
+    from eventloom.streaming.sinks import latest_per_key
+
+    def hits(hour, partition):
+        t = dt.datetime(2024, 3, 5, hour, 0, tzinfo=dt.timezone.utc)
+        rows = [("k", f"1709625600000,{i},www.example.com,192.168.2.1", "web-hits", partition, i, t) for i in range(10)]
+        return spark.createDataFrame(rows, schemas.WEB_HITS)
+
+    folder, out = fresh_location(spark, "late-hits"), fresh_location(spark, "late")
+    for n, batch in enumerate((hits(10, 0), hits(8, 1), hits(10, 0).union(hits(8, 1)))):
+        _land_parquet(spark, batch, folder, n)
+        messages = E.read_landed(spark, folder, schemas.WEB_HITS)
+        for q in (*E.web_hits_ingest(messages, f"{out}/hits", f"{out}/bad", f"{out}/cp", available_now=True),
+                  E.web_hits_stream_counts(messages, f"{out}/counts", f"{out}/counts-cp", available_now=True)):
+            q.awaitTermination()
+    assert spark.read.parquet(f"{out}/hits").count() == 20
+    counts = latest_per_key(spark.read.parquet(f"{out}/counts"), ["site", "minute_start"], ["hits"])
+    assert sorted(r.hits for r in counts.collect()) == [10, 10]
+
+
 def test_paced_ingest_restart_neither_repeats_nor_skips(spark):
     from eventloom.sources.generators import paced_validation_columns
     from eventloom.streaming import ingest as I
