@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventloom.llm.texts import plain_words
+from eventloom.llm.texts import plain_words, word_count
 
 
 @dataclass(frozen=True)
@@ -113,6 +113,6 @@ def report(documents: DataFrame, templates: tuple[Template, ...] = (*PHRASES, *N
              .agg(F.count(F.when(named, 1)).alias("n_base"), F.min(F.when(named, F.col("from"))).cast("long").alias("first_word"),
                   F.max(F.when(named, F.col("from"))).cast("long").alias("last_word"), labels(named).alias("base_labels"),
                   labels(F.lit(True)).alias("labels"), F.max("found").alias("score")))
-    words = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.size(plain_words(F.col("text"))).cast("long").alias("n_words"))
+    words = documents.select("doc_id", F.xxhash64("text").alias("text_key"), word_count(F.col("text").cast("binary")).alias("n_words"))
     return (words.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
             .drop("id", "key", "text_key").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}))

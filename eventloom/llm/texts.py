@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WHITE_SPACE_CLASS = r"[\x20\x09-\x0D]"
 SEPARATORS = "".join(map(chr, [*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
 SEPARATOR_CLASS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+#: For every byte of a UTF-8 text its lower case, or a space if it separates plain words.
+PLAIN_BYTES = bytes(b + 32 if chr(b) in string.ascii_uppercase else 32 if chr(b) in SEPARATORS else b for b in range(256))
 
 
 def _split(text: Column, edges: str, separator: str) -> Column:
@@ -36,6 +39,20 @@ def plain_words(text: Column) -> Column:
     return _split(lowered, SEPARATORS, SEPARATOR_CLASS)
 
 
+def plain_words_of(text: bytes | None) -> list[bytes]:
+    """The plain words of a UTF-8 text inside a task; none for null."""
+    return (text or b"").translate(PLAIN_BYTES).split()
+
+
+def word_count(text: Column) -> Column:
+    """The number of plain words of a text given as binary; 0 for null."""
+    @F.arrow_udf("long")
+    def counted(texts: pa.Array) -> pa.Array:
+        return pa.array([len(plain_words_of(t.as_py())) for t in texts], pa.int64())
+
+    return counted(text)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder on shared storage and read it back.
 
