@@ -1,58 +1,24 @@
-"""Frequent items in one pass with bounded memory per task.
-
-Each task counts the items of its own partition and keeps only its
-``capacity`` most frequent ones, remembering the largest count it dropped.
-Summaries are then summed per item with a shuffle of at most ``capacity``
-rows per task, whatever the number of distinct items. An item's summed count
-can fall short of its true count only by the dropped counts of the tasks
-that truncated it, so the error is at most N / (capacity + 1) over N items.
-"""
+"""Frequent items in one pass, with memory bounded by the number of items tracked."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.session import ensure_checkpoint_dir
-
 DEFAULT_CAPACITY = 50_000
 
 
-def _summaries(column: str, capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            items = batch[column].dropna()
-            total += len(items)
-            counts = counts.add(items.value_counts(), fill_value=0)
-        counts = counts.sort_values(ascending=False, kind="stable")
-        dropped = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-        kept = counts.iloc[:capacity]
-        yield pd.DataFrame({"item": kept.index.astype(str), "n": kept.values.astype("int64"),
-                            "dropped": dropped, "total": 0})
-        yield pd.DataFrame({"item": [None], "n": [0], "dropped": [dropped], "total": [total]})
-    return summarise
-
-
 def frequent_items(df: DataFrame, column: str, min_share: float, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """Items whose estimated count is at least ``min_share`` of all items.
+    """(item, n_est): items whose estimated count is at least ``min_share`` of all; nulls are left out.
 
-    Returns item, n_est (a lower bound of the true count) and n_max (an upper
-    bound: n_est plus every dropped count that could belong to the item).
+    Counts are exact while there are fewer different items than about three quarters of ``capacity``.
+    Beyond that an estimate is off by a few times N / ``capacity`` at most, over N items.
     """
-    summaries = df.select(column).mapInPandas(
-        _summaries(column, capacity), "item string, n long, dropped long, total long")
-    # One aggregation merges the summaries and the null item carries the
-    # totals. The merged summaries are small (at most ``capacity`` rows per
-    # task) and are checkpointed, so the input is read exactly once.
-    ensure_checkpoint_dir(df.sparkSession)
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("n_est"), F.sum("total").alias("total"),
-                                           F.sum("dropped").alias("slack")).checkpoint()
-    totals = merged.where(F.col("item").isNull()).select(F.struct("total", "slack")).scalar()
-    return (merged.where(F.col("item").isNotNull() & (F.col("n_est") >= F.lit(min_share) * totals["total"]))
-            .select("item", F.col("n_est").cast("double").alias("n_est"),
-                    (F.col("n_est") + totals["slack"]).cast("double").alias("n_max")))
+    # No more than 1 / min_share items can hold that share each; estimates may push a few more over it.
+    most = min(capacity, 2 * math.ceil(1 / min_share))
+    summary = df.where(F.col(column).isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"), F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(capacity)).alias("top"))
+    return (summary.select("total", F.inline("top")).where(F.col("count") >= F.lit(min_share) * F.col("total"))
+            .select("item", F.col("count").cast("double").alias("n_est")))

@@ -193,8 +193,7 @@ def approx_distinct_users_per_hour(spark: SparkSession, data_dir: str) -> DataFr
 def approx_top_hashtags(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """Hashtags holding at least ``share`` of all tag occurrences, with counts.
 
-    One pass over the posts with a bounded summary per task; the counts are
-    within 0.002% of all tag occurrences of the truth (see operators.frequent).
+    One pass over the posts with a summary of bounded size per task (see operators.frequent).
     """
     top = frequent_items(_tags(spark, data_dir), "tag", share)
     return top.select(F.col("item").alias("tag"), "n_est")

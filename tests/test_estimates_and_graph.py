@@ -1,5 +1,6 @@
 """Approximate jobs against exact answers; components against union-find."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventloom.operators.graph import connected_components
@@ -132,22 +133,23 @@ def test_range_ranking_equals_row_number_with_a_hot_group(spark):
         sorted(map(tuple, want.select("g", "tag", "rank").collect()))
 
 
-def test_frequent_items_bounds_with_truncated_summaries(spark):
+@pytest.mark.parametrize("capacity, error", [(1000, 0.0), (64, 3.5 / 64)])
+def test_frequent_items_stay_within_their_error(spark, capacity, error):
     from eventloom.operators.frequent import frequent_items
 
     # A skewed made-up stream: item i appears about 1000 / (i + 1) times.
     rows = [(f"x{i}",) for i in range(200) for _ in range(1000 // (i + 1))]
-    df = spark.createDataFrame(rows, "item_col string").repartition(6)
+    df = spark.createDataFrame([*rows, (None,)], "item_col string").repartition(6)
     exact = {}
     for (v,) in rows:
         exact[v] = exact.get(v, 0) + 1
     total = len(rows)
-    got = {r.item: (r.n_est, r.n_max) for r in frequent_items(df, "item_col", 0.01, capacity=20).collect()}
+    got = {r.item: r.n_est for r in frequent_items(df, "item_col", 0.01, capacity).collect()}
     for item, n in exact.items():
-        if n >= 0.02 * total:
+        if n >= (0.01 + error) * total:
             assert item in got
-    for item, (low, high) in got.items():
-        assert low <= exact[item] <= high
+    for item, estimate in got.items():
+        assert abs(estimate - exact[item]) <= error * total
 
 
 def test_sessions_split_only_on_gaps_over_thirty_minutes(spark):
