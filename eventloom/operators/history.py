@@ -105,28 +105,45 @@ def numbered_values(dim: DataFrame, column: str) -> DataFrame:
             .select((F.col("__offset") + position).alias("idx"), column))
 
 
-# Dimension tables at most this many rows are broadcast to the draw join.
-BROADCAST_DIMENSION_ROWS = 2_000_000
+#: Copies of one row that are written out together.
+COPIES_AT_ONCE = 100_000
+
+
+def numbered_copies(rows: DataFrame, number: str) -> DataFrame:
+    """``rows`` with the copies of each row numbered from 0 in the column ``number``.
+
+    Equal rows can't be told apart, so row and number identify a record however the table is
+    stored. Copies are counted before the shuffle, and a row with very many is spread over several tasks.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    blocks = counted.withColumn("__from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__copies") - 1, F.lit(COPIES_AT_ONCE).cast("long"))))
+    last = F.least(F.col("__copies"), F.col("__from") + COPIES_AT_ONCE) - 1
+    few = blocks.where(F.col("__copies") <= COPIES_AT_ONCE)
+    many = blocks.where(F.col("__copies") > COPIES_AT_ONCE).repartition("__from")
+    return few.unionByName(many).select(*rows.columns, F.explode(F.sequence("__from", last)).alias(number))
 
 
 def sample_foreign_key(rows: DataFrame, dim: DataFrame, column: str, dim_column: str, seed: int,
-                       identity: Sequence[str | Column]) -> DataFrame:
+                       identity: Sequence[str | Column] | None = None) -> DataFrame:
     """Replace ``column`` with a value drawn uniformly from the dimension's rows.
 
     Draws are with replacement over the dimension's rows, so a value listed
     twice is twice as likely. Each row's draw hashes (seed, identity), so it
-    does not depend on partitioning. The draw join broadcasts the numbered
-    dimension only below a checked row count and shuffles otherwise; drawn
-    indexes are uniform, so neither side is skewed.
+    does not depend on partitioning. Without ``identity``, a row is known by its
+    values and the number of its copy. Drawn indexes are uniform, so neither side of the
+    join is skewed.
     """
     ensure_checkpoint_dir(dim.sparkSession)
     numbered = numbered_values(dim, dim_column)
     m = numbered.count()
     if m == 0:
         raise ValueError("the dimension table has no values to draw from")
-    side = F.broadcast(numbered) if m <= BROADCAST_DIMENSION_ROWS else numbered
     columns = rows.columns
+    if identity is None:
+        rows = numbered_copies(rows, "__copy")
+        # Nulls are skipped by the hash, so their places are part of it.
+        identity = [*columns, F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns]), "__copy"]
     drawn = rows.withColumn("__idx", F.pmod(draw(seed, column, identity), F.lit(m)))
-    joined = drawn.join(side.withColumnRenamed("idx", "__idx").withColumnRenamed(dim_column, "__value"),
+    joined = drawn.join(numbered.withColumnRenamed("idx", "__idx").withColumnRenamed(dim_column, "__value"),
                         "__idx")
     return joined.select(*[F.col("__value").alias(c) if c == column else F.col(c) for c in columns])

@@ -192,37 +192,29 @@ def hourly_taps(taps: DataFrame) -> DataFrame:
     return rows.groupBy(K.floor_to("tapped_at", 3600).alias("hour_start")).agg(F.count(F.lit(1)).alias("taps"))
 
 
-def _hour_of_week(ts: str | Column) -> Column:
-    return ((F.dayofweek(K.utc_date(ts)) - 1) * 24 + K.utc_hour(ts)).cast("int")
-
-
-def forecast_hourly_taps(taps: DataFrame, spark, start_us: int, hours: int = 168,
-                         recent_weeks: int = 3) -> DataFrame:
-    """Expected taps for each hour of [start, start + hours) from earlier taps.
+def forecast_hourly_taps(taps: DataFrame, spark, start_us: int, hours: int = 168) -> DataFrame:
+    """Expected taps for each hour of [start, start + hours) from all earlier taps.
 
     The model is a weekly profile: for each hour of the week, the mean of the
-    same hour over the last ``recent_weeks`` weeks before ``start``, scaled
-    by the ratio of the most recent week's volume to the profile's mean week.
+    same hour over all weeks since the first tap, an hour without taps counting as zero. It is scaled
+    by the ratio of the most recent week's volume to the profile's. ``start`` is a full hour.
     Only taps before ``start`` are read for training.
     """
     start = F.timestamp_micros(F.lit(start_us))
-    history = hourly_taps(taps.where(F.col("tapped_at") < start))
-    week_us = 7 * K.MICROS_PER_DAY
-    history = (history.withColumn("weeks_back", F.ceil((F.lit(start_us) - F.unix_micros("hour_start")) / week_us))
-               .where(F.col("weeks_back") <= recent_weeks)
-               .withColumn("how", _hour_of_week("hour_start")))
-    profile = history.groupBy("how").agg(F.avg("taps").alias("mean_taps"))
-    level = history.groupBy("weeks_back").agg(F.sum("taps").alias("week_taps"))
-    scale = level.agg(
-        (F.sum(F.when(F.col("weeks_back") == 1, F.col("week_taps"))) / F.avg("week_taps")).alias("scale"))
+    hour_us, week = 3600 * K.MICROS_PER_SECOND, 7 * 24
+    back = F.floor((F.unix_micros("hour_start") - F.lit(start_us)) / hour_us)
+    history = (hourly_taps(taps.where(F.col("tapped_at") < start))
+               .select("taps", back.alias("hour"), F.pmod(back, F.lit(week)).alias("place")))
+    by_place = history.groupBy("place").agg(
+        F.sum("taps").alias("taps"), F.sum(F.when(F.col("hour") >= -week, F.col("taps"))).alias("last_week"), F.min("hour").alias("first"))
+    whole = Window.partitionBy()  # at most 168 rows
+    profile = (by_place.withColumn("weeks", F.floor((F.col("place") - F.min("first").over(whole)) / week))
+               .withColumn("mean_taps", F.col("taps") / F.col("weeks"))
+               .select("place", (F.col("mean_taps") * F.coalesce(F.sum("last_week").over(whole) / F.sum("mean_taps").over(whole), F.lit(1.0))).alias("expected")))
     targets = spark.range(hours).select(
-        F.timestamp_micros(F.lit(start_us) + F.col("id") * 3600 * K.MICROS_PER_SECOND).alias("hour_start"))
-    targets = targets.withColumn("how", _hour_of_week("hour_start"))
-    factor = F.coalesce(scale.select(F.coalesce("scale", F.lit(1.0))).scalar(), F.lit(1.0))
-    return (targets.join(profile, "how", "left")
-            .select("hour_start",
-                    F.greatest(F.coalesce(F.col("mean_taps"), F.lit(0.0)) * factor, F.lit(0.0))
-                    .cast("double").alias("forecast")))
+        F.timestamp_micros(F.lit(start_us) + F.col("id") * hour_us).alias("hour_start"), (F.col("id") % week).alias("place"))
+    return (targets.join(profile, "place", "left")
+            .select("hour_start", F.coalesce("expected", F.lit(0.0)).cast("double").alias("forecast")))
 
 
 def mode_hourly(taps: DataFrame, readers: DataFrame) -> DataFrame:

@@ -120,11 +120,12 @@ def validation_history_audit(spark: SparkSession, data_dir: str, location: str |
         audited, lambda failing: append_table(failing, quarantine, path=f"{location}/quarantine"))
 
 
-def validation_history_from_taps(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """History records derived from taps, appended to a table and read back."""
+def validation_history_from_taps(spark: SparkSession, data_dir: str, location: str | None = None,
+                                 table: str | None = None) -> DataFrame:
+    """History records derived from taps, appended to ``table`` (by default a new one) and read back."""
     records, quarantine = T.history_records(_taps(spark, data_dir))
     location = location or fresh_location(spark, "validation_history_from_taps")
-    target = _table_name("history_from_taps")
+    target = table or _table_name("history_from_taps")
     append_table(quarantine, target + "_quarantine", path=f"{location}/quarantine")
     append_table(records, target, path=f"{location}/records")
     return spark.table(target)
@@ -137,7 +138,7 @@ def taps_ingest(spark: SparkSession, data_dir: str, location: str | None = None,
     checked = T.checked_taps(_taps(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     location = location or fresh_location(spark, "taps_ingest")
     table = table or _table_name("taps_clean")
-    append_table(checked.where(F.col("reason").isNotNull()), table + "_quarantine", path=f"{location}/quarantine")
+    append_new_keys(checked.where(F.col("reason").isNotNull()), table + "_quarantine", ["tap_id"], path=f"{location}/quarantine")
     clean = T.clean_taps(checked).withColumn("tap_day", K.utc_date("tapped_at"))
     append_new_keys(clean, table, ["tap_id"], path=f"{location}/clean", partition_col="tap_day")
     checked.unpersist()
@@ -162,13 +163,11 @@ def with_random_time(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED
 def sample_foreign_key(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED) -> DataFrame:
     """History rows with id_lecteur drawn from the reader table's rows.
 
-    A row's identity is its position in its source file, which is fixed by
-    the data and not by how Spark splits the file.
+    The same rows give the same result however many files they are stored in.
     """
     history = read_source(spark, data_dir, "validation_history")
-    identity = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     readers = read_source(spark, data_dir, "readers")
-    return Hs.sample_foreign_key(history, readers, "id_lecteur", "id_lecteur", seed, identity)
+    return Hs.sample_foreign_key(history, readers, "id_lecteur", "id_lecteur", seed)
 
 
 def reader_mode_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,14 +25,18 @@ def append_table(df: DataFrame, name: str, max_rows_per_file: int = DEFAULT_MAX_
                  path: str | None = None, partition_by: Sequence[str] = ()) -> None:
     """Create or append to a Parquet catalog table.
 
-    ``path`` makes the table external at that location (shared storage);
-    without it the table lives in the session's warehouse folder.
+    ``path`` makes a new table external at that location (shared storage);
+    without it the table lives in the session's warehouse folder. A table that
+    exists stays where it is. With ``partition_by`` the rows of a partition are brought together, so
+    that files are few; a large partition is still written by several tasks.
     """
     if max_rows_per_file <= 0:
         raise ValueError("max_rows_per_file must be positive")
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = (df.write.format("parquet").mode("append")
               .option("maxRecordsPerFile", int(max_rows_per_file)))
-    if path:
+    if path and not df.sparkSession.catalog.tableExists(name):
         writer = writer.option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

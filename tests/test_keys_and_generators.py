@@ -133,6 +133,16 @@ def test_sample_foreign_key_draws_only_dimension_values(spark):
     assert _rows(a) == _rows(b)
 
 
+def test_sample_foreign_key_without_ids_ignores_how_rows_are_stored(spark, monkeypatch):
+    monkeypatch.setattr(Hs, "COPIES_AT_ONCE", 7)
+    rows = spark.range(400).select((F.col("id") % 5).alias("a"), F.when(F.col("id") % 2 == 0, "x").alias("reader"))
+    dim = spark.range(50).select(F.col("id").cast("string").alias("id_lecteur"))
+    a = Hs.sample_foreign_key(rows.coalesce(1), dim, "reader", "id_lecteur", 9)
+    b = Hs.sample_foreign_key(rows.repartition(4), dim, "reader", "id_lecteur", 9)
+    assert _rows(a) == _rows(b) and a.count() == 400
+    assert a.select("reader").distinct().count() > 40
+
+
 def test_canonical_mode(spark):
     df = spark.createDataFrame([("metro",), ("RER ",), (None,), ("Bus_Nuit",), ("ferry",)], "m string")
     assert [r.x for r in df.select(canonical_mode("m").alias("x")).collect()] == ["Metro", "RER", None, "Bus_Nuit", None]
