@@ -7,7 +7,7 @@ event-time column and the watermark bounds the de-duplication state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,7 +18,11 @@ from eventloom.operators import hashtags as H
 from eventloom.operators.preview import first_rows_per_key
 from eventloom.operators import webhits as W
 from eventloom.sources import schemas
-from eventloom.streaming.sinks import epoch_log, print_preview, write_epoch
+from eventloom.streaming.sinks import epoch_log, print_preview, read_epoch_log, write_epoch
+
+
+#: Ends a record of a text batch, since texts may hold newlines.
+RECORD_END = "\x1e\n"
 
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
@@ -70,7 +74,7 @@ def trending_hashtags_stream(posts: DataFrame, output: str, checkpoint: str, siz
         batch = batch.persist()
         top = H.top_tags(batch, k)
         print_preview(H.trend_report(top, size_s).orderBy("window_start", "line_no").select("line"),
-                      f"Batch {epoch_id}: trending hashtags", 11)
+                      f"Batch {epoch_id}: trending hashtags")
         write_epoch(top, epoch_id, output)
         batch.unpersist()
 
@@ -81,12 +85,23 @@ def trending_hashtags_stream(posts: DataFrame, output: str, checkpoint: str, siz
 def preview_batches(stream: DataFrame, output: str, checkpoint: str, batch_seconds: int = 25,
                     n: int = 10, ts: str = "received_at", columns: tuple[str, ...] = ("post_id", "text"),
                     available_now: bool = False) -> StreamingQuery:
-    """Print and keep up to n rows of each batch interval of arrival time."""
+    """Print and keep up to n rows of each batch interval of arrival time.
+
+    An interval spread over several micro-batches is filled up to n rows by the later ones.
+    """
     def show(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
         keyed = batch.select(K.floor_to(ts, batch_seconds).alias("batch_start"), *columns)
-        sample = first_rows_per_key(keyed, "batch_start", n)
-        print_preview(sample, f"Batch {epoch_id}", n)
+        # A replayed micro-batch replaces its own rows, so only those of earlier ones count.
+        shown = (read_epoch_log(spark, output, "batch_start timestamp, epoch long").where(F.col("epoch") < epoch_id)
+                 .groupBy("batch_start").agg(F.count(F.lit(1)).alias("__shown")))
+        place = F.row_number().over(Window.partitionBy("batch_start").orderBy("batch_start"))
+        sample = (first_rows_per_key(keyed, "batch_start", n).join(shown, "batch_start", "left")
+                  .withColumn("__place", place + F.coalesce("__shown", F.lit(0))).where(F.col("__place") <= n)
+                  .drop("__shown", "__place").persist())
+        print_preview(sample.orderBy("batch_start"), f"Batch {epoch_id}")
         write_epoch(sample, epoch_id, output)
+        sample.unpersist()
 
     return _start(stream.writeStream.foreachBatch(show), checkpoint, available_now, f"{batch_seconds} seconds")
 
@@ -100,7 +115,8 @@ def write_text_batches(scored: DataFrame, prefix: str, checkpoint: str, batch_se
     Records go to ``<prefix>/batch=<interval start, epoch ms>/epoch=<id>``; a
     replayed micro-batch overwrites only its own files, so records never
     double, and an interval spread over several micro-batches keeps all of
-    them.
+    them. Records end with an ASCII record separator and a newline; should a text hold
+    the two together, its newline alone is written.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
         if report_rows:
@@ -109,30 +125,19 @@ def write_text_batches(scored: DataFrame, prefix: str, checkpoint: str, batch_se
         records = batch.select(
             (F.unix_micros(K.floor_to(ts, batch_seconds)) / 1000).cast("long").alias("batch"),
             F.lit(int(epoch_id)).cast("long").alias("epoch"),
-            F.concat(F.lit("("), F.col("text"), F.lit(","), F.col("score").cast("string"), F.lit(")")).alias("value"))
-        # One writer per interval folder keeps files few; a micro-batch holds
-        # a few seconds of posts, so no interval is large.
-        (records.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            F.concat(F.lit("("), F.replace(F.col("text"), F.lit(RECORD_END), F.lit("\n")), F.lit(","),
+                     F.col("score").cast("string"), F.lit(")")).alias("value"))
+        # Files of an interval are few, and a burst is still written by several tasks.
+        (records.hint("rebalance", F.col("batch")).write.option("lineSep", RECORD_END).mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", "epoch").text(prefix))
 
     return _start(scored.writeStream.foreachBatch(write), checkpoint, available_now, f"{batch_seconds} seconds")
 
 
-# A record ends with ',<score>)' and a newline; post text may hold newlines.
-RECORD_END = r"(?<=,-?[0-9]{1,10}\))\n"
-
-
 def read_text_batches(spark: SparkSession, prefix: str) -> DataFrame:
-    """Records written by ``write_text_batches``: batch_start and record.
-
-    Files are read whole and split only where a record ends, so newlines
-    inside a post's text stay inside its record.
-    """
-    files = spark.read.text(prefix, wholetext=True)
-    body = F.regexp_replace("value", r"\n\z", "")
-    records = files.select("batch", F.explode(F.split(body, RECORD_END)).alias("record"))
-    return records.where(F.col("record") != "").select(
-        F.timestamp_millis(F.col("batch")).alias("batch_start"), "record")
+    """Records written by ``write_text_batches``: batch_start and record."""
+    records = spark.read.option("lineSep", RECORD_END).text(prefix)
+    return records.select(F.timestamp_millis(F.col("batch")).alias("batch_start"), F.col("value").alias("record"))
 
 
 # ---------------------------------------------------------------- taps

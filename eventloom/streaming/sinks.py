@@ -41,7 +41,7 @@ def read_epoch_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of an epoch log; empty with ``schema`` if no batch wrote any."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -54,15 +54,10 @@ def latest_per_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 
-def summed_per_key(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key, the sum of the partial counts written by all epochs."""
-    return log.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
-
-
-def print_preview(df: DataFrame, title: str, n: int = 10) -> None:
-    """Print up to n rows of a micro-batch, like a console sink would."""
+def print_preview(df: DataFrame, title: str, n: int | None = None) -> None:
+    """Print n rows of a micro-batch, or all of a small one, like a console sink would."""
     print(f"-------------------------------------------\n{title}\n-------------------------------------------")
-    df.show(n, truncate=80)
+    df.show(df.count() if n is None else n, truncate=80)
 
 
 def write_snapshot(spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str],

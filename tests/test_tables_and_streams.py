@@ -221,6 +221,38 @@ def test_preview_keeps_at_most_ten_rows_per_batch(spark):
     assert per_batch and all(len(ids) == min(10, len(set(ids))) and len(ids) <= 10 for ids in per_batch.values())
 
 
+def test_an_interval_over_two_micro_batches_is_previewed_and_written_whole(spark):
+    # Made-up posts of one interval, one of them with text that looks like the end of a record.
+    moment = dt.datetime(2024, 3, 5, 12, 0, 1, tzinfo=dt.timezone.utc)
+    folder, out = fresh_location(spark, "posts"), fresh_location(spark, "interval")
+    for n in range(2):
+        rows = [(10 * n + i, moment, moment, 1, "en", "(a,3)\nb" if i == 0 else "good", None) for i in range(7)]
+        _land_parquet(spark, spark.createDataFrame(rows, schemas.POSTS).coalesce(1), folder, n)
+    stream = E.read_landed(spark, folder, schemas.POSTS, max_files_per_trigger=1)
+    E.preview_batches(stream, f"{out}/preview", f"{out}/cp1", available_now=True).awaitTermination()
+    shown = spark.read.parquet(f"{out}/preview")
+    assert shown.count() == 10 and shown.select("post_id").distinct().count() == 10
+    assert shown.select("epoch").distinct().count() == 2
+    E.write_text_batches(stream.withColumn("score", F.lit(1)), f"{out}/records", f"{out}/cp2", available_now=True).awaitTermination()
+    records = sorted(r.record for r in E.read_text_batches(spark, f"{out}/records").collect())
+    assert records == ["((a,3)\nb,1)"] * 2 + ["(good,1)"] * 12
+
+
+def test_taps_ingest_run_again_by_table_name_changes_nothing(spark, tmp_path):
+    from eventloom.plans import transit
+
+    moment = dt.datetime(2024, 3, 5, 12, 0, tzinfo=dt.timezone.utc)
+    # Made-up taps, every third without an instant.
+    rows = [(i, moment if i % 3 else None, moment, "reader0001", 1, "F1", 1) for i in range(12)]
+    spark.createDataFrame(rows, schemas.TAPS).write.parquet(str(tmp_path / "taps.parquet"))
+    table = "taps_" + fresh_location(spark, "x")[-8:].replace("-", "_")
+    counts = []
+    for _ in range(2):
+        clean = transit.taps_ingest(spark, str(tmp_path), table=table)
+        counts.append((clean.count(), spark.table(table + "_quarantine").count()))
+    assert counts == [(8, 4)] * 2
+
+
 def test_web_hits_ingest_restart_neither_loses_nor_repeats(spark):
     from eventloom.operators.webhits import split_hits
 
