@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.llm.texts import stored
+
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9]*)((?:"[^"]*"|'[^']*'|[^'">])*+)(?:>|\Z)|</?[a-z][^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.DOTALL | re.IGNORECASE)
@@ -204,6 +206,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         return pd.Series(["\n".join(text for label, text, _ in blocks(page or "") if label in wanted)
                           for page, wanted in zip(html, map(set, labels))], dtype=object)
 
-    slots = inferred_wrappers(pages).select("host", chosen("words", "linked").alias("slots"))
+    # Stored, so that their size is known when the join is planned and pages are not shuffled for few hosts.
+    slots = stored(inferred_wrappers(pages).select("host", chosen("words", "linked").alias("slots")), "page-slots")
     read = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     return read.join(slots, "host").select("page_id", "url", extracted("html", "slots").alias("text"))
