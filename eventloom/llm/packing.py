@@ -16,6 +16,7 @@ import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -25,7 +26,7 @@ from eventloom.llm.texts import stored
 
 LENGTH = 2048
 END_ID = 1
-#: Words whose ids a task remembers.
+#: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 800_000
 
 
@@ -64,6 +65,12 @@ class WordIds:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@cache
+def word_ids_of(tokenizer_file: str) -> WordIds:
+    """One for each Python worker, so that its later tasks find the tokenizer loaded and the words known."""
+    return WordIds(tokenizer_file)
+
+
 def pieces(documents: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, length, ids_crc32, doc_tokens): every document's pieces of at most ``length`` ids.
 
@@ -71,7 +78,7 @@ def pieces(documents: DataFrame, tokenizer_file: str, length: int = LENGTH) -> D
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        word_ids = WordIds(tokenizer_file)
+        word_ids = word_ids_of(tokenizer_file)
         for batch in batches:
             rows: list[tuple] = []
             for n, text in enumerate(batch.column(1)):
