@@ -7,48 +7,65 @@ What comes out is a column expression, so texts are scored without a model at ha
 
 from __future__ import annotations
 
+import math
+import operator
 import re
+import string
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.llm.cascade import let, repeated_lines
-from eventloom.llm.texts import spaced_words, stored
+from eventloom.llm.texts import stored
 
 #: Labelled texts that the rules are learnt from at most, picked by a hash of their ids.
 TRAINING_ROWS = 20_000
 LASSO = 0.002
+#: The regression ends after so many steps, or once a step betters its loss by less than this share.
+STEPS = 30
+TOLERANCE = 1e-4
+#: Statistics of a text, all but the first per word: its words (logarithm), characters in words, different words, words that
+#: equal the one before, lines found before, symbols, ! and ?, runs of three capitals, numbers, and other punctuation.
+FIGURES = ("words", "word_length", "distinct_words", "doubled_words", "repeated_lines",
+           "symbols", "exclamations", "capitals", "numbers", "punctuation")
+CONTINUATION = bytes(range(0x80, 0xC0))
+CAPITALS = bytes(b if chr(b) in string.ascii_uppercase else 32 for b in range(256))
+DIGITS = bytes(b if chr(b) in string.digits else 32 for b in range(256))
 CONDITION = re.compile(r"( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 
 Conjunction = tuple[tuple[str, str, float], ...]
 
 
-def statistics(text: Column) -> Column:
-    """A struct of figures of a text, each nearly free of its length."""
-    text = F.coalesce(text, F.lit(""))
+def figures_of(text: bytes) -> tuple[float, ...]:
+    """The figures of one UTF-8 text, in the order of ``FIGURES``."""
+    words = text.split()
+    lines = [line for line in text.split(b"\n") if line.strip()]
+    n = len(words) or 1
+    return (
+        math.log1p(len(words)),
+        len(b"".join(words).translate(None, CONTINUATION)) / n,
+        len(set(words)) / n,
+        sum(map(operator.eq, words, words[1:])) / n,
+        (len(lines) - len(set(lines))) / n,
+        (len(text) - len(text.translate(None, b"#*$%&|<>"))) / n,
+        (text.count(b"!") + text.count(b"?")) / n,
+        sum(len(run) >= 3 for run in text.translate(CAPITALS).split()) / n,
+        len(text.translate(DIGITS).split()) / n,
+        (len(text) - len(text.translate(None, b".,;:"))) / n)
 
-    def per_word(pattern: str, n: Column) -> Column:
-        return F.regexp_count(text, F.lit(pattern)) / n
 
-    def figures(w: Column) -> Column:
-        n = F.greatest(F.size(w), F.lit(1))
-        return F.struct(
-            F.log1p(F.size(w)).alias("words"),
-            (F.length(F.array_join(w, "")) / n).alias("word_length"),
-            (F.size(F.array_distinct(w)) / n).alias("distinct_words"),
-            (F.size(F.filter(w, lambda x, k: F.coalesce(x == F.get(w, k - 1), F.lit(False)))) / n).alias("doubled_words"),
-            (repeated_lines(text) / n).alias("repeated_lines"),
-            per_word(r"[#*$%&|<>]", n).alias("symbols"),
-            per_word(r"[!?]", n).alias("exclamations"),
-            per_word(r"\p{Lu}{3,}", n).alias("capitals"),
-            per_word(r"[0-9]+", n).alias("numbers"),
-            per_word(r"[.,;:]", n).alias("punctuation"))
+def statistics(text: Column) -> Column:
+    """A struct of figures of a text, each nearly free of its length; null counts as empty."""
+    @F.arrow_udf(", ".join(f"{name} double" for name in FIGURES))
+    def measured(texts: pa.Array) -> pa.Array:
+        rows = [figures_of(t.as_py() or b"") for t in texts]
+        return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], pa.float64()) for k in range(len(FIGURES))], list(FIGURES))
 
-    return let(spaced_words(text), figures)
+    return measured(text.cast("binary"))
 
 
 @dataclass(frozen=True)
@@ -98,8 +115,11 @@ def fit(labelled: DataFrame, trees: int = 16, depth: int = 3) -> RuleModel:
     forest = RandomForestClassifier(featuresCol="statistics", labelCol="good", numTrees=trees, maxDepth=depth, seed=1).fit(vectors)
     rules = sorted(tree_paths(forest.toDebugString, names))
     held = labelled.select("good", F.array(*[holds(r).cast("double") for r in rules]).alias("held"))
-    model = LogisticRegression(featuresCol="rules", labelCol="good", elasticNetParam=1.0, regParam=LASSO, standardization=False).fit(
-        held.select("good", array_to_vector("held").alias("rules")))
+    # Few combinations of rules occur, so the regression goes over each of them once, with its count as weight.
+    combinations = held.groupBy("good", "held").agg(F.count("*").cast("double").alias("rows")).coalesce(1)
+    model = LogisticRegression(featuresCol="rules", labelCol="good", weightCol="rows", elasticNetParam=1.0, regParam=LASSO,
+                               standardization=False, maxIter=STEPS, tol=TOLERANCE).fit(
+        combinations.select("good", "rows", array_to_vector("held").alias("rules")))
     kept = tuple((rule, float(w)) for rule, w in zip(rules, model.coefficients) if abs(w) > 1e-6)
     return RuleModel(kept, float(model.intercept))
 
@@ -111,11 +131,11 @@ def trained_model(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_
     """
     known = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.round(F.avg("quality")).alias("good")).where("good IS NOT NULL")
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    figures = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("good", F.inline(F.array(statistics(F.col("text")))))
-    return fit(stored(figures, "labelled-statistics"))
+    figures = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("good", statistics(F.col("text")).alias("figures"))
+    return fit(stored(figures.select("good", "figures.*"), "labelled-statistics"))
 
 
 def scored(documents: DataFrame, model: RuleModel) -> DataFrame:
     """(doc_id, score) for every row of ``documents``; a null text is scored as an empty one."""
-    figures = documents.select("doc_id", F.inline(F.array(statistics(F.col("text")))))
+    figures = documents.select("doc_id", statistics(F.col("text")).alias("figures")).select("doc_id", "figures.*")
     return figures.select("doc_id", model.score().alias("score"))
