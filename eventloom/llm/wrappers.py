@@ -1,23 +1,26 @@
 """Main text of web pages, found with wrappers that are inferred from the pages of a host.
 
 A page is read as a stream of text blocks, each labelled with the elements around it. The streams of one host are
-aligned one after the other with what is known so far: equal labels stay, blocks that only some pages have become
-optional, neighbours that repeat become repeated groups, and the text itself is a slot. The result is a regular expression without
-alternatives, the host's wrapper. Each scan task infers a wrapper for the hosts it meets, and these are aligned
+aligned one after the other with what is known so far: equal labels stay, blocks that only some pages have are added
+in their place, and neighbours that repeat become repeated groups. The result is a regular expression without
+alternatives in which every part may be missing, the host's wrapper. Each scan task infers a wrapper for the hosts it meets, and these are aligned
 with each other in the same way, so a host with most of the pages is still read by all tasks.
 
-Which slots hold the article is decided once for each wrapper; then every page gives its text in them.
+Each part of a wrapper is a slot. Text that most of the different pages with a slot have there belongs to the template, and
+text that varies is content. Where the article lies in the content is decided for each page, so a
+host may use several templates.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,21 +35,28 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 #: Elements that surround blocks, and so make up a label.
 CONTAINERS = frozenset("article aside blockquote body button details dialog div dl fieldset figure footer form header head main menu nav ol section table ul".split())
 ARTICLE = frozenset(("article", "main"))
-BOILERPLATE = frozenset(
+#: Elements that never hold an article; a header does inside one.
+APART = frozenset("head nav aside footer button menu dialog".split())
+#: Names that hint at something else than the article, unless the article's heading lies in the same element.
+HINTS = frozenset(
     "head nav aside footer header form button menu dialog ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus gdpr login menubar navbar navigation newsletter notice popup promo related replies search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
 #: Longest group of labels that is recognised as repeated.
 LONGEST_GROUP = 3
-FIELDS = "host string, labels array<string>, optional array<boolean>, pages long, words map<string,long>, linked map<string,long>"
+#: Different pages that must share a text before it can belong to the template.
+LEAST_PAGES = 3
+GROUPING = re.compile(r"[()+]")
 
+Block = tuple[str, str, int]
 
-def blocks(html: str) -> Iterator[tuple[str, str, int]]:
+
+def blocks(html: str) -> Iterator[Block]:
     """(label, text, characters in links) of each block with text, in page order."""
     open_: list[tuple[str, str]] = []
     leaf, parts, linked, in_link, at = "", [], 0, False, 0
 
-    def block() -> Iterator[tuple[str, str, int]]:
+    def block() -> Iterator[Block]:
         nonlocal parts, linked
         if text := " ".join(unescape("".join(parts)).split()):
             yield "/".join([label for _, label in open_] + [leaf]), text, linked
@@ -77,85 +87,77 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
     yield from block()
 
 
-def with_groups(labels: list[str]) -> list[str]:
-    """The labels with neighbours that repeat written once, as ``(a b)+``."""
+def with_groups(labels: list[str]) -> tuple[list[str], list[int]]:
+    """The labels with neighbours that repeat written once, as ``(a b)+``, and how many labels each part stands for."""
+    sizes = [1] * len(labels)
     for size in range(1, LONGEST_GROUP + 1):
-        out, i = [], 0
+        out, out_sizes, i = [], [], 0
         while i < len(labels):
             group, n = labels[i:i + size], 1
             while labels[i + n * size:i + (n + 1) * size] == group:
                 n += 1
             repeated = n > 1 and len(group) == size
-            out += [f"({' '.join(group)})+"] if repeated else labels[i:i + 1]
-            i += n * size if repeated else 1
-        labels = out
-    return labels
-
-
-@dataclass
-class Wrapper:
-    """A regular expression over labels, and how much text each label holds on all pages."""
-
-    labels: list[str] = field(default_factory=list)
-    optional: list[bool] = field(default_factory=list)
-    pages: int = 0
-    words: dict[str, int] = field(default_factory=dict)
-    linked: dict[str, int] = field(default_factory=dict)
-
-    def align(self, other: Wrapper) -> None:
-        """Widen this wrapper so that it also accepts what ``other`` accepts."""
-        if not self.pages:
-            self.labels, self.optional = other.labels, other.optional
-        elif self.labels != other.labels or self.optional != other.optional:
-            labels, optional = [], []
-            for kind, a, b, c, d in SequenceMatcher(None, self.labels, other.labels, autojunk=False).get_opcodes():
-                labels += self.labels[a:b] + (other.labels[c:d] if kind != "equal" else [])
-                optional += [x or y for x, y in zip(self.optional[a:b], other.optional[c:d])] if kind == "equal" else [True] * (b - a + d - c)
-            self.labels, self.optional = labels, optional
-        self.pages += other.pages
-        for own, more in ((self.words, other.words), (self.linked, other.linked)):
-            for label, n in more.items():
-                own[label] = own.get(label, 0) + n
-
-
-def page_wrapper(html: str | None) -> Wrapper:
-    """The wrapper that accepts one page."""
-    found = Wrapper(pages=1)
-    labels = []
-    for label, text, linked in blocks(html or ""):
-        labels.append(label)
-        found.words[label] = found.words.get(label, 0) + len(text)
-        found.linked[label] = found.linked.get(label, 0) + linked
-    found.labels = with_groups(labels)
-    found.optional = [False] * len(found.labels)
-    return found
-
-
-def _rows(found: Iterable[tuple[str, Wrapper]]) -> pd.DataFrame:
-    return pd.DataFrame([(h, w.labels, w.optional, w.pages, w.words, w.linked) for h, w in found],
-                        columns=["host", "labels", "optional", "pages", "words", "linked"])
+            end = i + (n * size if repeated else 1)
+            out.append(f"({' '.join(group)})+" if repeated else labels[i])
+            out_sizes.append(sum(sizes[i:end]))
+            i = end
+        labels, sizes = out, out_sizes
+    return labels, sizes
+
+
+def once(parts: list[str]) -> list[str]:
+    """The parts of a wrapper without their marks of repetition."""
+    return [GROUPING.sub("", p) for p in parts]
+
+
+def aligned(wrapper: list[str], other: list[str]) -> list[str]:
+    """The wrapper widened so that it also accepts what ``other`` accepts."""
+    parts = []
+    for kind, a, b, c, d in SequenceMatcher(None, once(wrapper), once(other), autojunk=False).get_opcodes():
+        parts += [max(x, y, key=len) for x, y in zip(wrapper[a:b], other[c:d])] if kind == "equal" else wrapper[a:b] + other[c:d]
+    return parts
+
+
+@lru_cache(10_000)
+def slots_of(labels: tuple[str, ...], wrapper: tuple[str, ...]) -> list[int]:
+    """The slot of each label of a page that the wrapper accepts."""
+    slots, at, known = [], -1, once(wrapper)
+    for part, size in zip(*with_groups(list(labels))):
+        at = known.index(GROUPING.sub("", part), at + 1)
+        slots += [at] * size
+    return slots
+
+
+def placed(html: str | None, wrapper: tuple[str, ...]) -> list[tuple[int, int, Block]]:
+    """(slot, key of slot and text, block) of each block of a page."""
+    found = list(blocks(html or ""))
+    return [(slot, xxhash.xxh64_intdigest(block[1], slot) - (1 << 63), block)
+            for slot, block in zip(slots_of(tuple(b[0] for b in found), wrapper), found)]
 
 
 def _of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    known: dict[str, Wrapper] = {}
+    known: dict[str, list[str]] = {}
+    seen: set[tuple[str, ...]] = set()
     for batch in batches:
         for host, html in zip(batch["host"], batch["html"]):
-            known.setdefault(host, Wrapper()).align(page_wrapper(html))
-    yield _rows(known.items())
+            parts = with_groups([label for label, _, _ in blocks(html or "")])[0]
+            if (key := (host, *parts)) not in seen:
+                seen.add(key)
+                known[host] = aligned(known.get(host, []), parts)
+    yield pd.DataFrame({"host": list(known), "wrapper": list(known.values())}, dtype=object)
 
 
 def _of_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Align wrappers that come sorted by host; one host's is held at a time."""
-    host, whole = None, Wrapper()
+    host, whole = None, []
     for batch in batches:
         for row in batch.itertuples(index=False):
-            if row.host != host and whole.pages:
-                yield _rows([(host, whole)])
-                whole = Wrapper()
-            host = row.host
-            whole.align(Wrapper(list(row.labels), list(row.optional), row.pages, dict(row.words), dict(row.linked)))
-    if whole.pages:
-        yield _rows([(host, whole)])
+            if host is not None and row.host != host:
+                yield pd.DataFrame({"host": [host], "wrapper": [whole]})
+                whole = []
+            host, whole = row.host, aligned(whole, list(row.wrapper))
+    if host is not None:
+        yield pd.DataFrame({"host": [host], "wrapper": [whole]})
 
 
 def host_of(url: Column) -> Column:
@@ -164,31 +166,74 @@ def host_of(url: Column) -> Column:
 
 
 def inferred_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper for each host: its labels, which of them are optional, and sizes."""
-    partial = pages.select(host_of(F.col("url")).alias("host"), "html").mapInPandas(_of_pages, FIELDS)
-    return partial.repartition("host").sortWithinPartitions("host", "labels", "pages").mapInPandas(_of_wrappers, FIELDS)
+    """(host, wrapper) for each host of ``pages``, which has the columns host and html."""
+    fields = "host string, wrapper array<string>"
+    partial = pages.select("host", "html").mapInPandas(_of_pages, fields)
+    return partial.distinct().repartition("host").sortWithinPartitions("host", "wrapper").mapInPandas(_of_wrappers, fields)
 
 
-def article_labels(words: dict[str, int], linked: dict[str, int]) -> list[str]:
-    """The labels of a wrapper whose slots hold the main text.
+def with_template(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add to each wrapper its template, the keys of texts that most pages share, and its menus, the slots that hold mostly links.
 
-    Boilerplate is known by its elements and their names. If the host marks its articles, what lies elsewhere
-    is none; otherwise blocks that are mostly links are left out.
+    Pages with the same text count once.
     """
-    def parts(label: str) -> list[list[str]]:
-        return [x.split(".") for x in label.split("/")]
-
-    def kept(label: str) -> bool:
-        inside = False
-        for element, *names in parts(label)[:-1]:
-            inside |= element in ARTICLE
-            if element in BOILERPLATE and not (inside and element == "header") or element not in ("body", *ARTICLE) and BOILERPLATE & set(names):
-                return False
-        return True
-
-    open_ = [label for label in words if kept(label)]
-    marked = [label for label in open_ if any(e in ARTICLE for e, *_ in parts(label))]
-    return sorted(marked or [label for label in open_ if 2 * linked.get(label, 0) <= words[label]])
+    def shown(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for host, html, wrapper in zip(batch["host"], batch["html"], batch["wrapper"]):
+                found = placed(html, tuple(wrapper))
+                page = xxhash.xxh64_intdigest("\n".join(text for _, _, (_, text, _) in found)) - (1 << 63)
+                rows += [(host, slot, key, page, len(text), linked) for slot, key, (_, text, linked) in found]
+            yield pd.DataFrame(rows, columns=["host", "slot", "key", "page", "size", "linked"])
+
+    read = pages.join(wrappers, "host").select("host", "html", "wrapper")
+    rows = stored(read.mapInPandas(shown, "host string, slot int, key long, page long, size long, linked long"), "page-blocks")
+    slots = rows.groupBy("host", "slot").agg(F.count_distinct("page").alias("pages"), F.sum("size").alias("size"), F.sum("linked").alias("linked"))
+    shared = rows.groupBy("host", "slot", "key").agg(F.count_distinct("page").alias("sharing")).where(F.col("sharing") >= LEAST_PAGES)
+    template = shared.join(slots, ["host", "slot"]).where(2 * F.col("sharing") > F.col("pages")).groupBy("host").agg(F.collect_set("key").alias("template"))
+    menus = slots.where(2 * F.col("linked") > F.col("size")).groupBy("host").agg(F.collect_set("slot").alias("menus"))
+    return (wrappers.join(template, "host", "left").join(menus, "host", "left")
+            .select("host", "wrapper", F.coalesce("template", F.array().cast("array<long>")).alias("template"),
+                    F.coalesce("menus", F.array().cast("array<int>")).alias("menus")))
+
+
+@lru_cache(10_000)
+def elements(label: str) -> list[list[str]]:
+    """The elements around a block, each with its names."""
+    return [x.split(".") for x in label.split("/")[:-1]]
+
+
+@lru_cache(10_000)
+def standing(label: str) -> tuple[bool, bool]:
+    """Whether a block can belong to an article, and whether the page marks it as one."""
+    inside = False
+    for element, *_ in elements(label):
+        inside |= element in ARTICLE
+        if element in APART or element == "header" and not inside:
+            return False, inside
+    return True, inside
+
+
+@lru_cache(10_000)
+def beside(label: str, heading: str) -> bool:
+    """Whether a block lies in an element that hints at something else, and that ``heading`` does not lie in."""
+    own, trusted = elements(label), elements(heading)
+    shared = next((n for n, (a, b) in enumerate(zip(own, trusted)) if a != b), min(len(own), len(trusted)))
+    return any(HINTS & set(names if element in ("body", "header", *ARTICLE) else [element, *names]) for element, *names in own[shared:])
+
+
+def article(html: str | None, wrapper: tuple[str, ...], template: set[int], menus: set[int]) -> str:
+    """The main text of one page.
+
+    If the page marks its article, what lies elsewhere is none; otherwise slots with mostly links are left out.
+    The first main heading, or the longest block without one, shows which elements hold the article.
+    """
+    varying = [(slot, *block) for slot, key, block in placed(html, wrapper) if key not in template and standing(block[0])[0]]
+    chosen = [b for b in varying if standing(b[1])[1]] or [b for b in varying if b[0] not in menus]
+    if not chosen:
+        return ""
+    heading = next((b for b in chosen if b[1].endswith("/h1")), None) or max(chosen, key=lambda b: len(b[2]))
+    return "\n".join(text for _, label, text, _ in chosen if not beside(label, heading[1]))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -197,16 +242,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     Blocks are joined by a line feed, with single spaces inside. A null or empty page gives an empty text. Pages
     without a host share a wrapper.
     """
-    @F.pandas_udf("array<string>")
-    def chosen(words: pd.Series, linked: pd.Series) -> pd.Series:
-        return pd.Series([article_labels(dict(w), dict(n)) for w, n in zip(words, linked)], dtype=object)
-
     @F.pandas_udf("string")
-    def extracted(html: pd.Series, labels: pd.Series) -> pd.Series:
-        return pd.Series(["\n".join(text for label, text, _ in blocks(page or "") if label in wanted)
-                          for page, wanted in zip(html, map(set, labels))], dtype=object)
+    def extracted(html: pd.Series, wrapper: pd.Series, template: pd.Series, menus: pd.Series) -> pd.Series:
+        return pd.Series([article(page, tuple(w), set(t), set(m)) for page, w, t, m in zip(html, wrapper, template, menus)], dtype=object)
 
-    # Stored, so that their size is known when the join is planned and pages are not shuffled for few hosts.
-    slots = stored(inferred_wrappers(pages).select("host", chosen("words", "linked").alias("slots")), "page-slots")
     read = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    return read.join(slots, "host").select("page_id", "url", extracted("html", "slots").alias("text"))
+    # Stored, so that their size is known when the joins are planned and pages are not shuffled for few hosts.
+    wrappers = stored(inferred_wrappers(read), "page-wrappers")
+    known = stored(with_template(read, wrappers), "page-slots")
+    return read.join(known, "host").select("page_id", "url", extracted("html", "wrapper", "template", "menus").alias("text"))

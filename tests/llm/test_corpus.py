@@ -200,3 +200,16 @@ def test_pages_of_a_host_give_their_articles(spark):
     found = sorted((r["page_id"], r["text"]) for r in wrappers.main_text(pages).collect())
     assert found == [(1, "Head & tail\nOne two three\nFour"), (2, "Head & tail\nOne two three\nFive"), (3, ""), (4, "Only text"), (4, "Only text")]
     assert wrappers.main_text(pages.limit(0)).count() == 0
+
+
+def test_template_text_is_told_from_content_by_what_pages_share(spark):
+    subjects = "rivers stones clouds lights".split()
+    rows = [(n, f"http://c.example/{n}", '<body><div class="layout has-sidebar"><article><h1>On {0}</h1><p>All about {0}</p></article></div></body>'.format(s))
+            for n, s in enumerate(subjects)]
+    rows += [(10 + n, f"http://d.example/{n}", f"<body><div class=x><p>We use what you give us</p></div><div class=y><p>All about {s}</p></div></body>")
+             for n, s in enumerate(subjects)]
+    # Copies of one page say nothing about the template.
+    rows += [(20 + n, "http://e.example/", "<body><p>Only text</p></body>") for n in range(4)]
+    found = {r["page_id"]: r["text"] for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == ({n: f"On {s}\nAll about {s}" for n, s in enumerate(subjects)} | {10 + n: f"All about {s}" for n, s in enumerate(subjects)}
+                     | {20 + n: "Only text" for n in range(4)})
