@@ -213,3 +213,10 @@ def test_template_text_is_told_from_content_by_what_pages_share(spark):
     found = {r["page_id"]: r["text"] for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == ({n: f"On {s}\nAll about {s}" for n, s in enumerate(subjects)} | {10 + n: f"All about {s}" for n, s in enumerate(subjects)}
                      | {20 + n: "Only text" for n in range(4)})
+
+
+def test_a_host_may_mark_the_articles_of_some_pages_only(spark):
+    rows = [(1, "http://f.example/1", "<body><article><p>Marked</p></article></body>"), (2, "http://f.example/2", "<body><div class=post><p>Not marked</p></div></body>")]
+    rows += [(n + 2, None, html) for n, _, html in rows]
+    found = {r["page_id"]: r["text"] for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: "Marked", 2: "Not marked", 3: "Marked", 4: "Not marked"}
