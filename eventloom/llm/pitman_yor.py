@@ -1,25 +1,23 @@
 """A hierarchical Pitman-Yor language model, sampled by Gibbs, that scores texts by their probability.
 
-Every word is a customer of a context restaurant, and whoever opens a table there becomes a customer of
-the root restaurant, the parent that all contexts share. The context of a word is the latest of the corpus's most
-frequent words before it, which tells the language and the phrase. Their number is a
-parameter of the model, so the totals of all restaurants fit in a few numbers.
-
-Given these totals, words don't depend on each other. The counts are therefore kept by word, all
-words are seated anew in parallel in each sweep, and only the totals go through the driver. Random
-numbers are hashes of word, context and sweep: a lost task seats everybody as before, and
-no seating has to be stored. After a burn-in the predictive probabilities of the sweeps are averaged.
-
-Texts are scored by joining their words with these probabilities. Words with at least one
-``FREQUENT``-th of all tokens, so never more than that many, are looked up in a broadcast table; the rest is joined
-by a shuffle, in which no word can have more than that share of the rows.
+Every word is a customer of the restaurant of the word before it, and whoever opens a table there becomes a customer of
+the root restaurant, the parent that all contexts share. The end of a text is the context of its first word,
+so each word is as often a context as it is a word.
+
+Given the totals of all restaurants, pairs of words don't depend on each other. All are seated anew in parallel in each
+sweep; the totals are a table by word, and only their sums go through the driver. A pair that occurs once has one
+table, so only the others are seated. Random numbers are hashes of word, context and sweep: a lost task seats everybody as
+before, and no seating has to be stored. After a burn-in the tables of the sweeps are averaged.
+
+The logarithm of a text's probability is a sum over its words and its pairs of words, which are
+both looked up as terms. Terms with at least one ``FREQUENT``-th of all tokens are in a broadcast table; the rest is joined
+by a shuffle, in which no term can have more than that share of the rows.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +26,6 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.texts import spaced_words, stored
 
-CONTEXTS = 63
 FREQUENT = 1 << 16
 DISCOUNT, STRENGTH = 0.6, 20.0
 SWEEPS, BURN_IN = 5, 2
@@ -43,13 +40,19 @@ def token_hashes(text: Column) -> Column:
     return F.transform(F.concat(spaced_words(lowered), F.array(F.lit(END))), lambda w: F.xxhash64(w))
 
 
-def contexts_of(tokens: np.ndarray, starts: np.ndarray, leading: np.ndarray) -> np.ndarray:
-    """The context of each token: 1 + the place in ``leading`` of the latest such word before it in its text, or 0."""
-    place = np.minimum(np.searchsorted(leading, tokens), max(0, len(leading) - 1))
-    at = np.where(leading[place] == tokens, np.arange(len(tokens)), -1) if len(leading) else np.full(len(tokens), -1)
-    latest = np.concatenate([[-1], np.maximum.accumulate(at)[:-1]]) if len(tokens) else at
-    first = np.repeat(starts[:-1], np.diff(starts))
-    return np.where(latest >= first, place[latest] + 1, 0)
+def contexts_of(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The token before each token; for the first one of a text its last, which is the end."""
+    before = np.roll(tokens, 1)
+    before[starts[:-1]] = tokens[starts[1:] - 1]
+    return before
+
+
+def pair_terms(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash of each pair."""
+    with np.errstate(over="ignore"):
+        x = contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ words.view(np.uint64)
+        x = (x ^ x >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (x ^ x >> np.uint64(29)).view(np.int64)
 
 
 def _uniform(words: np.ndarray, contexts: np.ndarray, draw: int) -> np.ndarray:
@@ -75,109 +78,104 @@ def seated(customers: np.ndarray, pull: np.ndarray, words: np.ndarray, contexts:
     return np.minimum(tables, customers)
 
 
-@dataclass(frozen=True)
-class Totals:
-    """Customers of each context, and after each sweep the tables of each context and of the root."""
-
-    words: int
-    customers: np.ndarray
-    tables: tuple[np.ndarray, ...] = ()
-    root_tables: tuple[float, ...] = ()
-
-    def back_off(self, sweep: int) -> np.ndarray:
-        """The share that each context leaves to the root."""
-        return (STRENGTH + DISCOUNT * self.tables[sweep]) / (STRENGTH + self.customers)
-
-    def new_word(self, sweep: int) -> float:
-        """The root's probability of a word that it has never seen."""
-        return (STRENGTH + DISCOUNT * self.root_tables[sweep]) / (STRENGTH + self.tables[sweep].sum()) / (self.words + 1)
-
-
-def sweeps(words: np.ndarray, owner: np.ndarray, contexts: np.ndarray, counts: np.ndarray, totals: Totals) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tables by entry (a word in a context) and by word: at first one each, then after each sweep for which there are totals."""
-    tables, root_tables = np.ones(len(counts)), np.ones(len(words))
-    yield tables, root_tables
-    for sweep in range(len(totals.tables)):
-        customers, all_customers = np.bincount(owner, tables, len(words)), totals.tables[sweep].sum()
-        root = (customers - DISCOUNT * root_tables) / (STRENGTH + all_customers) + totals.new_word(sweep)
-        pull = (STRENGTH + DISCOUNT * totals.tables[sweep])[contexts] * root[owner]
-        tables = seated(counts, pull, words[owner], contexts + 1, 2 * sweep << 8)
-        pull = np.full(len(words), (STRENGTH + DISCOUNT * totals.root_tables[sweep]) / (totals.words + 1))
-        root_tables = seated(np.bincount(owner, tables, len(words)), pull, words, np.zeros(len(words), int), (2 * sweep + 1) << 8)
-        yield tables, root_tables
-
-
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Words, and for each of their contexts the word's place, the context and the count."""
-    seen = batch.column(1).flatten()
-    sizes = np.diff(batch.column(1).offsets.to_numpy())
-    return (batch.column(0).to_numpy(), np.repeat(np.arange(len(sizes)), sizes),
-            seen.field(0).to_numpy().astype(int), seen.field(1).to_numpy().astype(float))
-
-
-def sampled_totals(by_word: DataFrame) -> Totals:
-    """Run the Gibbs sampler: each sweep passes over all words and adds up the tables."""
-    def added(totals: Totals | None):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(2 * CONTEXTS + 4)
-            for batch in batches:
-                words, owner, contexts, counts = _entries(batch)
-                for tables, root_tables in sweeps(words, owner, contexts, counts, totals or Totals(0, sums)):
-                    pass
-                sums += np.concatenate([np.bincount(contexts, counts, CONTEXTS + 1), np.bincount(contexts, tables, CONTEXTS + 1), [root_tables.sum(), len(words)]])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "amount"])
-
-        rows = by_word.mapInArrow(run, "place long, amount double").groupBy("place").agg(F.sum("amount").alias("amount")).collect()
-        return np.array([r["amount"] for r in sorted(rows)]) if rows else np.zeros(2 * CONTEXTS + 4)
-
-    totals = None
-    for _ in range(SWEEPS + 1):
-        sums = added(totals)
-        customers, tables = sums[:CONTEXTS + 1], sums[CONTEXTS + 1:-2]
-        totals = totals or Totals(int(sums[-1]), customers)
-        totals = Totals(totals.words, customers, (*totals.tables, tables), (*totals.root_tables, float(sums[-2])))
-    return totals
-
-
-def predictions(by_word: DataFrame, totals: Totals) -> DataFrame:
-    """(word, count, root, contexts, own): averages over the sweeps after the burn-in.
-
-    A word's probability in context c is own[i] + back-off of c * root if contexts[i] is c, else
-    the second part alone.
+def counted_pairs(training: DataFrame) -> DataFrame:
+    """(context, word, count) over all texts."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, starts = batch.column(0).flatten().to_numpy(), batch.column(0).offsets.to_numpy()
+            contexts = contexts_of(words, starts - starts[0])
+            terms, first, counts = np.unique(pair_terms(contexts, words), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(contexts[first]), pa.array(words[first]), pa.array(counts)], ["context", "word", "count"])
+
+    rows = training.select(token_hashes(F.col("text")).alias("tokens")).mapInArrow(counted, "context long, word long, count long")
+    return rows.groupBy("context", "word").agg(F.sum("count").alias("count"))
+
+
+def with_totals(pairs: DataFrame, totals: DataFrame, pull: Column, root: Column) -> DataFrame:
+    """Join to each pair ``pull`` of its context and ``root`` of its word, both expressions over ``totals``."""
+    return (pairs.join(totals.select(F.col("word").alias("context"), pull.alias("pull")), "context")
+            .join(totals.select("word", root.alias("root")), "word"))
+
+
+def sampled(pairs: DataFrame) -> tuple[DataFrame, Column, Column, float]:
+    """Run the Gibbs sampler on (context, word, count).
+
+    Returns a table by word with the totals of each sweep, expressions over it for the pull of new tables in each sweep
+    and for the root's probability of the word in each, and the mean probability of a word never seen.
     """
-    def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(batches: Iterator[pa.RecordBatch], sweep: int) -> Iterator[pa.RecordBatch]:
+        """Tables of the pairs, added up by context and by word."""
         for batch in batches:
-            words, owner, contexts, counts = _entries(batch)
-            own, root = np.zeros(len(counts)), np.zeros(len(words))
-            for sweep, (tables, root_tables) in enumerate(sweeps(words, owner, contexts, counts, totals)):
-                if BURN_IN < sweep <= SWEEPS:
-                    own += (counts - DISCOUNT * tables) / (STRENGTH + totals.customers[contexts]) / (SWEEPS - BURN_IN)
-                    customers = np.bincount(owner, tables, len(words))
-                    root += ((customers - DISCOUNT * root_tables) / (STRENGTH + totals.tables[sweep].sum()) + totals.new_word(sweep)) / (SWEEPS - BURN_IN)
-            ends = pa.array(np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(words)))]), pa.int32())
+            contexts, words, counts, pull = (batch.column(c).to_numpy() for c in ("context", "word", "count", "weight"))
+            tables = seated(counts, pull, words, contexts, 2 * sweep << 8)
+            ids, place = np.unique(np.concatenate([contexts, words]), return_inverse=True)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.bincount(owner, counts, len(words)).astype(np.int64)), pa.array(root),
-                 pa.ListArray.from_arrays(ends, pa.array(contexts, pa.int32())), pa.ListArray.from_arrays(ends, pa.array(own))],
-                ["word", "count", "root", "contexts", "own"])
-
-    return by_word.mapInArrow(averaged, "word long, count long, root double, contexts array<int>, own array<double>")
+                [pa.array(ids), *(pa.array(np.bincount(p, tables, len(ids))) for p in (place[:len(words)], place[len(words):]))], ["word", "tables", "customers"])
 
+    def root_seated(batches: Iterator[pa.RecordBatch], sweep: int, new: float) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, customers = batch.column("word").to_numpy(), batch.column("customers").to_numpy()
+            tables = seated(customers, np.full(len(words), new), words, np.zeros(len(words), int), (2 * sweep + 1) << 8)
+            yield batch.append_column("root_tables", pa.array(tables))
+
+    ends = F.explode(F.array(F.struct(F.col("context").alias("word"), F.col("count"), F.lit(1.0).alias("tables"), F.lit(0.0).alias("customers")),
+                             F.struct("word", F.lit(0).cast("long").alias("count"), F.lit(0.0).alias("tables"), F.lit(1.0).alias("customers"))))
+    once = F.col("count") == 1
+    sides = pairs.select(once.alias("once"), ends.alias("side")).select("once", "side.*")
+    # At first each pair has one table, and each word one at the root.
+    totals = stored(sides.groupBy("word").agg(
+        F.sum("count").alias("count"), F.sum("tables").alias("tables_0"), F.sum("customers").alias("customers_0"),
+        *(F.sum(F.when(F.col("once"), F.col(c)).otherwise(0.0)).alias(f"fixed_{c}") for c in ("tables", "customers"))).withColumn("root_tables_0", F.lit(1.0)), "word-totals")
+    pulls, roots, new_words = [], [], []
+    repeated = pairs.where(~once)
+    for sweep in range(SWEEPS + 1):
+        size, customers, tables = totals.agg(F.count("word"), *(F.coalesce(F.sum(f"{c}_{sweep}"), F.lit(0.0)) for c in ("customers", "root_tables"))).first()
+        new = (STRENGTH + DISCOUNT * tables) / (size + 1)
+        new_words.append(new / (STRENGTH + customers))
+        pulls.append(STRENGTH + DISCOUNT * F.col(f"tables_{sweep}"))
+        roots.append((F.col(f"customers_{sweep}") - DISCOUNT * F.col(f"root_tables_{sweep}")) / (STRENGTH + customers) + new_words[-1])
+        if sweep < SWEEPS:
+            weighed = with_totals(repeated, totals, pulls[-1], roots[-1]).select("context", "word", "count", (F.col("pull") * F.col("root")).alias("weight"))
+            sums = (weighed.mapInArrow(lambda b, k=sweep: summed(b, k), "word long, tables double, customers double")
+                    .groupBy("word").agg(F.sum("tables").alias("tables"), F.sum("customers").alias("customers")))
+            all_ = totals.select("word", "fixed_tables", "fixed_customers").join(sums, "word", "left").select(
+                "word", *((F.col(f"fixed_{c}") + F.coalesce(c, F.lit(0.0))).alias(c) for c in ("tables", "customers")))
+            seats = all_.mapInArrow(lambda b, k=sweep, n=new: root_seated(b, k, n), "word long, tables double, customers double, root_tables double")
+            totals = stored(totals.join(seats.withColumnsRenamed({c: f"{c}_{sweep + 1}" for c in ("tables", "customers", "root_tables")}), "word"), "word-totals")
+    return totals, F.array(*pulls), F.array(*roots), float(np.mean(new_words[BURN_IN + 1:]))
+
+
+def _mean(values: Column) -> Column:
+    """The mean over the sweeps after the burn-in."""
+    return sum(values[s] for s in range(BURN_IN + 1, SWEEPS + 1)) / (SWEEPS - BURN_IN)
+
+
+def terms(pairs: DataFrame) -> tuple[DataFrame, int, float, float]:
+    """(term, count, known, base, score): what each word and pair adds to a text's sums, if all its words count as new at first.
+
+    Also returns the number of tokens, and the base score and score of a new word.
+    """
+    totals, pulls, roots, new_word = sampled(pairs)
+    tokens, distinct = totals.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
+    base = F.log10((F.col("count") + 0.5) / F.lit(0.5))
+    share = _mean(pulls) / (STRENGTH + F.col("count"))
+    words = totals.select(F.col("word").alias("term"), "count", F.lit(1).alias("known"), base.alias("base"), F.log10(share * _mean(roots) / new_word).alias("score"))
 
-def counted_words(training: DataFrame, leading: np.ndarray) -> DataFrame:
-    """(word, seen): each word's contexts, at most ``CONTEXTS`` + 1, and its count in each."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, starts = batch.column(0).flatten().to_numpy(), batch.column(0).offsets.to_numpy()
-            contexts = contexts_of(tokens, starts - starts[0], leading)
-            order = np.lexsort((contexts, tokens))
-            tokens, contexts = tokens[order], contexts[order]
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(tokens) != 0) | (np.diff(contexts) != 0)])[:len(tokens)])
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[new]), pa.array(contexts[new], pa.int32()), pa.array(np.diff(np.append(new, len(tokens))), pa.int64())],
-                                             ["word", "context", "count"])
+            contexts, words, counts = (batch.column(c).to_numpy() for c in ("context", "word", "count"))
+            pull, root = (batch.column(c).flatten().to_numpy().reshape(-1, SWEEPS + 1).T for c in ("pull", "root"))
+            tables = np.ones(len(words))
+            some = np.flatnonzero(counts > 1)
+            if len(some):
+                tables[some] = np.mean([seated(counts[some], (pull[s] * root[s])[some], words[some], contexts[some], 2 * s << 8) for s in range(BURN_IN, SWEEPS)], axis=0)
+            backed = pull[BURN_IN + 1:].mean(axis=0) * root[BURN_IN + 1:].mean(axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pair_terms(contexts, words)), pa.array(counts), pa.array(np.log10(1 + (counts - DISCOUNT * tables) / backed))],
+                                             ["term", "count", "score"])
 
-    rows = training.select(token_hashes(F.col("text")).alias("tokens")).mapInArrow(counted, "word long, context int, count long")
-    return (rows.groupBy("word", "context").agg(F.sum("count").alias("count"))
-            .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("context", "count"))).alias("seen")))
+    gains = with_totals(pairs, totals, pulls, roots).select("context", "word", "count", "pull", "root").mapInArrow(gained, "term long, count long, score double")
+    both = words.unionByName(gains.select("term", "count", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score"))
+    return stored(both, "terms"), tokens, float(np.log10(0.5 / (tokens + 0.5 * (distinct + 1)))), float(np.log10(new_word))
 
 
 def scored(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -187,62 +185,46 @@ def scored(documents: DataFrame, training: DataFrame) -> DataFrame:
     base_score (log10 probability by smoothed word counts) and score (log10 probability by the model). A null or empty text is its end alone; repeated
     rows stay repeated; without training texts all words are new and equally likely.
     """
-    counts = stored(training.select(F.explode(token_hashes(F.col("text"))).alias("word")).groupBy("word").count(), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(CONTEXTS).collect()
-    leading = np.array(sorted(r["word"] for r in top), np.int64)
-    by_word = stored(counted_words(training, leading), "words-by-context")
-    totals = sampled_totals(by_word)
-    predicted = stored(predictions(by_word, totals), "word-probabilities")
-    back_off = np.mean([totals.back_off(s) for s in range(BURN_IN + 1, SWEEPS + 1)], axis=0)
-    new_word = float(np.mean([totals.new_word(s) for s in range(BURN_IN + 1, SWEEPS + 1)]))
-
-    def base(count):
-        return np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
-
-    often = predicted.where(F.col("count") * FREQUENT >= tokens).toPandas().sort_values("word")
-    frequent, often_base = often["word"].to_numpy(np.int64), base(often["count"].to_numpy(float))
-    table = np.outer(often["root"], back_off)
-    for row, (contexts, own) in enumerate(zip(often["contexts"], often["own"])):
-        table[row, contexts] += own
-    lookup = documents.sparkSession.sparkContext.broadcast((frequent, often_base.astype(float), np.log10(table)))
+    table, tokens, new_base, new_score = terms(stored(counted_pairs(training), "word-pairs"))
+    often = table.where(F.col("count") * FREQUENT >= tokens).toPandas().sort_values("term")
+    lookup = documents.sparkSession.sparkContext.broadcast(
+        (often["term"].to_numpy(np.int64), *(often[c].to_numpy(float) for c in ("known", "base", "score"))))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each text a row with the sums of its frequent words, and a row for each other word."""
-        words, word_base, word_score = lookup.value
+        """For each text a row with the sums of its frequent terms, and a row for each other term."""
+        frequent, *values = lookup.value
         for batch in batches:
-            hashes, starts = batch.column(2).flatten().to_numpy(), batch.column(2).offsets.to_numpy()
+            words, starts = batch.column(2).flatten().to_numpy(), batch.column(2).offsets.to_numpy()
             starts = starts - starts[0]
             texts, owner = len(starts) - 1, np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-            contexts = contexts_of(hashes, starts, leading)
-            place = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
-            found = words[place] == hashes if len(words) else np.zeros(len(hashes), bool)
-            sums = [np.bincount(owner[found], v, texts) for v in ((word_base[place[found]], word_score[place[found], contexts[found]]) if len(words) else ([], []))]
-            rare = np.flatnonzero(~found)
-            whole, none = np.arange(texts), np.zeros(len(rare))
-            keys = pa.array(np.concatenate([whole, owner[rare]]))
+            found, owner = np.concatenate([words, pair_terms(contexts_of(words, starts), words)]), np.concatenate([owner, owner])
+            place = np.minimum(np.searchsorted(frequent, found), max(0, len(frequent) - 1))
+            hot = frequent[place] == found if len(frequent) else np.zeros(len(found), bool)
+            sums = [np.bincount(owner[hot], v[place[hot]], texts) if len(frequent) else np.zeros(texts) for v in values]
+            order = np.flatnonzero(~hot)
+            order = order[np.argsort(owner[order], kind="stable")]
+            keys, whole = batch.column(1), np.arange(texts + len(order)) >= texts
+            # A text's own row has its key as term, which no word has, so these rows are spread as well.
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(keys), batch.column(1).take(keys),
-                 pa.array(np.concatenate([np.zeros(texts, np.int64), hashes[rare]]), mask=np.arange(texts + len(rare)) < texts),
-                 pa.array(np.concatenate([np.zeros(texts, int), contexts[rare]]), pa.int32()),
-                 pa.array(np.concatenate([np.diff(starts), none]), pa.int64()), pa.array(np.concatenate([np.bincount(owner[found], minlength=texts), none]), pa.int64()),
-                 *(pa.array(np.concatenate([s, none])) for s in sums)],
-                ["doc_id", "text_key", "word", "context", "n_tokens", "n_known", "base", "score"])
+                [batch.column(0).take(pa.array(np.concatenate([np.arange(texts), np.zeros(len(order), int)]), mask=whole)),
+                 keys.take(pa.array(np.concatenate([np.arange(texts), owner[order]]))),
+                 pa.array(np.concatenate([keys.to_numpy(), found[order]])),
+                 *(pa.array(np.concatenate([v, np.zeros(len(order))]), mask=whole) for v in (np.diff(starts).astype(float), *sums))],
+                ["doc_id", "text_key", "term", "n_tokens", "n_known", "own_base", "own_score"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    read = documents.select("doc_id", F.xxhash64("text").alias("text_key"), token_hashes(F.col("text")).alias("tokens"))
-    parts = read.mapInArrow(looked_up, f"doc_id {kind}, text_key long, word long, context int, n_tokens long, n_known long, base double, score double")
-    joined = parts.join(predicted.where(F.col("count") * FREQUENT < tokens), "word", "left")
-    shares = F.array(*map(F.lit, back_off.tolist()))
-    own = F.coalesce(F.get("own", F.array_position("contexts", F.col("context")).cast("int") - 1), F.lit(0.0))
-    probability = own + F.get(shares, F.col("context")) * F.coalesce("root", F.lit(new_word))
-    is_word = F.col("word").isNotNull()
-    base_part = F.log10((F.coalesce("count", F.lit(0)) + 0.5) / F.lit(tokens + 0.5 * (distinct + 1)))
-    sums = joined.groupBy("doc_id", "text_key").agg(
-        F.count(F.when(~is_word, 1)).alias("rows"), F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("count")).alias("n_known"),
-        F.sum(F.when(is_word, base_part).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(is_word, F.log10(probability)).otherwise(F.col("score"))).alias("score"))
+    read = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), token_hashes(F.col("text")).alias("tokens"))
+    parts = read.mapInArrow(looked_up, f"doc_id {kind}, text_key long, term long, n_tokens double, n_known double, own_base double, own_score double")
+    joined = parts.join(table.where(F.col("count") * FREQUENT < tokens).drop("count"), "term", "left")
+
+    def total(own: str, more: str) -> Column:
+        return F.sum(F.coalesce(own, F.lit(0.0)) + F.coalesce(more, F.lit(0.0)))
+
+    sums = joined.groupBy("text_key").agg(
+        F.max("doc_id").alias("doc_id"), F.count("n_tokens").alias("rows"), F.sum("n_tokens").alias("n_tokens"), total("n_known", "known").alias("n_known"),
+        total("own_base", "base").alias("base_score"), total("own_score", "score").alias("score"))
     # Rows that repeat exactly have been added up under one key: share the sums and repeat the row.
-    each = [(F.col(c) / F.col("rows")).cast(t).alias(c) for c, t in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))]
+    each = [(F.round(F.col(c) / F.col("rows"))).cast("long").alias(c) for c in ("n_tokens", "n_known")]
+    each += [((F.col(c) + F.col("n_tokens") * new) / F.col("rows")).alias(c) for c, new in (("base_score", new_base), ("score", new_score))]
     return (sums.select("doc_id", *each, F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("copy"))
             .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -220,3 +220,15 @@ def test_a_host_may_mark_the_articles_of_some_pages_only(spark):
     rows += [(n + 2, None, html) for n, _, html in rows]
     found = {r["page_id"]: r["text"] for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {1: "Marked", 2: "Not marked", 3: "Marked", 4: "Not marked"}
+
+
+def test_language_model_learns_what_follows_any_word(spark):
+    dice = random.Random(6)
+    pairs = [(f"{a}{b}", f"{b}{a}") for a in "abcdefghijkl" for b in "mnopqrstuv"]
+    texts = [" ".join(w for _ in range(30) for w in dice.choice(pairs)) for _ in range(60)]
+    usual, mixed = " ".join(w for p in pairs for w in p), " ".join(w for p, q in zip(pairs, pairs[1:] + pairs[:1]) for w in (p[0], q[1]))
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame([(1, usual), (2, mixed), (2, mixed)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["n_known"], r["base_score"], r["score"]) for r in pitman_yor.scored(asked, training).collect())
+    assert [f[:2] for f in found] == [(1, 241), (2, 241), (2, 241)] and abs(found[0][2] - found[1][2]) < 1e-6
+    assert found[0][3] > found[1][3] + len(pairs)
