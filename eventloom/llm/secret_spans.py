@@ -145,10 +145,14 @@ def training_passages(text: str, shapes: Shapes) -> Iterator[tuple[np.ndarray, n
             yield numbers[first:first + width], tags[first:first + width], looks_like_settings(text)
 
 
-def fit(texts: Iterable[str], rounds: int = 60, rate: float = 0.3, shrink: float = 1e-3) -> Tagger:
-    """Fit the tagger by maximum likelihood: gradients from forward and backward sums, scaled per weight."""
+def fit(texts: Iterable[str]) -> Tagger:
+    """Fit the tagger on passages of the texts."""
     shapes = Shapes()
-    passages = [p for t in texts for p in training_passages(t, shapes)]
+    return fit_passages([p for t in texts for p in training_passages(t, shapes)])
+
+
+def fit_passages(passages: list[tuple[np.ndarray, np.ndarray, int]], rounds: int = 60, rate: float = 0.3, shrink: float = 1e-3) -> Tagger:
+    """Fit the tagger by maximum likelihood: gradients from forward and backward sums, scaled per weight."""
     weights = [np.zeros((SHAPES, 3)), np.zeros((SHAPES, 3)), np.zeros((SHAPES, 3)), np.zeros((2, 3)), np.zeros((3, 3))]
     weights[0][:, OUTSIDE] = 6.0  # a shape that was never seen stays outside
     start = [w.copy() for w in weights]
@@ -187,17 +191,29 @@ def fit(texts: Iterable[str], rounds: int = 60, rate: float = 0.3, shrink: float
 
 
 def trained_tagger(documents: DataFrame, texts: int = TRAINING_TEXTS) -> Tagger:
-    """Fit the tagger on up to ``texts`` texts with a fixed pattern and as many of any kind.
+    """Fit the tagger on up to ``texts`` different texts with a fixed pattern and as many of any kind.
 
-    The texts are picked by a hash, so the same table gives the same tagger however it is stored.
+    The texts are picked by a hash, so the same table gives the same tagger however it is stored. Tasks cut
+    the passages out of the whole texts, and only these go to the driver.
     """
     known = F.col("text").rlike(r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{14}|[0-9a-f]{16}")
-    ranked = documents.select("text", F.xxhash64("text").alias("order")).where("text IS NOT NULL")
-    # Long texts are cut here, for training alone: a passage is a few tokens wide.
-    short = F.substring("text", 1, 20_000).alias("text")
-    picked = (ranked.where(known).select("order", short).orderBy("order", "text").limit(texts)
-              .union(ranked.select("order", short).orderBy("order", "text").limit(texts // 4)))
-    return fit(row["text"] for row in picked.toLocalIterator())
+    hashed = documents.select("text", F.xxhash64("text").alias("order")).where("text IS NOT NULL")
+    picked = [df.select("order").distinct().orderBy("order").limit(texts) for df in (hashed.where(known), hashed)]
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shapes, seen = Shapes(), set()
+        for batch in batches:
+            rows = []
+            for text, order in zip(batch["text"], batch["order"]):
+                if order not in seen:
+                    seen.add(order)
+                    rows += [(order, n, x.tolist(), y.tolist(), s) for n, (x, y, s) in enumerate(training_passages(text, shapes))]
+            yield pd.DataFrame(rows, columns=["order", "place", "shapes", "tags", "settings"])
+
+    passages = (hashed.join(F.broadcast(picked[0].union(picked[1]).distinct()), "order").select("text", "order")
+                .mapInPandas(cut, "order long, place int, shapes array<int>, tags array<int>, settings int")
+                .dropDuplicates(["order", "place"]).orderBy("order", "place"))
+    return fit_passages([(np.array(r["shapes"]), np.array(r["tags"]), r["settings"]) for r in passages.toLocalIterator()])
 
 
 def spans(text: str, tagger: Tagger, shapes: Shapes) -> list[Span]:

@@ -232,3 +232,16 @@ def test_language_model_learns_what_follows_any_word(spark):
     found = sorted((r["doc_id"], r["n_known"], r["base_score"], r["score"]) for r in pitman_yor.scored(asked, training).collect())
     assert [f[:2] for f in found] == [(1, 241), (2, 241), (2, 241)] and abs(found[0][2] - found[1][2]) < 1e-6
     assert found[0][3] > found[1][3] + len(pairs)
+
+
+def test_secret_tagger_learns_from_the_end_of_long_texts(spark):
+    dice = random.Random(8)
+
+    def made_up_secret():
+        return "".join(dice.choices("abcdefABCDEF0123456789xyzXYZ", k=24))
+
+    # All secrets here are made up for the test.
+    texts = [(n, "some words here and there " * 900 + f"before it token = \"{made_up_secret()}\" with other words after it, and {n} more.") for n in range(100)]
+    tagger = secret_spans.trained_tagger(spark.createDataFrame(texts + texts[:1] * 50, "doc_id long, text string"))
+    text = f'they wrote passphrase: "{(hidden := made_up_secret())}" on a wall and went home'
+    assert [text[a:b] for a, b, _ in secret_spans.spans(text, tagger, secret_spans.Shapes())] == [hidden]
