@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import cascade, decontaminate, licenses, packing, pitman_yor, repeats, rule_ensemble, secret_spans, simhash, toxicity, whitening, wrappers
+from eventloom.llm import cascade, decontaminate, licenses, packing, pitman_yor, repeats, rule_ensemble, search, secret_spans, simhash, toxicity, whitening, wrappers
 from eventloom.sources.tables import read_source
 
 
@@ -106,3 +106,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first eight whitened components of every complete embedding."""
     found = whitening.whitened(read_source(spark, data_dir, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return search.search(search.index(read_source(spark, data_dir, "documents")), read_source(spark, data_dir, "benchmark"))
