@@ -25,7 +25,9 @@ from eventloom.llm.texts import plain_words_of, stored
 
 TOP = 20
 #: A block ends at so many documents, or once their texts reach so many bytes.
-BLOCK_DOCUMENTS, BLOCK_BYTES = 1_024, 1 << 22
+BLOCK_DOCUMENTS, BLOCK_BYTES = 1_024, 1 << 19
+#: Spark reads a stored index in portions of so many bytes, as its rows are large.
+PORTION_BYTES = 1 << 23
 #: Terms also set bits if a document has them at least so many times.
 LEVELS = (1, 2, 3, 5)
 HASHES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
@@ -90,7 +92,7 @@ def index(documents: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     rows = documents.select("doc_id", F.col("text").cast("binary"))
     return stored(rows.mapInArrow(blocks, f"ids array<{kind}>, sizes array<long>, texts array<binary>, slices int, signatures binary"),
-                  "search-index")
+                  "search-index", **{"parquet.block.size": PORTION_BYTES})
 
 
 @dataclass(frozen=True)

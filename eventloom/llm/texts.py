@@ -53,12 +53,12 @@ def word_count(text: Column) -> Column:
     return counted(text)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str | int) -> DataFrame:
     """Write ``df`` once to a new folder on shared storage and read it back.
 
     This cuts the lineage: a lost executor costs a read, not a recomputation.
-    The folder lies below ``spark.checkpoint.dir`` and is the caller's to expire.
+    The folder lies below ``spark.checkpoint.dir`` and is the caller's to expire. ``options`` go to the Parquet writer.
     """
     location = fresh_location(df.sparkSession, name)
-    df.write.parquet(location)
+    df.write.options(**options).parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
