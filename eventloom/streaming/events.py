@@ -17,6 +17,7 @@ from eventloom.functions.text import score_line
 from eventloom.operators import hashtags as H
 from eventloom.operators.preview import first_rows_per_key
 from eventloom.operators import webhits as W
+from eventloom.sinks.batches import land_once
 from eventloom.sources import schemas
 from eventloom.streaming.sinks import epoch_log, print_preview, read_epoch_log, write_epoch
 
@@ -112,11 +113,10 @@ def write_text_batches(scored: DataFrame, prefix: str, checkpoint: str, batch_se
     """Write '(text,score)' records, one folder per batch interval of arrival.
 
     Each micro-batch also prints up to ``report_rows`` readable score lines.
-    Records go to ``<prefix>/batch=<interval start, epoch ms>/epoch=<id>``; a
-    replayed micro-batch overwrites only its own files, so records never
-    double, and an interval spread over several micro-batches keeps all of
-    them. Records end with an ASCII record separator and a newline; should a text hold
-    the two together, its newline alone is written.
+    Records go to the folder ``<prefix>-<interval start, epoch ms>``, and each micro-batch's files land there once
+    however often it runs, so an interval spread over several micro-batches keeps all of them and none doubles.
+    Which micro-batches have landed is kept in ``<prefix>-batches``. Records end with an ASCII record
+    separator and a newline; should a text hold the two together, its newline alone is written.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
         if report_rows:
@@ -124,20 +124,21 @@ def write_text_batches(scored: DataFrame, prefix: str, checkpoint: str, batch_se
             print_preview(lines, f"Batch {epoch_id}: scored posts", report_rows)
         records = batch.select(
             (F.unix_micros(K.floor_to(ts, batch_seconds)) / 1000).cast("long").alias("batch"),
-            F.lit(int(epoch_id)).cast("long").alias("epoch"),
             F.concat(F.lit("("), F.replace(F.col("text"), F.lit(RECORD_END), F.lit("\n")), F.lit(","),
                      F.col("score").cast("string"), F.lit(")")).alias("value"))
         # Files of an interval are few, and a burst is still written by several tasks.
-        (records.hint("rebalance", F.col("batch")).write.option("lineSep", RECORD_END).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", "epoch").text(prefix))
+        writer = records.hint("rebalance", F.col("batch")).write.option("lineSep", RECORD_END).partitionBy("batch")
+        land_once(batch.sparkSession, epoch_id, f"{prefix}-batches", writer.text,
+                  lambda folder: f"{prefix}-{folder.removeprefix('batch=')}")
 
     return _start(scored.writeStream.foreachBatch(write), checkpoint, available_now, f"{batch_seconds} seconds")
 
 
 def read_text_batches(spark: SparkSession, prefix: str) -> DataFrame:
     """Records written by ``write_text_batches``: batch_start and record."""
-    records = spark.read.option("lineSep", RECORD_END).text(prefix)
-    return records.select(F.timestamp_millis(F.col("batch")).alias("batch_start"), F.col("value").alias("record"))
+    records = spark.read.option("lineSep", RECORD_END).schema("value string").text(f"{prefix}-[0-9]*")
+    start = F.regexp_extract(F.col("_metadata.file_path"), r"-(\d+)/[^/]*\z", 1).cast("long")
+    return records.select(F.timestamp_millis(start).alias("batch_start"), F.col("value").alias("record"))
 
 
 # ---------------------------------------------------------------- taps

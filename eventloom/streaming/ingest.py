@@ -3,11 +3,8 @@
 A ``rate-micro-batch`` source emits exactly ``rows_per_batch`` consecutive row
 numbers per micro-batch, and a processing-time trigger paces batches to one
 per second. Rows are computed from their row number and the seed, so a
-replayed batch reproduces the same rows. Each batch's append is recorded in
-a marker folder below the checkpoint after it commits, and a replayed batch
-with a marker is skipped, so a restart neither repeats nor skips a batch. The
-one remaining window is a crash after a batch's append commits and before its
-(empty) marker file is written: that batch is then appended again once.
+replayed batch reproduces the same rows. Batches land in the table exactly
+once, wherever a run breaks off (see ``sinks.batches``).
 """
 
 from __future__ import annotations
@@ -17,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from eventloom.sinks.tables import append_hive_table, append_table, hive_enabled
+from eventloom.sinks.tables import append_batch, create_hive_table, ensure_table
 from eventloom.sources.generators import paced_validation_columns
 from eventloom.sources.schemas import VALIDATIONS
 
@@ -36,22 +33,6 @@ def stopped_at_limit(query: StreamingQuery) -> bool:
     return error is not None and "BatchLimitReached" in str(error)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _marker_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return fs.exists(p)
-
-
-def _write_marker(spark: SparkSession, path: str) -> None:
-    p, fs = _hadoop_path(spark, path)
-    fs.create(p, True).close()
-
-
 def paced_validation_stream(spark: SparkSession, seed: int, rows_per_batch: int = 1000,
                             rows_per_partition: int = 100_000) -> DataFrame:
     """Endless paced validation records, ``rows_per_batch`` per micro-batch.
@@ -69,28 +50,22 @@ def paced_validation_ingest(spark: SparkSession, table: str, checkpoint: str, se
                             max_batches: int | None = None) -> StreamingQuery:
     """Append one batch of generated records per second to ``table``.
 
-    ``hive_format`` writes a Hive-format table (the session needs Hive
-    support); otherwise a Parquet catalog table. ``max_batches`` ends the run
+    A table that is absent is created: with ``hive_format`` as a Hive-format table (the session needs Hive
+    support), otherwise as a Parquet catalog table. ``checkpoint`` lies in the same file system as the table. ``max_batches`` ends the run
     after that many appended batches: the next batch raises
     ``BatchLimitReached`` before writing, so it stays uncommitted and a
     restart appends it (see ``stopped_at_limit``).
     """
-    if hive_format and not hive_enabled(spark):
-        append_hive_table(spark.createDataFrame([], VALIDATIONS), table)  # raises a clear error
-    markers = f"{checkpoint}/appended"
+    if hive_format:
+        create_hive_table(spark, table, VALIDATIONS)
+    else:
+        ensure_table(spark, table, VALIDATIONS)
     appended = {"count": 0}
 
     def append(batch: DataFrame, epoch_id: int) -> None:
-        marker = f"{markers}/{epoch_id}"
         if max_batches is not None and appended["count"] >= max_batches:
             raise BatchLimitReached(f"appended {max_batches} batches")
-        if _marker_exists(spark, marker):
-            return
-        if hive_format:
-            append_hive_table(batch, table)
-        else:
-            append_table(batch, table)
-        _write_marker(spark, marker)
+        append_batch(batch, table, f"{checkpoint}/landed", epoch_id)
         appended["count"] += 1
 
     return (paced_validation_stream(spark, seed, rows_per_batch).writeStream
