@@ -25,7 +25,7 @@ from eventloom.llm.texts import plain_words_of, stored
 
 TOP = 20
 #: A block ends at so many documents, or once their texts reach so many bytes.
-BLOCK_DOCUMENTS, BLOCK_BYTES = 1_024, 1 << 19
+BLOCK_DOCUMENTS, BLOCK_BYTES = 1_024, 1 << 18
 #: Spark reads a stored index in portions of so many bytes, as its rows are large.
 PORTION_BYTES = 1 << 23
 #: Terms also set bits if a document has them at least so many times.
@@ -158,16 +158,16 @@ def best_of_blocks(blocks: DataFrame, terms: Terms, top: int, to_beat: dict[int,
             for ids, sizes, texts, slices, bits in zip(*batch.columns):
                 ids, sizes, texts, slices = ids.as_py(), np.array(sizes.as_py()), texts.values, slices.as_py()
                 rows = np.frombuffer(bits.as_buffer(), np.uint8).reshape(slices, -1)
-                marks = [np.bitwise_and.reduce(rows[slice_numbers(hashes, level, slices)]) for level in LEVELS]
+                marks = np.stack([np.bitwise_and.reduce(rows[slice_numbers(hashes, level, slices)]) for level in LEVELS])
                 shortness = terms.shortness(sizes)
                 # Who has a term often enough for one level, but not for the next, has it once less than that at most.
                 most = [gain(n - 1, shortness) for n in LEVELS[1:]] + [gain(np.maximum(sizes, LEVELS[-1]), shortness)]
-                steps = [more - less for more, less in zip(most, [0, *most])]
+                steps = np.diff(most, axis=0, prepend=0)
                 counts: dict[int, Counter] = {}
                 for item, (places, weights) in enumerate(terms.items):
                     if not len(places):
                         continue
-                    bounds = sum(step * (weights @ np.unpackbits(m[places], axis=1, count=len(ids))) for step, m in zip(steps, marks))
+                    bounds = (steps * (weights @ np.unpackbits(marks[:, places], axis=2, count=len(ids)))).sum(axis=0)
                     last = best[item][top - 1] if len(best[item]) == top else (0,)
                     last = min(last, to_beat.get(item, last))
                     likely = np.flatnonzero((bounds > 0) & (bounds >= -last[0]))
