@@ -57,6 +57,22 @@ def audit_keys(history: DataFrame) -> DataFrame:
     return history.withColumn("status", key_status(history))
 
 
+def repaired_keys(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(repaired records, rows beyond repair as they are).
+
+    The day and the time of a row decide its month and slot, and leading zeros that a time lost come back.
+    A row is beyond repair if its day is no calendar date or its time none of the day. Repaired rows that are equal are one record.
+    """
+    time = F.lpad("h_validation", 6, "0")
+    hh, mm, ss = (F.substring(time, start, 2).cast("int") for start in (1, 3, 5))
+    digits = F.coalesce(F.col("h_validation").rlike(r"\A[0-9]{1,6}\z"), F.lit(False))
+    good = digits & F.when(digits, (hh <= 23) & (mm <= 59) & (ss <= 59)) & F.coalesce(_valid_day_key(F.col("id_jour")), F.lit(False))
+    marked = history.withColumn("__good", good)
+    fixed = {"h_validation": time, "mois": F.floor(F.col("id_jour") / 100).cast("int"), "id_tranche": slot_of(hh, mm)}
+    repaired = marked.where("__good").select(*[fixed.get(c, F.col(c)).alias(c) for c in history.columns]).distinct()
+    return repaired, marked.where("NOT __good").drop("__good")
+
+
 STATUSES = ("missing", "bad_day", "bad_time", "month_mismatch", "slot_mismatch", "ok")
 
 

@@ -28,7 +28,7 @@ JOBS = (
     "keyword_post_counts", "hashtag_cooccurrence", "late_posts", "normalize_words", "remove_stop_words",
     "score_sentiment", "opinionated_posts", "sentiment_report", "sentiment_by_window", "sentiment_by_hashtag",
     "load_lexicon", "lexicon_audit", "lexicon_from_labels", "approx_distinct_users_per_hour",
-    "approx_top_hashtags", "hashtag_communities", "post_sentiment_classifier", "hashtag_bursts",
+    "approx_top_hashtags", "hashtag_communities", "post_sentiment_classifier", "hashtag_bursts", "landed_word_index",
 )
 
 TRACKED_KEYWORDS = ("metro", "greve")
@@ -231,3 +231,8 @@ def post_sentiment_classifier(spark: SparkSession, data_dir: str, report=print)
 def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags at least five times as frequent in a 25-second window as over the 20 before."""
     return H.hashtag_bursts(_tags(spark, data_dir))
+
+
+def landed_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of each landed text file, weighed by how typical they are of it."""
+    return W.word_index(read_source(spark, data_dir, "landed_lines"))

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from eventloom.functions import randomness as R
 from eventloom.functions import timekeys as K
 from eventloom.operators import history as Hs
+from eventloom.operators import sentiment as S
+from eventloom.operators import stations as St
 from eventloom.operators import taps as T
 from eventloom.operators import validations as V
 from eventloom.session import fresh_location
-from eventloom.sinks.tables import append_new_keys, append_table
+from eventloom.sinks.tables import append_new_keys, append_table, replace_partitions
 from eventloom.sources import generators as G
 from eventloom.sources.tables import read_source
 
@@ -26,6 +28,7 @@ JOBS = (
     "validation_history_audit", "validation_history_from_taps", "taps_ingest", "with_random_columns",
     "with_random_time", "sample_foreign_key", "reader_mode_hourly", "late_tap_share_by_reader",
     "station_daily_ridership", "reader_outage_hours", "landed_validation_records", "paced_repeated_rows",
+    "station_peak_load", "station_types", "ridership_open_data", "complaints_and_ridership", "validation_history_repair",
 )
 
 RANDOM_SEED = 42
@@ -203,3 +206,43 @@ def landed_validation_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def paced_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paced records stored more than once (batches appended twice), with their copies."""
     return V.repeated_rows(read_source(spark, data_dir, "validations"))
+
+
+def station_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest 15 minutes of each station over the whole period, for crowd planning."""
+    return St.peak_load(_taps(spark, data_dir), read_source(spark, data_dir, "readers"))
+
+
+def station_types(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Stations in types by the hours in which they are used, such as commuter or evening stations."""
+    return St.station_types(_taps(spark, data_dir), read_source(spark, data_dir, "readers"), k)
+
+
+def ridership_open_data(spark: SparkSession, data_dir: str, min_taps: int = 5) -> DataFrame:
+    """Taps per station, day and ticket type for publication, small numbers merged."""
+    return St.open_ridership(_taps(spark, data_dir), read_source(spark, data_dir, "readers"), min_taps)
+
+
+def complaints_and_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints about a transport mode beside its taps and usual taps, per day and half-hour slot."""
+    lexicon = S.lexicon_for(read_source(spark, data_dir, "lexicons"))
+    return St.complaints_and_ridership(read_source(spark, data_dir, "posts"), lexicon, _taps(spark, data_dir), read_source(spark, data_dir, "readers"))
+
+
+def validation_history_repair(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The history with its times, slots and months put right, each record once; rows beyond repair go to quarantine."""
+    repaired, beyond = Hs.repaired_keys(read_source(spark, data_dir, "validation_history"))
+    location = location or fresh_location(spark, "validation_history_repair")
+    target = _table_name("history_repaired")
+    append_table(beyond, target + "_quarantine", path=f"{location}/quarantine")
+    append_table(repaired, target, path=f"{location}/records")
+    return spark.table(target)
+
+
+def backfill_history_months(taps: DataFrame, table: str) -> list[int]:
+    """Replace the months of a history table that taps cover by records made from them; returns these months.
+
+    The table is partitioned by ``mois``. All other months stay as they are, and running it again on the same taps changes nothing.
+    """
+    records, _ = T.history_records(taps)
+    return replace_partitions(records, table, "mois")
