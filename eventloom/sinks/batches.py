@@ -24,23 +24,29 @@ def land_once(spark: SparkSession, batch_id: int, log: str, write: Callable[[str
     """Run ``write(folder)`` for a batch and move its files on, once for each ``batch_id``.
 
     ``folder_of`` names the folder for the files that ``write`` puts below a partition folder (``""`` if there is none).
-    ``log`` must lie in the same file system and belong to one stream; it keeps an empty folder for each batch.
+    These folders lie in folders that are there already. ``log`` must be in the same file system and belong to one stream; it
+    keeps an empty folder for each batch.
     """
     complete, fs = hadoop_path(spark, f"{log}/{batch_id}")
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path  # looked up once, as batches may have thousands of folders
     if not fs.exists(complete):
         attempt = f"{log}/_attempt-{batch_id}-{uuid.uuid4().hex[:12]}"
         write(attempt)
-        _rename(fs, hadoop_path(spark, attempt)[0], complete)
-    files, found = fs.listFiles(complete, True), []
+        _rename(fs, new_path(attempt), complete)
+    root, files, folders = fs.makeQualified(complete).toString(), fs.listFiles(complete, True), {}
     while files.hasNext():
-        found.append(files.next().getPath())
-    root = fs.makeQualified(complete).toUri().getPath()
-    for file in found:
-        if file.getName().startswith(("_", ".")):
+        folder, _, name = files.next().getPath().toString().rpartition("/")
+        if not name.startswith(("_", ".")):
+            folders.setdefault(folder, []).append(name)
+    for folder, names in folders.items():
+        place = folder_of(folder[len(root) + 1:])
+        target = new_path(place)
+        if folder != root and not fs.exists(target):
+            _rename(fs, new_path(folder), target)
             continue
-        folder, _ = hadoop_path(spark, folder_of(file.getParent().toUri().getPath()[len(root) + 1:]))
-        fs.mkdirs(folder)
-        _rename(fs, file, hadoop_path(spark, f"{folder}/batch-{batch_id}-{file.getName()}")[0])
+        fs.mkdirs(target)
+        for name in names:
+            _rename(fs, new_path(f"{folder}/{name}"), new_path(f"{place}/batch-{batch_id}-{name}"))
 
 
 def _rename(fs, source, target) -> None:
