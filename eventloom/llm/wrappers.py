@@ -78,7 +78,7 @@ def blocks(html: str) -> Iterator[Block]:
             if tag in CONTAINERS:
                 leaf = ""
                 if not m[2]:
-                    names = re.findall(r"[a-z]+", " ".join("".join(x) for x in NAMED.findall(m[4])).lower())
+                    names = re.findall(r"[a-z0-9_-]+", " ".join("".join(x) for x in NAMED.findall(m[4])).lower())
                     open_.append((tag, ".".join([tag, *names])))
                 elif any(t == tag for t, _ in open_):
                     while open_.pop()[0] != tag:
@@ -214,26 +214,36 @@ def standing(label: str) -> tuple[bool, bool]:
     return True, inside
 
 
+def hinted(name: str, marked: bool) -> bool:
+    """Whether an element's name hints at something else than the article.
+
+    Inside a marked article only whole names count, as authors name their sections freely there ("related-work").
+    """
+    return name in HINTS or not marked and not HINTS.isdisjoint(re.findall("[a-z]+", name))
+
+
 @lru_cache(10_000)
 def beside(label: str, heading: str) -> bool:
     """Whether a block lies in an element that hints at something else, and that ``heading`` does not lie in."""
-    own, trusted = elements(label), elements(heading)
+    own, trusted, marked = elements(label), elements(heading), standing(label)[1]
     shared = next((n for n, (a, b) in enumerate(zip(own, trusted)) if a != b), min(len(own), len(trusted)))
-    return any(HINTS & set(names if element in ("body", "header", *ARTICLE) else [element, *names]) for element, *names in own[shared:])
+    return any(hinted(name, marked) for element, *names in own[shared:]
+               for name in (names if element in ("body", "header", *ARTICLE) else [element, *names]))
 
 
 def article(html: str | None, wrapper: tuple[str, ...], template: set[int], menus: set[int]) -> str:
     """The main text of one page.
 
-    If the page marks its article, what lies elsewhere is none; otherwise slots with mostly links are left out.
+    If the page marks its article, all in it counts, also what other pages repeat, and what lies elsewhere is none.
+    Otherwise the template's texts and slots with mostly links are left out.
     The first main heading, or the longest block without one, shows which elements hold the article.
     """
-    varying = [(slot, *block) for slot, key, block in placed(html, wrapper) if key not in template and standing(block[0])[0]]
-    chosen = [b for b in varying if standing(b[1])[1]] or [b for b in varying if b[0] not in menus]
+    possible = [(slot, key, *block) for slot, key, block in placed(html, wrapper) if standing(block[0])[0]]
+    chosen = [b for b in possible if standing(b[2])[1]] or [b for b in possible if b[0] not in menus and b[1] not in template]
     if not chosen:
         return ""
-    heading = next((b for b in chosen if b[1].endswith("/h1")), None) or max(chosen, key=lambda b: len(b[2]))
-    return "\n".join(text for _, label, text, _ in chosen if not beside(label, heading[1]))
+    heading = next((b for b in chosen if b[2].endswith("/h1")), None) or max(chosen, key=lambda b: len(b[3]))
+    return "\n".join(text for _, _, label, text, _ in chosen if not beside(label, heading[2]))
 
 
 def main_text(pages: DataFrame) -> DataFrame:

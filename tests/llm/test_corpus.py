@@ -1,5 +1,6 @@
 """The corpus operators against brute force, on small made-up rows with odd ones among them."""
 
+import os
 import random
 import re
 
@@ -245,3 +246,23 @@ def test_secret_tagger_learns_from_the_end_of_long_texts(spark):
     tagger = secret_spans.trained_tagger(spark.createDataFrame(texts + texts[:1] * 50, "doc_id long, text string"))
     text = f'they wrote passphrase: "{(hidden := made_up_secret())}" on a wall and went home'
     assert [text[a:b] for a, b, _ in secret_spans.spans(text, tagger, secret_spans.Shapes())] == [hidden]
+
+
+def test_text_that_articles_share_stays(spark):
+    page = ("<body><nav>Menu</nav><p>We use what you give us</p><article><h1>On {0}</h1><p>As the agency reports, it rained.</p><div class='related-work'>"
+            "<p>Others saw {0}</p></div><div class='notice-periods'><p>Two weeks</p></div><div class='ad'>Buy {0}</div><p>The end of {0}</p></article></body>")
+    subjects = "rivers stones clouds lights".split()
+    pages = spark.createDataFrame([(n, f"http://g.example/{n}", page.format(s)) for n, s in enumerate(subjects)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in wrappers.main_text(pages).collect()}
+    assert found == {n: f"On {s}\nAs the agency reports, it rained.\nOthers saw {s}\nTwo weeks\nThe end of {s}" for n, s in enumerate(subjects)}
+
+
+def test_ids_are_those_of_the_tokenizer():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR doesn't hold the tokenizer file")
+    plain, own = tokenizers.Tokenizer.from_file(path), packing.WordIds(path)
+    special = [token.content for token in plain.get_added_tokens_decoder().values()]
+    for text in ["", "Été\u00a0\u2003naïve \t\r\n x", "漢字 don't 3.14", *special, *(f"one{s}two {s} THREE" for s in special)]:
+        assert own(text.encode()) == packing.as_bytes(plain.encode(text, add_special_tokens=False).ids)
