@@ -23,8 +23,8 @@ def hadoop_path(spark: SparkSession, path: str):
 def land_once(spark: SparkSession, batch_id: int, log: str, write: Callable[[str], None], folder_of: Callable[[str], str]) -> None:
     """Run ``write(folder)`` for a batch and move its files on, once for each ``batch_id``.
 
-    ``folder_of`` names the folder for the files that ``write`` puts below a partition folder (``""`` if there is none).
-    These folders lie in folders that are there already. ``log`` must be in the same file system and belong to one stream; it
+    ``folder_of`` names the folder for the files of a partition folder that ``write`` makes, one level deep, or for those
+    outside any (``""``, a folder that exists). All these folders lie in folders that are there already. ``log`` must be in the same file system and belong to one stream; it
     keeps an empty folder for each batch.
     """
     complete, fs = hadoop_path(spark, f"{log}/{batch_id}")
@@ -33,20 +33,25 @@ def land_once(spark: SparkSession, batch_id: int, log: str, write: Callable[[str
         attempt = f"{log}/_attempt-{batch_id}-{uuid.uuid4().hex[:12]}"
         write(attempt)
         _rename(fs, new_path(attempt), complete)
-    root, files, folders = fs.makeQualified(complete).toString(), fs.listFiles(complete, True), {}
-    while files.hasNext():
-        folder, _, name = files.next().getPath().toString().rpartition("/")
-        if not name.startswith(("_", ".")):
-            folders.setdefault(folder, []).append(name)
-    for folder, names in folders.items():
-        place = folder_of(folder[len(root) + 1:])
-        target = new_path(place)
-        if folder != root and not fs.exists(target):
-            _rename(fs, new_path(folder), target)
-            continue
-        fs.mkdirs(target)
-        for name in names:
-            _rename(fs, new_path(f"{folder}/{name}"), new_path(f"{place}/batch-{batch_id}-{name}"))
+
+    def visible(folder) -> list:
+        # Not listFiles: it asks for each file's permissions, which starts a process on some local file systems.
+        return [status for status in fs.listStatus(folder) if not status.getPath().getName().startswith(("_", "."))]
+
+    def move(files: list, place: str) -> None:
+        for status in files:
+            _rename(fs, status.getPath(), new_path(f"{place}/batch-{batch_id}-{status.getPath().getName()}"))
+
+    found = visible(complete)
+    folders = [status.getPath() for status in found if status.isDirectory()]
+    for folder in folders:
+        place = folder_of(folder.getName())
+        if fs.exists(new_path(place)):
+            move(visible(folder), place)
+        else:
+            _rename(fs, folder, new_path(place))
+    if len(folders) < len(found):
+        move([status for status in found if not status.isDirectory()], folder_of(""))
 
 
 def _rename(fs, source, target) -> None:
