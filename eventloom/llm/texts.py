@@ -61,6 +61,4 @@ def stored(df: DataFrame, name: str, **options: str | int) -> DataFrame:
     """
     location = fresh_location(df.sparkSession, name)
     df.write.options(**options).parquet(location)
-    # Spark deletes shuffle files once the JVM has collected their owners, which may take long on a driver with free memory.
-    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(location)
