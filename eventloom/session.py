@@ -8,11 +8,14 @@ UTC so that shown timestamps read the same everywhere.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "eventloom",
@@ -82,3 +85,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         return
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(f"{shared_root(spark)}/rdd")
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each write made inside as soon as it ends.
+
+    Jobs of several stored steps then need disk for their largest step, not for all of them. Spark before 4.1
+    ignores the setting and frees the files when the session's process collects its garbage.
+    """
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
