@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.session import fresh_location
+from eventloom.session import fresh_location, shuffles_freed
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WHITE_SPACE_CLASS = r"[\x20\x09-\x0D]"
@@ -60,5 +60,6 @@ def stored(df: DataFrame, name: str, **options: str | int) -> DataFrame:
     The folder lies below ``spark.checkpoint.dir`` and is the caller's to expire. ``options`` go to the Parquet writer.
     """
     location = fresh_location(df.sparkSession, name)
-    df.write.options(**options).parquet(location)
+    with shuffles_freed(df.sparkSession):
+        df.write.options(**options).parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
