@@ -22,7 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.text import hashtags, matched_keywords, matches_any, tokens
+from eventloom.functions.text import hashtags, keyword_pieces, matched_keywords, matches_any, normalize_keywords, tokens
 from eventloom.operators.ranking import rank_within_groups
 from eventloom.session import ensure_checkpoint_dir
 
@@ -232,3 +232,59 @@ def hashtag_bursts(tags: DataFrame, ts: str = "created_at", size_s: int = 25, hi
     scored = counts.withColumn("baseline", F.coalesce(F.sum("n").over(previous), F.lit(0)) / F.lit(float(history)))
     return (scored.where((F.col("n") >= min_n) & (F.col("n") >= F.col("baseline") * factor))
             .select("tag", "window_start", "window_end", "n", F.col("baseline").cast("double").alias("baseline")))
+
+
+def keyword_suggestions(posts: DataFrame, keywords: Iterable[str], least_score: float = 3.84, text: str = "text") -> DataFrame:
+    """(word, matching, others, score): words that are more frequent in posts matching the keywords than in the others.
+
+    ``matching`` and ``others`` count the posts with the word on either side, ``score`` is the log-likelihood ratio of that difference
+    (3.84: one chance in twenty). An empty entry in each post's word list counts the posts themselves, so one pass gives all figures.
+    """
+    ensure_checkpoint_dir(posts.sparkSession)
+    keywords = normalize_keywords(keywords)
+    words = F.coalesce(F.array_distinct(F.filter(keyword_pieces(text), lambda w: w != "")), F.array().cast("array<string>"))
+    per_post = posts.select("post_id", words.alias("words")).distinct()
+    matches = F.exists("words", lambda w: w.isin(keywords)) if keywords else F.lit(False)
+    counts = (per_post.select(matches.alias("matches"), F.explode(F.concat("words", F.array(F.lit("")))).alias("word"))
+              .groupBy("word").agg(F.count(F.when(F.col("matches"), 1)).alias("matching"), F.count(F.when(~F.col("matches"), 1)).alias("others"))
+              .checkpoint())
+    m, n = counts.where(F.col("word") == "").select("matching", "others").first() or (0, 0)
+
+    def part(observed: Column, side: int, having: Column) -> Column:
+        return F.when(observed > 0, observed * F.ln(observed * F.lit(float(m + n)) / (F.lit(float(side)) * having))).otherwise(0.0)
+
+    a, b = F.col("matching"), F.col("others")
+    score = 2 * (part(a, m, a + b) + part(b, n, a + b) + part(m - a, m, m + n - a - b) + part(n - b, n, m + n - a - b))
+    exact = "decimal(19,0)"
+    more = a.cast(exact) * F.lit(n).cast(exact) > b.cast(exact) * F.lit(m).cast(exact)
+    return (counts.where((F.col("word") != "") & ~F.col("word").isin(keywords) & more)
+            .withColumn("score", score).where(F.col("score") >= least_score))
+
+
+def coordinated_accounts(posts: DataFrame, seconds: int = 10, min_posts: int = 2, text: str = "text") -> DataFrame:
+    """(user_a, user_b, joint_a, joint_b, share): accounts that push the same hashtags within ``seconds`` of each other.
+
+    A post is joint with another account that uses one of its tags at most ``seconds`` earlier or later; each account must have
+    ``min_posts`` such posts. Time is cut into blocks of that length, and an account's use of a tag in a block is one row with its first
+    and last instant: posts are compared with these rows instead of with each other. Accounts with too few tagged posts don't take part.
+    """
+    reach = int(seconds * 1_000_000)
+    block_us = max(reach, 1)
+    once = posts.select("post_id", "user_id", F.unix_micros("created_at").alias("us"), F.array_distinct(hashtags(tokens(text))).alias("tags")).distinct()
+    totals = once.groupBy("user_id").agg(F.count(F.lit(1)).alias("posts"), F.count(F.when(F.size("tags") > 0, 1)).alias("tagged"))
+    active = totals.where(F.col("tagged") >= min_posts).select("user_id")
+    uses = (once.where(F.size("tags") > 0).join(active, "user_id")
+            .select("post_id", "user_id", "us", F.floor(F.col("us") / block_us).alias("block"), F.explode("tags").alias("tag")))
+    spans = (uses.groupBy("tag", "block", F.col("user_id").alias("other")).agg(F.min("us").alias("first"), F.max("us").alias("last"))
+             .select("tag", "other", "first", "last", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block")))
+    near = (F.col("first") <= F.col("us") + reach) & (F.col("last") >= F.col("us") - reach)
+    joint = (uses.join(spans, ["tag", "block"]).where((F.col("user_id") != F.col("other")) & near)
+             .select("user_id", "other", "post_id").distinct())
+    own = F.col("user_id") < F.col("other")
+    pairs = (joint.groupBy(F.least("user_id", "other").alias("user_a"), F.greatest("user_id", "other").alias("user_b"))
+             .agg(F.count(F.when(own, 1)).alias("joint_a"), F.count(F.when(~own, 1)).alias("joint_b"))
+             .where((F.col("joint_a") >= min_posts) & (F.col("joint_b") >= min_posts)))
+    for side in "ab":
+        pairs = pairs.join(totals.select(F.col("user_id").alias(f"user_{side}"), F.col("posts").alias(f"posts_{side}")), f"user_{side}")
+    return pairs.select("user_a", "user_b", "joint_a", "joint_b",
+                        ((F.col("joint_a") + F.col("joint_b")) / (F.col("posts_a") + F.col("posts_b"))).alias("share"))

@@ -273,3 +273,27 @@ def outage_hours(taps: DataFrame, first_hour: int = 6, last_hour: int = 22) -> D
     day_start_us = F.unix_date("day").cast("long") * K.MICROS_PER_DAY
     start = F.timestamp_micros(day_start_us + F.col("hour").cast("long") * 3600 * K.MICROS_PER_SECOND)
     return silent.select("reader_id", "day", start.alias("hour_start"))
+
+
+def expected_taps(taps: DataFrame, as_of_us: int, settled_days: int = 3) -> DataFrame:
+    """(day, taps_received, taps_expected): final taps of each UTC day that has ended by an instant, while late ones are on their way.
+
+    Only taps received by then are read. The estimate is a chain ladder: from all days old enough it takes by how much the taps of a
+    day grow from each of its first ``settled_days`` days after its end to the next, and lets younger days grow by the same
+    factors. Days that are settled keep their number.
+    """
+    day_us = K.MICROS_PER_DAY
+    rows = distinct_taps(taps.where(F.col("tapped_at").isNotNull() & (F.unix_micros("received_at") <= as_of_us))
+                         .select("tap_id", "tapped_at", "received_at"))
+    number = F.floor(F.unix_micros("tapped_at") / day_us)
+    # Whole days between the end of the tap's day, at the time of day of the estimate, and its arrival, rounded up.
+    step = F.ceil((F.unix_micros("received_at") - (number + 1) * day_us - as_of_us % day_us) / day_us)
+    days = (rows.select(number.alias("number"), step.alias("step")).groupBy("number")
+            .agg(F.count(F.lit(1)).alias("taps_received"), *[F.count(F.when(F.col("step") <= j, 1)).alias(f"by_{j}") for j in range(settled_days + 1)])
+            .withColumn("age", F.lit(as_of_us // day_us - 1) - F.col("number")).where(F.col("age") >= 0))
+    whole = Window.partitionBy()  # a row for each day
+    expected = F.col("taps_received").cast("double")
+    for j in range(settled_days):
+        later, earlier = (F.sum(F.when(F.col("age") > j, F.col(f"by_{k}"))).over(whole) for k in (j + 1, j))
+        expected *= F.when(F.col("age") <= j, F.coalesce(F.try_divide(later, earlier), F.lit(1.0))).otherwise(1.0)
+    return days.select(F.date_from_unix_date(F.col("number").cast("int")).alias("day"), "taps_received", expected.alias("taps_expected"))

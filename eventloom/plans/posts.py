@@ -29,6 +29,7 @@ JOBS = (
     "score_sentiment", "opinionated_posts", "sentiment_report", "sentiment_by_window", "sentiment_by_hashtag",
     "load_lexicon", "lexicon_audit", "lexicon_from_labels", "approx_distinct_users_per_hour",
     "approx_top_hashtags", "hashtag_communities", "post_sentiment_classifier", "hashtag_bursts", "landed_word_index",
+    "keyword_suggestions", "coordinated_accounts",
 )
 
 TRACKED_KEYWORDS = ("metro", "greve")
@@ -236,3 +237,13 @@ def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each landed text file, weighed by how typical they are of it."""
     return W.word_index(read_source(spark, data_dir, "landed_lines"))
+
+
+def keyword_suggestions(spark: SparkSession, data_dir: str, keywords: Sequence[str] = TRACKED_KEYWORDS) -> DataFrame:
+    """Words that stand clearly more often in posts matching the keywords than in others: further keywords to track."""
+    return H.keyword_suggestions(_posts(spark, data_dir), keywords)
+
+
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that repeatedly use the same hashtags within seconds of each other, to tell campaigns from trends."""
+    return H.coordinated_accounts(_posts(spark, data_dir))

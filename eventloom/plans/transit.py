@@ -29,6 +29,7 @@ JOBS = (
     "with_random_time", "sample_foreign_key", "reader_mode_hourly", "late_tap_share_by_reader",
     "station_daily_ridership", "reader_outage_hours", "landed_validation_records", "paced_repeated_rows",
     "station_peak_load", "station_types", "ridership_open_data", "complaints_and_ridership", "validation_history_repair",
+    "ridership_nowcast",
 )
 
 RANDOM_SEED = 42
@@ -246,3 +247,8 @@ def backfill_history_months(taps: DataFrame, table: str) -> list[int]:
     """
     records, _ = T.history_records(taps)
     return replace_partitions(records, table, "mois")
+
+
+def ridership_nowcast(spark: SparkSession, data_dir: str, as_of: dt.datetime = FORECAST_START) -> DataFrame:
+    """Each past day's taps received by an instant and their expected final number, while late ones are on their way."""
+    return T.expected_taps(_taps(spark, data_dir), _epoch_us(as_of))
