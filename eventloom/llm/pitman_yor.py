@@ -165,15 +165,22 @@ def terms(pairs: DataFrame) -> tuple[DataFrame, int, float, float]:
         for batch in batches:
             contexts, words, counts = (batch.column(c).to_numpy() for c in ("context", "word", "count"))
             pull, root = (batch.column(c).flatten().to_numpy().reshape(-1, SWEEPS + 1).T for c in ("pull", "root"))
-            tables = np.ones(len(words))
-            some = np.flatnonzero(counts > 1)
-            if len(some):
-                tables[some] = np.mean([seated(counts[some], (pull[s] * root[s])[some], words[some], contexts[some], 2 * s << 8) for s in range(BURN_IN, SWEEPS)], axis=0)
+            tables = np.mean([seated(counts, pull[s] * root[s], words, contexts, 2 * s << 8) for s in range(BURN_IN, SWEEPS)], axis=0)
             backed = pull[BURN_IN + 1:].mean(axis=0) * root[BURN_IN + 1:].mean(axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pair_terms(contexts, words)), pa.array(counts), pa.array(np.log10(1 + (counts - DISCOUNT * tables) / backed))],
                                              ["term", "count", "score"])
 
-    gains = with_totals(pairs, totals, pulls, roots).select("context", "word", "count", "pull", "root").mapInArrow(gained, "term long, count long, score double")
+    def gained_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contexts, words, pull, root = (c.to_numpy() for c in batch.columns)
+            yield pa.RecordBatch.from_arrays([pa.array(pair_terms(contexts, words)), pa.array(np.ones(len(words), int)), pa.array(np.log10(1 + (1 - DISCOUNT) / (pull * root)))],
+                                             ["term", "count", "score"])
+
+    # Most pairs occur once and have one table in every sweep, so they take two means along instead of all sweeps.
+    kind = "term long, count long, score double"
+    repeated = with_totals(pairs.where("count > 1"), totals, pulls, roots).select("context", "word", "count", "pull", "root").mapInArrow(gained, kind)
+    once = with_totals(pairs.where("count = 1").drop("count"), totals, _mean(pulls), _mean(roots)).select("context", "word", "pull", "root").mapInArrow(gained_once, kind)
+    gains = repeated.unionByName(once)
     both = words.unionByName(gains.select("term", "count", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score"))
     return stored(both, "terms"), tokens, float(np.log10(0.5 / (tokens + 0.5 * (distinct + 1)))), float(np.log10(new_word))
 
