@@ -88,6 +88,13 @@ def test_connected_components_match_union_find(spark):
     assert got == {v: min(u for u in want if want[u] == want[v]) for v in want}
 
 
+def test_long_chains_of_groups_take_few_rounds(spark):
+    # Twelve stretches of a chain, each with its smallest id in the middle, far from the ends where the stretches meet.
+    chain = [abs(k - 30) * 1_000 + 20 * part + (k > 30) for part in range(12) for k in range(61)]
+    found = connected_components(spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long"))
+    assert {tuple(r) for r in found.collect()} == {(v, min(chain)) for v in chain}
+
+
 def test_hashtag_communities_match_union_find(spark, data_dir):
     pairs = [(r.tag_a, r.tag_b) for r in posts.hashtag_cooccurrence(spark, data_dir).where("posts >= 3").collect()]
     want = _union_find(pairs)
