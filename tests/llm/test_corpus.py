@@ -1,13 +1,17 @@
 """The corpus operators against brute force, on small made-up rows with odd ones among them."""
 
+import contextlib
+import io
 import os
 import random
 import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from eventloom.llm import cascade, decontaminate, licenses, packing, pitman_yor, repeats, rule_ensemble, secret_spans, simhash, wrappers
+from eventloom.llm.texts import stored
 
 SCHEMA = "doc_id long, text string, word string, start long, kept string"
 
@@ -266,3 +270,13 @@ def test_ids_are_those_of_the_tokenizer():
     special = [token.content for token in plain.get_added_tokens_decoder().values()]
     for text in ["", "Été\u00a0\u2003naïve \t\r\n x", "漢字 don't 3.14", *special, *(f"one{s}two {s} THREE" for s in special)]:
         assert own(text.encode()) == packing.as_bytes(plain.encode(text, add_special_tokens=False).ids)
+
+
+def test_word_totals_are_never_gathered_in_one_process(spark):
+    totals = stored(spark.range(500).select(F.col("id").alias("word"), F.lit(1.0).alias("tables")), "word-totals")
+    pairs = stored(spark.range(400).select(F.col("id").alias("context"), (F.col("id") + 1).alias("word")), "word-pairs")
+    joined = pitman_yor.with_totals(pairs, totals, F.col("tables"), F.col("tables"))
+    assert joined.count() == 400
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        joined.explain()
+    assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
