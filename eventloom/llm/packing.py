@@ -12,11 +12,13 @@ the pieces by length and rank within the length.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from typing import TYPE_CHECKING
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,21 +26,45 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.texts import stored
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 LENGTH = 2048
 END_ID = 1
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 800_000
+#: ASCII punctuation but the underscore, which some tokenizers take for a letter.
+PUNCTUATION = string.punctuation.replace("_", "").encode()
+#: The last of the Latin letters that Unicode has in one piece with their accents.
+LAST_LETTER = "\u024f"
 
 
 def as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class WordIds:
+class Letters(dict[int, str]):
+    """How a tokenizer's model sees each letter, for ``str.translate``; a space for what may not be part of a unit of letters.
+
+    Letters up to ``LAST_LETTER`` are looked up one by one: none of them joins its neighbour when a text is normalised.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        letter, units = chr(code), []
+        if letter.isalpha() and letter <= LAST_LETTER:
+            units = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))
+        self[code] = units[0][0] if len(units) == 1 else " "
+        return self[code]
+
+
+class WordIds(dict[bytes, bytes]):
     """The ids of a text, as little-endian 32-bit integers, encoded word by word.
 
     Only for lower-casing tokenizers that drop white space and never join what it parts,
-    so that a text's ids are those of its words in a row.
+    so that a text's ids are those of its words in a row, and that part letters from the punctuation after them.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -46,22 +72,26 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
+        self.letters = Letters(self.tokenizer)
 
     def __call__(self, text: bytes) -> bytes:
-        words = text.split()
-        new = {w for w in words if w not in self.known}
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = set(words)
-        # ASCII letters alone are one unit of the vocabulary's model, so only other words need to be split first.
-        letters = {w for w in new if w.isalpha()}
-        for word in letters:
-            self.known[word] = as_bytes([token.id for token in self.model.tokenize(word.decode().lower())])
-        others = list(new - letters)
-        for word, encoded in zip(others, self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
-            self.known[word] = as_bytes(encoded.ids)
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Encode a new word and remember it."""
+        stem = word.rstrip(PUNCTUATION)
+        # Letters alone are one unit of the vocabulary's model, so only other words need the whole tokenizer.
+        unit = stem.decode().translate(self.letters)
+        if not unit or " " in unit:
+            ids = as_bytes(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        elif stem == word:
+            ids = as_bytes([token.id for token in self.model.tokenize(unit)])
+        else:
+            ids = self[stem] + self[word[len(stem):]]
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 @cache

@@ -280,3 +280,24 @@ def test_word_totals_are_never_gathered_in_one_process(spark):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         joined.explain()
     assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
+
+
+def test_letters_and_punctuation_are_encoded_without_the_whole_tokenizer(tmp_path):
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+    shapes = {c: n for n, c in enumerate(["<unk>", *map(chr, range(0x21, 0x17F))])}
+    small = Tokenizer(models.BPE(vocab=shapes | {"on": len(shapes)}, merges=[("o", "n")], unk_token="<unk>"))
+    small.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+    small.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Whitespace(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    small.save(str(tmp_path / "small.json"))
+    own = packing.WordIds(str(tmp_path / "small.json"))
+
+    def expected(text):
+        return packing.as_bytes(small.encode(text, add_special_tokens=False).ids)
+
+    # Deliberately odd words, made up for the test: accents in pieces, letters that grow when lower-cased, punctuation inside.
+    for text in ("café. é, İ. İx", "don't. a_, _a_. 3.14, (one) ...", "漢字. ª. ẞ,"):
+        assert own(text.encode()) == expected(text)
+    own(b", . ***")
+    own.tokenizer = None
+    assert own("Été, naïve. on*** On stones".encode()) == expected("Été, naïve. on*** On stones")
