@@ -3,15 +3,18 @@
 import contextlib
 import io
 import os
+import pathlib
 import random
 import re
 
 import pytest
 import xxhash
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from eventloom.llm import cascade, decontaminate, licenses, packing, pitman_yor, repeats, rule_ensemble, secret_spans, simhash, wrappers
 from eventloom.llm.texts import stored
+from eventloom.session import shared_root
 
 SCHEMA = "doc_id long, text string, word string, start long, kept string"
 
@@ -282,6 +285,23 @@ def test_word_totals_are_never_gathered_in_one_process(spark):
     assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
 
 
+def test_language_model_stores_no_row_for_each_pair_of_words(spark):
+    dice = random.Random(11)
+    words = ["".join(dice.choices("abcdefghij", k=6)) for _ in range(5000)]
+    documents = spark.createDataFrame([(n, " ".join(dice.choices(words, k=400))) for n in range(100)], "doc_id long, text string")
+    folder = pathlib.Path(shared_root(spark).removeprefix("file:")) / "eventloom"
+    before = set(folder.glob("*/*.parquet"))
+    assert pitman_yor.scored(documents, documents.where("doc_id % 5 > 0")).count() == 100
+    # The texts to learn from have some 32,000 different pairs.
+    assert sum(parquet.read_metadata(f).num_rows for f in set(folder.glob("*/*.parquet")) - before) < 5000
+
+
+def test_language_model_learns_from_chosen_documents(spark):
+    documents = spark.createDataFrame([(1, "a b a b c"), (1, "a b a b c"), (None, "b c d"), (3, None), (4, "e a b")], "doc_id long, text string")
+    by_column, by_table = (sorted(map(str, pitman_yor.scored(documents, t).collect())) for t in (F.col("doc_id") < 4, documents.where("doc_id < 4")))
+    assert by_column == by_table and len(by_column) == 5
+
+
 def test_letters_and_punctuation_are_encoded_without_the_whole_tokenizer(tmp_path):
     from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
