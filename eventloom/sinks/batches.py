@@ -20,6 +20,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they are there."""
+    p, fs = hadoop_path(spark, path)
+    fs.mkdirs(p)
+
+
 def land_once(spark: SparkSession, batch_id: int, log: str, write: Callable[[str], None], folder_of: Callable[[str], str]) -> None:
     """Run ``write(folder)`` for a batch and move its files on, once for each ``batch_id``.
 

@@ -7,6 +7,7 @@ event-time column and the watermark bounds the de-duplication state.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,9 +18,9 @@ from eventloom.functions.text import score_line
 from eventloom.operators import hashtags as H
 from eventloom.operators.preview import first_rows_per_key
 from eventloom.operators import webhits as W
-from eventloom.sinks.batches import land_once
+from eventloom.sinks.batches import land_once, make_folder
 from eventloom.sources import schemas
-from eventloom.streaming.sinks import epoch_log, print_preview, read_epoch_log, write_epoch
+from eventloom.streaming.sinks import epoch_log, path_exists, print_preview, read_epoch_log, write_epoch
 
 
 #: Ends a record of a text batch, since texts may hold newlines.
@@ -170,19 +171,29 @@ def web_hits_ingest(messages: DataFrame, hits_path: str, quarantine_path: str, c
                     available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
     """Parse messages into typed hits and quarantine malformed values.
 
-    Two file-sink queries share the source; each keeps its own checkpoint and
-    sink log, so a restart neither loses nor repeats an offset.
+    One stream reads, de-duplicates and parses each message once and writes both tables, so the query for the hits and
+    that for the quarantine are the same one. Files of a micro-batch land once however often it runs, so a restart
+    neither loses nor repeats an offset. Each table keeps in ``_batches`` which micro-batches have landed.
     """
+    for path in (hits_path, quarantine_path):
+        if path_exists(messages.sparkSession, f"{path}/_spark_metadata"):
+            raise ValueError(f"{path} belongs to a file sink, whose readers would not see new files: name new folders")
+        make_folder(messages.sparkSession, path)
     parsed = W.with_parsed_value(_distinct_stream_messages(messages))
-    hits = parsed.where("valid").select(*W.MESSAGE_ID, "key", "event_ms", "seq", "site", "ip", "published_at")
-    bad = (parsed.where(~F.col("valid"))
-           .select(*W.MESSAGE_ID, "key", "value", "published_at",
-                   F.when(F.col("value").isNull(), "null value").otherwise("malformed value").alias("reason")))
-    q1 = _start(hits.writeStream.format("parquet").option("path", hits_path), f"{checkpoint}/hits",
-                available_now, "10 seconds")
-    q2 = _start(bad.writeStream.format("parquet").option("path", quarantine_path), f"{checkpoint}/quarantine",
-                available_now, "10 seconds")
-    return q1, q2
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        batch.count()  # a batch that has landed before must be read as well, or the stream lacks the ids it has seen
+        hits = batch.where("valid").select(*W.MESSAGE_ID, "key", "event_ms", "seq", "site", "ip", "published_at")
+        bad = (batch.where(~F.col("valid"))
+               .select(*W.MESSAGE_ID, "key", "value", "published_at",
+                       F.when(F.col("value").isNull(), "null value").otherwise("malformed value").alias("reason")))
+        for rows, path in ((hits, hits_path), (bad, quarantine_path)):
+            land_once(batch.sparkSession, epoch_id, f"{path}/_batches", rows.write.parquet, lambda _, path=path: path)
+        batch.unpersist()
+
+    query = _start(parsed.writeStream.foreachBatch(write), f"{checkpoint}/messages", available_now, "10 seconds")
+    return query, query
 
 
 def web_hits_stream_counts(messages: DataFrame, output: str, checkpoint: str,

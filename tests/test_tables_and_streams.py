@@ -279,6 +279,36 @@ def test_web_hits_ingest_restart_neither_loses_nor_repeats(spark):
     assert sorted(r.msg_offset for r in want.collect()) == sorted(r.msg_offset for r in hits.collect())
 
 
+def test_web_hits_ingest_reads_each_batch_once_and_survives_its_replay(spark):
+    # Made-up messages: good, malformed and null values, and one whose key and value are both null.
+    t = dt.datetime(2024, 3, 5, 8, 0, tzinfo=dt.timezone.utc)
+    values = ["1709625600000,1,www.example.com,10.0.0.1", "1,2,x", None]
+    rows = [(f"k{i}", values[i % 3], "web-hits", 0, i, t) for i in range(12)] + [(None, None, "web-hits", 1, 0, t)]
+    folder, out = fresh_location(spark, "once"), fresh_location(spark, "once-out")
+
+    def ingest():
+        messages = E.read_landed(spark, folder, schemas.WEB_HITS)
+        queries = E.web_hits_ingest(messages, f"{out}/hits", f"{out}/bad", f"{out}/cp", available_now=True)
+        for q in queries:
+            q.awaitTermination()
+        return {q.id: sum(p["numInputRows"] for p in q.recentProgress) for q in queries}
+
+    _land_parquet(spark, spark.createDataFrame(rows + rows[:5], schemas.WEB_HITS).coalesce(1), folder, 0)
+    assert sum(ingest().values()) == len(rows) + 5
+    # As if the stream had stopped after its files landed and before it noted the batch as done.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(_local(out), "cp/messages/commits", name))
+    _land_parquet(spark, spark.createDataFrame(rows[:6] + [("k", values[0], "web-hits", 2, 0, t)], schemas.WEB_HITS), folder, 1)
+    ingest()
+    hits, bad = spark.read.parquet(f"{out}/hits"), spark.read.parquet(f"{out}/bad")
+    assert sorted((r.topic_partition, r.msg_offset) for r in hits.collect()) == [(0, 0), (0, 3), (0, 6), (0, 9), (2, 0)]
+    assert hits.columns == ["topic", "topic_partition", "msg_offset", "key", "event_ms", "seq", "site", "ip", "published_at"]
+    assert sorted((r.topic_partition, r.msg_offset, r.value, r.reason) for r in bad.where("value IS NOT NULL").collect()) == [
+        (0, i, "1,2,x", "malformed value") for i in (1, 4, 7, 10)]
+    assert sorted((r.topic_partition, r.msg_offset, r.reason) for r in bad.where("value IS NULL").collect()) == [
+        *((0, i, "null value") for i in (2, 5, 8, 11)), (1, 0, "null value")]
+
+
 def test_hits_far_behind_the_newest_are_stored_and_counted_once(spark):
     from eventloom.streaming.sinks import latest_per_key
 
