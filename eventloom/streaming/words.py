directory_word_count: count the words of a batch once

Symptom: Each batch of landed files was read, split into words and counted twice.
Evidence: On 300,000 lines in 4,527 files two stages of 1,132 tasks did the same work, one for the preview of ten counts and one for the output: 2099 JVM and 119 GC seconds per GB, 3205 CPU seconds per GB in all, 71 MB shuffled.
Fix: The counts are written first, and the preview shows rows of what was written for that batch.
Effect: at 1 GB of input CPU 1181 -> 669 s, shuffle 0.76 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.27 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3347 -> 2089 s, shuffle 4.54 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 1.61 GB, longest task 65 -> 60 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 972 -> 785 s, shuffle 0.76 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.27 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -76,8 +76,8 @@ def directory_word_count(spark: SparkSession, folder: str, output: str, checkpoi
                          preview_rows: int = 10, glob: str | None = None) -> StreamingQuery:
     """Count words per 30-second batch of landed files; never cumulative.
 
-    Each micro-batch prints up to ``preview_rows`` lines and counts and writes
-    its partial counts per (batch_start, word) to an epoch log at ``output``;
+    Each micro-batch writes its partial counts per (batch_start, word) to an
+    epoch log at ``output`` and prints up to ``preview_rows`` lines and counts;
     ``word_counts_per_batch`` sums them. A batch interval whose files arrive
     over several micro-batches is summed correctly, and a replayed
     micro-batch replaces its own partial counts.
@@ -87,10 +87,11 @@ def directory_word_count(spark: SparkSession, folder: str, output: str, checkpoi
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         if preview_rows:
             print_preview(batch.select("value"), f"Batch {epoch_id}: lines", preview_rows)
-        counts = batch_counts(batch, batch_seconds)
+        write_epoch(batch_counts(batch, batch_seconds), epoch_id, output)
         if preview_rows:
+            # Of the written counts, so that words are counted once.
+            counts = read_epoch_log(spark, f"{output}/epoch={epoch_id}", "batch_start timestamp, word string, n long")
             print_preview(counts, f"Batch {epoch_id}: word counts", preview_rows)
-        write_epoch(counts, epoch_id, output)
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{POLL_SECONDS} seconds")

@@ -98,6 +98,20 @@ def test_directory_word_count_per_batch_and_restart(spark):
     assert got == {(0, "a", 3), (0, "b", 2), (0, "", 1), (30, "A", 1), (30, "a", 2), (30, "", 1)}
 
 
+def test_directory_word_count_previews_without_counting_again(spark, capfd):
+    folder, out = fresh_location(spark, "landing"), fresh_location(spark, "previews")
+    for name, lines in (("one.txt", ["a b  a", "", "b"] * 1000), ("two.txt", [" "] * 20)):
+        _write_text(folder, name, lines, 1_709_618_400)
+        query = Wd.directory_word_count(spark, folder, out, f"{out}-cp", available_now=True, preview_rows=2)
+        query.awaitTermination()
+        if name == "one.txt":
+            assert sum(p["numInputRows"] for p in query.recentProgress) < 2 * len(lines)
+    assert {(r.word, r.n) for r in Wd.word_counts_per_batch(spark, out).collect()} == {("a", 2000), ("b", 2000), ("", 2000)}
+    printed = capfd.readouterr().out
+    first, second = printed.split("Batch 0: word counts")[1].split("Batch 1: word counts")
+    assert "only showing top 2 rows" in first and "batch_start" in second
+
+
 def test_cumulative_word_count_keeps_totals_across_restart(spark):
     folder = fresh_location(spark, "landing")
     out = fresh_location(spark, "cwc")
