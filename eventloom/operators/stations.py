station_peak_load: shuffle taps fewer times and copy fewer rows

Symptom: The busiest 15 minutes of each station shuffled almost six times the size of its input.
Evidence: On 1.8 million taps it wrote 192 MB of shuffle files for 33 MB of input. Sums for each reader and instant left 1.79 of 1.79 million rows and cost a shuffle of 30 MB; every row was then sent to two blocks of 15 minutes, 83 MB.
Fix: Instants are added up for each station right after the join, still within each task before the shuffle. Blocks are an hour long, and only the first 15 minutes of a block are sent to the one before as well.
Effect: at 1 GB of input CPU 640 -> 474 s, shuffle 1.96 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 5797 -> 4385 s, shuffle 11.91 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 128 -> 192 s, peak JVM execution memory of a task 789 -> 520 MB; with hot keys, at 1 GB of input CPU 983 -> 683 s, shuffle 1.88 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 65 -> 54 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -18,34 +18,44 @@ from eventloom.session import ensure_checkpoint_dir
 MODES = ("Bus", "Metro", "RER", "Tram", "Bateau", "Bus_Nuit")
 
 
-def station_taps(taps: DataFrame, readers: DataFrame, /, *counted_by: str | Column, **totals: Column) -> DataFrame:
+def station_taps(taps: DataFrame, readers: DataFrame, /, *counted_by: str | Column, per_reader: bool = True,
+                 **totals: Column) -> DataFrame:
     """(station, *counted_by, *totals) of taps with an instant.
 
     Taps are first added up for each reader and value of ``counted_by``, so the join has one row for each of these, whatever
-    a busy reader brings.
+    a busy reader brings. Values that a reader hardly repeats, such as instants, leave about as many rows as there are taps:
+    without ``per_reader`` these sums and their shuffle are left out.
     """
     timed = reader_taps(taps.where(F.col("tapped_at").isNotNull()), "tapped_at", "validations", "ticket_type")
-    per_reader = timed.groupBy("reader_id", *counted_by).agg(*[total.alias(name) for name, total in totals.items()])
     stations = (distinct_readers(readers.select("id_lecteur", "station")).where(F.col("station").isNotNull())
                 .withColumnRenamed("id_lecteur", "reader_id"))
-    groups = [c for c in per_reader.columns if c != "reader_id" and c not in totals]
-    return (per_reader.join(stations, "reader_id").groupBy("station", *groups)
+    sums = [total.alias(name) for name, total in totals.items()]
+    if not per_reader:
+        return timed.join(stations, "reader_id").groupBy("station", *counted_by).agg(*sums)
+    by_reader = timed.groupBy("reader_id", *counted_by).agg(*sums)
+    groups = [c for c in by_reader.columns if c != "reader_id" and c not in totals]
+    return (by_reader.join(stations, "reader_id").groupBy("station", *groups)
             .agg(*[F.sum(name).alias(name) for name in totals]))
 
 
 def peak_load(taps: DataFrame, readers: DataFrame, minutes: int = 15) -> DataFrame:
     """(station, peak_start, validations): the busiest ``minutes`` of each station, from the instant of a tap on.
 
-    The earliest of several equal peaks counts. A station's time is cut into blocks of that length; each block also gets the rows of
-    the next one, so that a busy station is spread over many tasks and no sum misses a tap.
+    The earliest of several equal peaks counts. A station's time is cut into blocks of four times that length; each block also gets
+    the first ``minutes`` of the next one, so that a busy station is spread over many tasks and no sum misses a tap.
     """
     length = minutes * 60 * K.MICROS_PER_SECOND
-    instants = station_taps(taps, readers, F.unix_micros("tapped_at").alias("us"), validations=F.sum("validations"))
-    block = F.floor(F.col("us") / length)
-    own = instants.withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("block", block - F.col("ahead"))
+    size = 4 * length
+
+    def block_start(us: Column) -> Column:
+        return us - F.pmod(us, F.lit(size))
+
+    us = F.col("us")
+    instants = station_taps(taps, readers, F.unix_micros("tapped_at").alias("us"), per_reader=False, validations=F.sum("validations"))
+    own = instants.withColumn("block", F.explode(F.sequence(block_start(us - length), block_start(us), F.lit(size))))
     following = Window.partitionBy("station", "block").orderBy("us").rangeBetween(0, length - 1)
-    loads = own.withColumn("load", F.sum("validations").over(following)).where("ahead = 0")
-    peak = F.max(F.struct("load", (-F.col("us")).alias("earlier"))).alias("peak")
+    loads = own.withColumn("load", F.sum("validations").over(following)).where(us < F.col("block") + size)
+    peak = F.max(F.struct("load", (-us).alias("earlier"))).alias("peak")
     return loads.groupBy("station").agg(peak).select(
         "station", F.timestamp_micros(-F.col("peak.earlier")).alias("peak_start"), F.col("peak.load").cast("long").alias("validations"))
 
